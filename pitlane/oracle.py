@@ -1,0 +1,36 @@
+"""Independent SQL statements of what the queries return, for testing.
+
+Each ``pitlane/operators/sql/<query>.sql`` file states one query's result in
+DuckDB SQL over the raw tables (registered as views under their table names).
+Typing of the raw text is stated once in ``typed_tables.sql`` and prefixed to
+every statement as common table expressions.  The SQL is used only to check
+the Spark queries; nothing in the library runs it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "operators" / "sql"
+TYPED_TABLES_FILE = "typed_tables.sql"
+
+
+def _compose(prefix: str, body: str) -> str:
+    body = body.strip().rstrip(";")
+    head = prefix.strip().rstrip(",")
+    if body[:4].upper() == "WITH":
+        return f"{head},\n{body[4:].lstrip()}"
+    return f"{head}\n{body}"
+
+
+def load_oracle_sql() -> dict[str, str]:
+    prefix = (SQL_DIR / TYPED_TABLES_FILE).read_text() if (SQL_DIR / TYPED_TABLES_FILE).exists() else ""
+    out = {}
+    for path in sorted(SQL_DIR.glob("*.sql")):
+        if path.name == TYPED_TABLES_FILE:
+            continue
+        out[path.stem] = _compose(prefix, path.read_text())
+    return out
+
+
+ORACLE_SQL: dict[str, str] = load_oracle_sql()
