@@ -104,12 +104,13 @@ def latest_delivery(raw: DataFrame, key: str, order_col: str = "ingested_at") ->
     """Keep, per ``key``, the row with the latest ``order_col`` (null counts as oldest).
 
     Exact repeats collapse into one row.  Between differing rows with the same
-    time the choice is made deterministic by a hash of the row.  Spark plans the
+    time the choice is made deterministic by ordering on the row's own columns
+    (descending, nulls last), so every run keeps the same row.  Spark plans the
     rank-1 filter as a window group limit, which also trims rows before the
     shuffle, so a key delivered many times does not overload one task.
     """
-    tie = F.xxhash64(*[F.col(c) for c in raw.columns])
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last(), tie.desc())
+    ties = [F.col(c).desc_nulls_last() for c in raw.columns if c not in (key, order_col)]
+    w = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last(), *ties)
     return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

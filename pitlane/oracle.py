@@ -12,7 +12,8 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
-TYPED_TABLES_FILE = "typed_tables.sql"
+# Common table expressions prefixed to every statement, in this order.
+PREFIX_FILES = ["typed_tables.sql", "serving_views.sql"]
 
 
 def _compose(prefix: str, body: str) -> str:
@@ -23,13 +24,27 @@ def _compose(prefix: str, body: str) -> str:
     return f"{head}\n{body}"
 
 
-def load_oracle_sql() -> dict[str, str]:
-    prefix = (SQL_DIR / TYPED_TABLES_FILE).read_text() if (SQL_DIR / TYPED_TABLES_FILE).exists() else ""
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+
+
+def prefix_sql() -> str:
+    """The shared common table expressions: ``WITH t_... AS (...), v_... AS (...)``."""
+    parts = [_strip_comments((SQL_DIR / name).read_text()).strip().rstrip(",") for name in PREFIX_FILES]
+    return ",\n".join(parts)
+
+
+def compose(body: str) -> str:
+    """A full statement: the shared expressions followed by ``body``."""
+    return _compose(prefix_sql(), _strip_comments(body))
+
+
+def load_oracle_sql(directory: Path = SQL_DIR) -> dict[str, str]:
     out = {}
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        if path.name == TYPED_TABLES_FILE:
+    for path in sorted(directory.glob("*.sql")):
+        if path.name in PREFIX_FILES:
             continue
-        out[path.stem] = _compose(prefix, path.read_text())
+        out[path.stem] = compose(path.read_text())
     return out
 
 
