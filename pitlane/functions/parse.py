@@ -76,12 +76,8 @@ def to_date(c: str | Column) -> Column:
 def strict_int(c: str | Column, what: str) -> Column:
     """Integer that must parse: an unparsable value fails the job with a message."""
     raw = _col(c)
-    parsed = to_int(raw)
-    return F.when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(
-            F.concat(F.lit(f"unparsable {what}: "), F.coalesce(raw, F.lit("null")))
-        )
-    ).cast("int")
+    failure = F.raise_error(F.concat(F.lit(f"unparsable {what}: "), F.coalesce(raw, F.lit("null"))))
+    return F.coalesce(to_int(raw), failure.cast("int"))
 
 
 def strict_int_failure(c: str | Column) -> Column:

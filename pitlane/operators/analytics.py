@@ -155,8 +155,9 @@ def lap_time_stats(spark: SparkSession, source) -> DataFrame:
         F.avg("lap_time_ms").alias("mean_lap_ms"),
         F.stddev_samp("lap_time_ms").alias("stddev_lap_ms"),
     )
-    race_best = per_car.groupBy("race_id").agg(F.min("best_lap_ms").alias("race_best_lap_ms"))
-    return per_car.join(race_best, "race_id", "inner").select(
+    # Race best from the per-car rows (one per car), not from a second pass over laps.
+    race_best = F.min("best_lap_ms").over(Window.partitionBy("race_id"))
+    return per_car.withColumn("race_best_lap_ms", race_best).select(
         "race_id", "driver_id", "laps", "best_lap_ms", "mean_lap_ms", "stddev_lap_ms",
         "race_best_lap_ms",
         (F.col("best_lap_ms") - F.col("race_best_lap_ms")).alias("gap_to_race_best_ms"),

@@ -158,10 +158,23 @@ def silver_race_results(raw: DataFrame) -> DataFrame:
     return results_wide(raw).select(*SILVER_RESULT_COLUMNS)
 
 
+def one_row_per_key(typed: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per typed key for tables whose key-equal rows are copies.
+
+    The source delivers some lap and pit rows twice; rows equal on the key are
+    full copies, so ``max`` of each value column returns that row's value.
+    Written as an aggregation (rather than ``dropDuplicates``), Catalyst prunes
+    the value columns a query does not use, and when the remaining columns are
+    fixed-width numbers Spark plans a hash aggregation with partial aggregation
+    before the shuffle.  The key stays unique even if a copy ever differed.
+    """
+    values = [c for c in typed.columns if c not in keys]
+    return typed.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values]).select(*typed.columns)
+
+
 def silver_pit_stops(raw: DataFrame) -> DataFrame:
     """One typed row per (race, driver, stop); an unparsable stop number fails the job."""
-    dedup = raw.dropDuplicates(["raceId", "driverId", "stop"])
-    return dedup.select(
+    typed = raw.select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         P.strict_int("stop", "stop number in pit_stops").alias("stop_number"),
@@ -170,12 +183,19 @@ def silver_pit_stops(raw: DataFrame) -> DataFrame:
         P.to_double("duration").alias("duration_seconds"),
         P.to_int("milliseconds").alias("duration_ms"),
     )
+    return one_row_per_key(typed, ["race_id", "driver_id", "stop_number"])
 
 
 def silver_lap_times(raw: DataFrame) -> DataFrame:
-    """One typed row per (race, driver, lap); an unparsable lap number fails the job."""
-    dedup = raw.dropDuplicates(["raceId", "driverId", "lap"])
-    return dedup.select(
+    """One typed row per (race, driver, lap); an unparsable lap number fails the job.
+
+    The raw laps are hash-partitioned on (race, driver) before typing: that one
+    shuffle places every lap of a car in one task, which the de-duplication and
+    all per-car aggregates and windows downstream reuse without another
+    exchange, and the text parsing runs after it in every task (not only in
+    the few tasks that read the files).
+    """
+    typed = raw.repartition("raceId", "driverId").select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         P.strict_int("lap", "lap number in lap_times").alias("lap_number"),
@@ -183,6 +203,7 @@ def silver_lap_times(raw: DataFrame) -> DataFrame:
         P.text("time").alias("lap_time"),
         P.to_int("milliseconds").alias("lap_time_ms"),
     )
+    return one_row_per_key(typed, ["race_id", "driver_id", "lap_number"])
 
 
 def qualifying_wide(raw: DataFrame) -> DataFrame:
