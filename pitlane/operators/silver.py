@@ -174,7 +174,7 @@ def one_row_per_key(typed: DataFrame, keys: list[str]) -> DataFrame:
 
 def silver_pit_stops(raw: DataFrame) -> DataFrame:
     """One typed row per (race, driver, stop); an unparsable stop number fails the job."""
-    typed = raw.select(
+    typed = spread_thin_scan(raw).select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         P.strict_int("stop", "stop number in pit_stops").alias("stop_number"),
@@ -186,16 +186,31 @@ def silver_pit_stops(raw: DataFrame) -> DataFrame:
     return one_row_per_key(typed, ["race_id", "driver_id", "stop_number"])
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread rows read by fewer tasks than half the session's cores evenly over all cores.
+
+    A table stored as a few large row groups is read by a few tasks, and all
+    text parsing before the first shuffle would run in them.  Rows are spread
+    by a hash of their position in the scan (``monotonically_increasing_id``,
+    stable for a file scan, so a retried task sends the same rows to the same
+    place): content plays no part, so no group of equal rows can overload one
+    task, and no sort is needed.  Inputs read by many tasks, as on a cluster,
+    are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores, F.monotonically_increasing_id())
+    return df
+
+
 def silver_lap_times(raw: DataFrame) -> DataFrame:
     """One typed row per (race, driver, lap); an unparsable lap number fails the job.
 
-    The raw laps are hash-partitioned on (race, driver) before typing: that one
-    shuffle places every lap of a car in one task, which the de-duplication and
-    all per-car aggregates and windows downstream reuse without another
-    exchange, and the text parsing runs after it in every task (not only in
-    the few tasks that read the files).
+    Typing runs where the rows are read; the de-duplication then aggregates
+    copies inside each task before the shuffle, so even a key delivered a huge
+    number of times reaches the shuffle as one row per task.
     """
-    typed = raw.repartition("raceId", "driverId").select(
+    typed = spread_thin_scan(raw).select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         P.strict_int("lap", "lap number in lap_times").alias("lap_number"),
