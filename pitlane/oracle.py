@@ -1,7 +1,8 @@
 """Independent SQL statements of what the queries return, for testing.
 
-Each ``pitlane/operators/sql/<query>.sql`` file states one query's result in
-DuckDB SQL over the raw tables (registered as views under their table names).
+Each ``sql/<query>.sql`` file (beside the module of that query) states one
+query's result in DuckDB SQL over the raw tables (registered as views under
+their table names).
 Typing of the raw text is stated once in ``typed_tables.sql`` and prefixed to
 every statement as common table expressions.  The SQL is used only to check
 the Spark queries; nothing in the library runs it.
@@ -11,7 +12,10 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent / "operators" / "sql"
+PACKAGE_DIR = Path(__file__).parent
+SQL_DIR = PACKAGE_DIR / "operators" / "sql"
+# Folders holding one statement per query, each beside the code of its queries.
+STATEMENT_DIRS = [SQL_DIR, PACKAGE_DIR / "plans" / "sql", PACKAGE_DIR / "streaming" / "sql"]
 # Common table expressions prefixed to every statement, in this order.
 PREFIX_FILES = ["typed_tables.sql", "serving_views.sql"]
 
@@ -48,4 +52,6 @@ def load_oracle_sql(directory: Path = SQL_DIR) -> dict[str, str]:
     return out
 
 
-ORACLE_SQL: dict[str, str] = load_oracle_sql()
+ORACLE_SQL: dict[str, str] = {
+    name: sql for directory in STATEMENT_DIRS for name, sql in load_oracle_sql(directory).items()
+}
