@@ -24,12 +24,12 @@ def final_race_per_season(t: Tables) -> DataFrame:
     return t.races.groupBy("season_year").agg(F.max("race_id").alias("final_race_id"))
 
 
-def one_standing_per_entity(standings: DataFrame, entity: str) -> DataFrame:
+def one_standing_per_entity(standings: DataFrame, entity: str, *extra_keys: str) -> DataFrame:
     """At most one standings row per (race, entity): the smallest standings id."""
     return (
-        standings.groupBy("race_id", entity)
+        standings.groupBy("race_id", entity, *extra_keys)
         .agg(F.min_by(F.struct("position", "points", "position_text", "wins"), F.col("standings_id")).alias("s"))
-        .select("race_id", entity, "s.*")
+        .select("race_id", entity, *extra_keys, "s.*")
     )
 
 
@@ -41,9 +41,10 @@ def final_standings(t: Tables, entity: str) -> DataFrame:
     """
     standings = t.driver_standings if entity == "driver_id" else t.constructor_standings
     finals = final_race_per_season(t).withColumnRenamed("final_race_id", "race_id")
+    # Keep only the final races' rows (one small join) before picking one row per entity.
+    at_final = standings.join(finals, "race_id", "inner")
     return (
-        one_standing_per_entity(standings, entity)
-        .join(finals, "race_id", "inner")
+        one_standing_per_entity(at_final, entity, "season_year")
         .select(
             entity,
             "season_year",
