@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from pitlane.operators import gold as G
 from pitlane.operators import silver as S
 from pitlane.operators.quality import strict_cast_failures
-from pitlane.schemas import RAW_TABLES, raw_schema
+from pitlane.schemas import OPTIONAL_RAW_TABLES, RAW_TABLES, SILVER_SCHEMAS, raw_schema, schema_mismatch
 from pitlane.session import default_location
 from pitlane.sources.raw import raw_table_path
 from pitlane.sources.tables import Tables
@@ -59,7 +60,7 @@ def load_bronze(spark: SparkSession, source_dir: str, bronze_dir: str | None = N
     """
     bronze_dir = bronze_dir or default_location(spark, "warehouse", source_dir) + "/bronze"
     rows = []
-    for name in RAW_TABLES:
+    for name in RAW_TABLES + [t for t in OPTIONAL_RAW_TABLES if _present(spark, source_dir, t)]:
         started = time.monotonic()
         try:
             df = spark.read.schema(raw_schema(name)).parquet(raw_table_path(source_dir, name))
@@ -72,6 +73,27 @@ def load_bronze(spark: SparkSession, source_dir: str, bronze_dir: str | None = N
     return _report(spark, rows, "table_name string, row_count bigint, seconds double, error string")
 
 
+def _present(spark: SparkSession, source_dir: str, table: str) -> bool:
+    """Whether an optional source table exists (listing only, no data read)."""
+    try:
+        spark.read.schema(raw_schema(table)).parquet(raw_table_path(source_dir, table)).inputFiles()
+        return True
+    except AnalysisException:
+        return False
+
+
+class SchemaMismatchError(ValueError):
+    """A typed table does not have its declared columns and types."""
+
+
+def conform(df: DataFrame, name: str, declared_ddl: str) -> DataFrame:
+    """Check ``df`` against its declared schema before it is written."""
+    problems = schema_mismatch(df.schema, declared_ddl)
+    if problems:
+        raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
+    return df
+
+
 # --------------------------------------------------------------------------
 # silver
 # --------------------------------------------------------------------------
@@ -94,7 +116,8 @@ def build_silver(spark: SparkSession, raw_dir: str, silver_dir: str | None = Non
     check_strict_columns(t)
     rows = []
     for name, (raw_table, build) in S.SILVER_BUILDERS.items():
-        rows.append((name, write_observed(build(t.raw(raw_table)), f"{silver_dir}/{name}")))
+        typed = conform(build(t.raw(raw_table)), name, SILVER_SCHEMAS[name])
+        rows.append((name, write_observed(typed, f"{silver_dir}/{name}")))
     return _report(spark, rows, "table_name string, row_count bigint")
 
 

@@ -64,6 +64,25 @@ RAW_COLUMNS: dict[str, list[tuple[str, bool]]] = {
     ],
 }
 
+# Source tables that the export may also carry; loaded into bronze when present,
+# never read downstream.
+OPTIONAL_RAW_COLUMNS: dict[str, list[tuple[str, bool]]] = {
+    "seasons": [("year", False), ("url", False)],
+    "sprint_results": [
+        ("resultId", True), ("raceId", True), ("driverId", True), ("constructorId", True),
+        ("number", False), ("grid", False), ("position", False), ("positionText", False),
+        ("positionOrder", False), ("points", False), ("laps", False), ("time", False),
+        ("milliseconds", False), ("fastestLap", False), ("fastestLapTime", False),
+        ("statusId", True),
+    ],
+    "constructor_results": [
+        ("constructorResultsId", True), ("raceId", True), ("constructorId", True),
+        ("points", False), ("status", False),
+    ],
+}
+RAW_COLUMNS.update(OPTIONAL_RAW_COLUMNS)
+OPTIONAL_RAW_TABLES: list[str] = list(OPTIONAL_RAW_COLUMNS)
+
 # Load order of the raw layer: dimensions first, then facts.
 RAW_TABLES: list[str] = [
     "circuits", "status_codes", "drivers", "constructors", "races", "results",
@@ -106,6 +125,16 @@ RAW_FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 ]
 
 
+def schema_mismatch(actual: T.StructType, declared_ddl: str) -> list[str]:
+    """Differences between a DataFrame schema and a declared flat DDL schema
+    (``name type, name type, ...``): names, order and types must match."""
+    got = [(f.name, f.dataType.simpleString()) for f in actual.fields]
+    want = [tuple(part.split()) for part in declared_ddl.split(",")]
+    if got == want:
+        return []
+    return [f"expected {want}", f"got {got}"]
+
+
 def raw_schema(table: str, with_ingested_at: bool = True) -> T.StructType:
     """StructType of a raw table: ids bigint, other source fields string."""
     fields = [

@@ -71,3 +71,16 @@ def test_json_export_round_trip(spark):
     by_race = {rec["raceId"]: rec for rec in lines}
     assert by_race[1]["raceDate"] is None and "winnerName" in by_race[1]
     assert by_race[2]["raceDate"] == "2024-05-05" and by_race[2]["winnerName"] == "A B"
+
+
+def test_optional_sources_load_when_present(spark):
+    from pitlane.schemas import raw_schema
+
+    folder = write_raw(spark, {})
+    # made up for the test: one season row in an optional source table
+    spark.createDataFrame([("2024", "http://example.test/2024", None)], raw_schema("seasons")).write.parquet(
+        f"{folder}/seasons.parquet"
+    )
+    rows = pipeline.load_bronze(spark, folder, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()
+    assert [r.table_name for r in rows][-1] == "seasons" and rows[-1].row_count == 1
+    assert "sprint_results" not in {r.table_name for r in rows}
