@@ -166,25 +166,40 @@ def lap_time_stats(spark: SparkSession, source) -> DataFrame:
 
 def lap_position_changes(spark: SparkSession, source) -> DataFrame:
     """Per race and driver: first and last track position, net gain, and the number
-    of consecutive-lap steps on which places were gained or lost."""
+    of consecutive-lap steps on which places were gained or lost.
+
+    Each lap is emitted twice, as "current" at its own number and as "previous"
+    at the next number; grouping by (race, driver, lap) then pairs lap n with
+    lap n-1 in groups of at most two rows.  No window sorts all laps of a car
+    in one task, and the per-car totals are summed with partial aggregation.
+    """
     t = tables_of(spark, source)
     laps = t.lap_times.select("race_id", "driver_id", "lap_number", "track_position")
-    w = Window.partitionBy("race_id", "driver_id").orderBy("lap_number")
-    stepped = laps.withColumn("_prev_lap", F.lag("lap_number").over(w)).withColumn(
-        "_prev_pos", F.lag("track_position").over(w)
+    both = F.array(
+        F.struct(F.col("lap_number").alias("step"), F.col("track_position").alias("pos"),
+                 F.lit(1).alias("is_current")),
+        F.struct((F.col("lap_number") + 1).alias("step"), F.col("track_position").alias("pos"),
+                 F.lit(0).alias("is_current")),
     )
-    consecutive = (
-        (F.col("_prev_lap") == F.col("lap_number") - 1)
-        & F.col("_prev_pos").isNotNull()
-        & F.col("track_position").isNotNull()
+    steps = (
+        laps.select("race_id", "driver_id", F.explode(both).alias("e"))
+        .select("race_id", "driver_id", "e.*")
+        .groupBy("race_id", "driver_id", "step")
+        .agg(
+            F.max(F.when(F.col("is_current") == 1, F.col("pos"))).alias("pos"),
+            F.max(F.when(F.col("is_current") == 0, F.col("pos"))).alias("prev_pos"),
+            F.max("is_current").alias("has_lap"),
+        )
     )
-    agg = stepped.groupBy("race_id", "driver_id").agg(
-        F.min_by("track_position", F.col("lap_number")).alias("first_position"),
-        F.max_by("track_position", F.col("lap_number")).alias("last_position"),
-        F.count_if(consecutive & (F.col("track_position") < F.col("_prev_pos"))).alias("laps_gaining"),
-        F.count_if(consecutive & (F.col("track_position") > F.col("_prev_pos"))).alias("laps_losing"),
+    lap_step = F.when(F.col("has_lap") == 1, F.col("step"))
+    agg = steps.groupBy("race_id", "driver_id").agg(
+        F.min_by("pos", lap_step).alias("first_position"),
+        F.max_by("pos", lap_step).alias("last_position"),
+        F.count_if(F.col("pos") < F.col("prev_pos")).alias("laps_gaining"),
+        F.count_if(F.col("pos") > F.col("prev_pos")).alias("laps_losing"),
+        F.max("has_lap").alias("_any"),
     )
-    return agg.select(
+    return agg.where(F.col("_any") == 1).select(
         "race_id", "driver_id", "first_position", "last_position",
         (F.col("first_position") - F.col("last_position")).alias("net_gain"),
         "laps_gaining", "laps_losing",
