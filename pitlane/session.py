@@ -13,12 +13,21 @@ import hashlib
 from pyspark.sql import SparkSession
 
 # Settings this library relies on; a cluster config may override the sizes.
+#
+# Sizing for a large cluster: set spark.sql.shuffle.partitions to roughly the
+# largest shuffle (the lap-time de-duplication moves about the typed lap table)
+# divided by 200 MB, and let AQE coalesce small partitions towards the advisory
+# size.  Broadcasts stay under the auto-broadcast threshold, which Spark checks
+# against measured sizes at run time when AQE is on.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "10m",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
 }
 
