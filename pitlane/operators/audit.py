@@ -12,7 +12,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql.utils import AnalysisException
+
 from pitlane.operators.silver import SILVER_RESULT_COLUMNS, latest_delivery, type_results
+from pitlane.schemas import raw_schema
 
 DEFAULT_BATCH_TS = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
@@ -27,14 +31,36 @@ def append_new_results(store: DataFrame, incoming: DataFrame, batch_ts: dt.datet
     The id check is an anti join, so the store is never collected.
     """
     cols = [c for c in incoming.columns if c != "ingested_at"]
+    new_rows = unseen_result_rows(store, incoming, batch_ts)
+    return store.select(*cols, "ingested_at").unionByName(new_rows.select(*cols, "ingested_at"))
+
+
+def unseen_result_rows(store: DataFrame, incoming: DataFrame, batch_ts: dt.datetime = DEFAULT_BATCH_TS) -> DataFrame:
+    """Distinct incoming rows (ignoring ``ingested_at``) whose resultId the store lacks,
+    stamped with ``batch_ts``."""
+    cols = [c for c in incoming.columns if c != "ingested_at"]
     known = store.select("resultId").distinct()
-    new_rows = (
+    return (
         incoming.select(*cols)
         .distinct()
         .join(known, "resultId", "left_anti")
         .withColumn("ingested_at", F.lit(batch_ts).cast("timestamp"))
     )
-    return store.select(*cols, "ingested_at").unionByName(new_rows.select(*cols, "ingested_at"))
+
+
+def append_results_batch(
+    spark: SparkSession, store_path: str, incoming: DataFrame, batch_ts: dt.datetime = DEFAULT_BATCH_TS
+) -> int:
+    """Append a batch to the raw results store at ``store_path``; returns rows appended.
+
+    Only rows whose resultId is not stored yet are written (append mode, so
+    the stored files are never rewritten), each stamped with ``batch_ts``.
+    """
+    store = spark.read.schema(raw_schema("results")).parquet(store_path)
+    new_rows = unseen_result_rows(store, incoming, batch_ts).select(*raw_schema("results").fieldNames())
+    obs = Observation()
+    new_rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(store_path)
+    return int(obs.get["rows"])
 
 
 # --------------------------------------------------------------------------
@@ -102,6 +128,36 @@ def log_deleted_results(
     )
 
 
+DELETE_LOG_SCHEMA = (
+    "logId bigint, tableName string, resultId bigint, raceId bigint, driverId bigint, "
+    "deletedAt timestamp, deletedBy string"
+)
+
+
+def append_delete_log(
+    spark: SparkSession,
+    log_path: str,
+    previous: DataFrame,
+    current: DataFrame,
+    deleted_at: dt.datetime = DEFAULT_BATCH_TS,
+    deleted_by: str = "etl",
+) -> DataFrame:
+    """Append the deletions between two snapshots to the delete log at ``log_path``.
+
+    Log ids continue after the largest id already in the log.  Returns the
+    appended rows, read back from the log.
+    """
+    try:
+        existing = spark.read.schema(DELETE_LOG_SCHEMA).parquet(log_path)
+        start = existing.agg(F.coalesce(F.max("logId"), F.lit(0)).alias("m")).first()["m"]
+    except AnalysisException:
+        start = 0
+    rows = log_deleted_results(previous, current, deleted_at, deleted_by)
+    shifted = rows.withColumn("logId", F.col("logId") + F.lit(int(start)))
+    shifted.write.mode("append").parquet(log_path)
+    return spark.read.schema(DELETE_LOG_SCHEMA).parquet(log_path).where(F.col("logId") > F.lit(int(start)))
+
+
 # --------------------------------------------------------------------------
 def newest_first(order_col: str = "ingested_at", source_rank: Column | None = None) -> list[Column]:
     cols = [F.col(order_col).desc_nulls_last()]

@@ -74,3 +74,25 @@ def test_upsert_newest_wins_and_is_idempotent(spark):
     assert sorted(map(tuple, once.select(*SILVER_RESULT_COLUMNS).collect())) == sorted(
         map(tuple, twice.select(*SILVER_RESULT_COLUMNS).collect())
     )
+
+
+def test_delete_log_appends_and_continues_ids(spark, sf0001, scratch_dir):
+    previous = read_raw(spark, sf0001, "results")
+    log_path = f"{scratch_dir}/delete_log"
+    first = audit.append_delete_log(spark, log_path, previous, previous.where(F.col("resultId") % 20 != 0))
+    n = first.count()
+    second = audit.append_delete_log(spark, log_path, previous, previous.where(F.col("resultId") % 30 != 0))
+    assert sorted(r.logId for r in second.collect())[0] == n + 1
+    assert spark.read.parquet(log_path).count() == n + second.count()
+
+
+def test_results_store_append_skips_known_ids(spark, sf0001, scratch_dir):
+    results = read_raw(spark, sf0001, "results")
+    store_path = f"{scratch_dir}/store"
+    results.where(F.col("resultId") % 2 == 0).write.parquet(store_path)
+    added = audit.append_results_batch(spark, store_path, results)
+    again = audit.append_results_batch(spark, store_path, results)
+    store = spark.read.parquet(store_path)
+    assert again == 0
+    assert store.select("resultId").distinct().count() == results.select("resultId").distinct().count()
+    assert added == store.where(F.col("ingested_at") == F.lit(audit.DEFAULT_BATCH_TS)).count()
