@@ -43,7 +43,7 @@ def compose(body: str) -> str:
     return _compose(prefix_sql(), _strip_comments(body))
 
 
-def load_oracle_sql(directory: Path = SQL_DIR) -> dict[str, str]:
+def load_result_sql(directory: Path = SQL_DIR) -> dict[str, str]:
     out = {}
     for path in sorted(directory.glob("*.sql")):
         if path.name in PREFIX_FILES:
@@ -52,6 +52,6 @@ def load_oracle_sql(directory: Path = SQL_DIR) -> dict[str, str]:
     return out
 
 
-ORACLE_SQL: dict[str, str] = {
-    name: sql for directory in STATEMENT_DIRS for name, sql in load_oracle_sql(directory).items()
+RESULT_SQL: dict[str, str] = {
+    name: sql for directory in STATEMENT_DIRS for name, sql in load_result_sql(directory).items()
 }

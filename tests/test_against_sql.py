@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from pitlane.operators import analytics, cleaning, quality, serving
-from pitlane.oracle import ORACLE_SQL
+from pitlane.result_sql import RESULT_SQL
 from pitlane.plans import layers, pipeline
 from pitlane.streaming import results_ingest
 
@@ -93,12 +93,12 @@ ORDERED = {
 
 
 def test_every_statement_has_a_query():
-    assert set(ORACLE_SQL) <= set(QUERIES)
+    assert set(RESULT_SQL) <= set(QUERIES)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(RESULT_SQL))
 @pytest.mark.parametrize("size", ["sf0001", "sf001", "odd"])
 def test_query_matches_sql(spark, request, name, size):
     source = request.getfixturevalue(size)
     df = QUERIES[name](spark, source)
-    assert_same_rows(df, ORACLE_SQL[name], source, ordered=name in ORDERED)
+    assert_same_rows(df, RESULT_SQL[name], source, ordered=name in ORDERED)
