@@ -235,6 +235,35 @@ def race_fastest_laps(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def circuit_lap_records(spark: SparkSession, source) -> DataFrame:
+    """Per circuit: the fastest lap ever recorded there, with its driver, race and season.
+
+    Ties go to the earlier race id, then the smaller driver id, then the earlier
+    lap.  The calendar join is a map-side lookup; the minimum is taken with
+    partial aggregation, so a circuit with most of the laps is reduced in every
+    task before the shuffle.
+    """
+    t = tables_of(spark, source)
+    races = t.races.select("race_id", "circuit_id", "season_year")
+    laps = t.lap_times.where(F.col("lap_time_ms").isNotNull()).join(races, "race_id", "inner")
+    best = laps.groupBy("circuit_id").agg(
+        F.min(F.struct("lap_time_ms", "race_id", "driver_id", "lap_number", "season_year")).alias("b")
+    )
+    names = t.drivers.select("driver_id", F.col("full_name").alias("driver_name"))
+    return (
+        best.select(
+            "circuit_id",
+            F.col("b.lap_time_ms").alias("record_lap_ms"),
+            F.col("b.driver_id").alias("driver_id"),
+            F.col("b.race_id").alias("race_id"),
+            F.col("b.season_year").alias("season"),
+            F.col("b.lap_number").alias("lap_number"),
+        )
+        .join(names, "driver_id", "left")
+        .select("circuit_id", "record_lap_ms", "driver_id", "driver_name", "race_id", "season", "lap_number")
+    )
+
+
 def lap_time_quantiles_approx(spark: SparkSession, source, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile lap time per circuit.
 

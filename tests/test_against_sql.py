@@ -66,6 +66,7 @@ QUERIES = {
     "lap_position_changes": analytics.lap_position_changes,
     "season_champions": analytics.season_champions,
     "race_fastest_laps": analytics.race_fastest_laps,
+    "circuit_lap_records": analytics.circuit_lap_records,
     "table_row_counts": quality.table_row_counts,
     "pk_violations": quality.pk_violations,
     "notnull_violations": quality.notnull_violations,
