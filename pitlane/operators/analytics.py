@@ -264,13 +264,13 @@ def circuit_lap_records(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def lap_time_quantiles_approx(spark: SparkSession, source, accuracy: int = 10000) -> DataFrame:
+def lap_time_quantiles_approx(spark: SparkSession, source, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile lap time per circuit.
 
     ``percentile_approx`` keeps a bounded sketch per circuit and merges partial
     sketches across tasks, so a circuit holding most of the laps does not need
-    its laps in one place.  With ``accuracy`` = 10000 the rank error is at most
-    n/10000.  The calendar join is a map-side lookup of the small races table.
+    its laps in one place.  With ``accuracy`` = 1000 the rank error is at most
+    n/1000, a tenth of the 0.01*n the report promises, and each sketch stays small.  The calendar join is a map-side lookup of the small races table.
     """
     t = tables_of(spark, source)
     laps = t.lap_times.where(F.col("lap_time_ms").isNotNull())
