@@ -174,7 +174,9 @@ def lap_position_changes(spark: SparkSession, source) -> DataFrame:
     in one task, and the per-car totals are summed with partial aggregation.
     """
     t = tables_of(spark, source)
-    laps = t.lap_times.select("race_id", "driver_id", "lap_number", "track_position")
+    # Repeated copies of a lap fall into the same (race, driver, lap) group and
+    # only maxima are taken there, so the rows need no separate de-duplication.
+    laps = t.lap_rows.select("race_id", "driver_id", "lap_number", "track_position")
     both = F.array(
         F.struct(F.col("lap_number").alias("step"), F.col("track_position").alias("pos"),
                  F.lit(1).alias("is_current")),
@@ -210,8 +212,9 @@ def race_fastest_laps(spark: SparkSession, source) -> DataFrame:
     """Per race: fastest recorded lap, its holder and lap, and whether the results'
     fastest-lap rank names the same driver."""
     t = tables_of(spark, source)
+    # Only a minimum is taken, so repeated copies of a lap need no de-duplication.
     fastest = (
-        t.lap_times.where(F.col("lap_time_ms").isNotNull())
+        t.lap_rows.where(F.col("lap_time_ms").isNotNull())
         .groupBy("race_id")
         .agg(F.min(F.struct("lap_time_ms", "driver_id", "lap_number")).alias("f"))
         .select(
@@ -245,7 +248,8 @@ def circuit_lap_records(spark: SparkSession, source) -> DataFrame:
     """
     t = tables_of(spark, source)
     races = t.races.select("race_id", "circuit_id", "season_year")
-    laps = t.lap_times.where(F.col("lap_time_ms").isNotNull()).join(races, "race_id", "inner")
+    # Only a minimum is taken, so repeated copies of a lap need no de-duplication.
+    laps = t.lap_rows.where(F.col("lap_time_ms").isNotNull()).join(races, "race_id", "inner")
     best = laps.groupBy("circuit_id").agg(
         F.min(F.struct("lap_time_ms", "race_id", "driver_id", "lap_number", "season_year")).alias("b")
     )

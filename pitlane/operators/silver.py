@@ -203,14 +203,14 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def silver_lap_times(raw: DataFrame) -> DataFrame:
-    """One typed row per (race, driver, lap); an unparsable lap number fails the job.
+def typed_lap_rows(raw: DataFrame) -> DataFrame:
+    """Typed lap rows as delivered, repeated copies included.
 
-    Typing runs where the rows are read; the de-duplication then aggregates
-    copies inside each task before the shuffle, so even a key delivered a huge
-    number of times reaches the shuffle as one row per task.
+    Queries that only take minima or maxima per group give the same answer with
+    or without the copies, so they read these rows and save the shuffle that
+    de-duplication costs.
     """
-    typed = spread_thin_scan(raw).select(
+    return spread_thin_scan(raw).select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         P.strict_int("lap", "lap number in lap_times").alias("lap_number"),
@@ -218,7 +218,16 @@ def silver_lap_times(raw: DataFrame) -> DataFrame:
         P.text("time").alias("lap_time"),
         P.to_int("milliseconds").alias("lap_time_ms"),
     )
-    return one_row_per_key(typed, ["race_id", "driver_id", "lap_number"])
+
+
+def silver_lap_times(raw: DataFrame) -> DataFrame:
+    """One typed row per (race, driver, lap); an unparsable lap number fails the job.
+
+    Typing runs where the rows are read; the de-duplication then aggregates
+    copies inside each task before the shuffle, so even a key delivered a huge
+    number of times reaches the shuffle as one row per task.
+    """
+    return one_row_per_key(typed_lap_rows(raw), ["race_id", "driver_id", "lap_number"])
 
 
 def qualifying_wide(raw: DataFrame) -> DataFrame:

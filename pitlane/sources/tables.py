@@ -89,6 +89,17 @@ class Tables:
     def lap_times(self) -> DataFrame:
         return self._silver("silver_lap_times", "lap_times", S.silver_lap_times)
 
+    @cached_property
+    def lap_rows(self) -> DataFrame:
+        """Typed laps that may still hold repeated copies; for min/max-only queries.
+
+        From a silver folder these are the de-duplicated laps (already written);
+        from raw they skip the de-duplication shuffle.
+        """
+        if self.silver_dir is not None:
+            return self.lap_times
+        return S.typed_lap_rows(self.raw("lap_times"))
+
     @cached_property
     def driver_standings(self) -> DataFrame:
         return S.driver_standings(self.raw("driver_standings"))
