@@ -84,3 +84,30 @@ def test_optional_sources_load_when_present(spark):
     rows = pipeline.load_bronze(spark, folder, tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect()
     assert [r.table_name for r in rows][-1] == "seasons" and rows[-1].row_count == 1
     assert "sprint_results" not in {r.table_name for r in rows}
+
+
+def test_rerun_after_interrupted_refresh_equals_clean_run(spark, sf0001):
+    clean = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pipeline.warehouse_refresh(spark, sf0001, clean)
+    # An interrupted first attempt: only part of the source is there, so the raw load stops
+    # after the first tables and nothing later is built.
+    partial_source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ["circuits", "status_codes", "drivers"]:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{partial_source}/{name}.parquet")
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(RuntimeError):
+        pipeline.warehouse_refresh(spark, partial_source, target)
+    report = _rows(pipeline.warehouse_refresh(spark, sf0001, target))
+    assert report == _rows(pipeline.warehouse_refresh(spark, sf0001, clean))
+    for layer, table in [("silver", "silver_lap_times"), ("gold", "gold_head_to_head_stats"),
+                         ("gold", "gold_race_results_detail"), ("bronze", "results.parquet")]:
+        assert _rows(spark.read.parquet(f"{target}/{layer}/{table}")) == _rows(
+            spark.read.parquet(f"{clean}/{layer}/{table}")
+        )
+
+
+def test_command_line_quality_report(spark, sf0001, capsys):
+    from pitlane.__main__ import main
+
+    main(["quality", sf0001])
+    assert "check_kind" in capsys.readouterr().out
