@@ -22,7 +22,14 @@ from pyspark.sql.utils import AnalysisException
 from pitlane.operators import gold as G
 from pitlane.operators import silver as S
 from pitlane.operators.quality import strict_cast_failures
-from pitlane.schemas import OPTIONAL_RAW_TABLES, RAW_TABLES, SILVER_SCHEMAS, raw_schema, schema_mismatch
+from pitlane.schemas import (
+    OPTIONAL_RAW_TABLES,
+    RAW_TABLES,
+    SILVER_KEYS,
+    SILVER_SCHEMAS,
+    raw_schema,
+    schema_mismatch,
+)
 from pitlane.session import default_location
 from pitlane.sources.raw import raw_table_path
 from pitlane.sources.tables import Tables
@@ -109,7 +116,9 @@ def build_silver(spark: SparkSession, raw_dir: str, silver_dir: str | None = Non
     """Write the eight typed tables from the raw layer; returns (table_name, row_count).
 
     The strict columns are validated first, so a failure leaves every existing
-    table untouched instead of replacing some of them.
+    table untouched instead of replacing some of them.  Each table is sorted by
+    its key within every file (a local sort, no extra shuffle), which keeps
+    row-group min/max statistics tight for key filters and compresses better.
     """
     silver_dir = silver_dir or default_location(spark, "warehouse", raw_dir) + "/silver"
     t = Tables(spark, raw_dir)
@@ -117,7 +126,8 @@ def build_silver(spark: SparkSession, raw_dir: str, silver_dir: str | None = Non
     rows = []
     for name, (raw_table, build) in S.SILVER_BUILDERS.items():
         typed = conform(build(t.raw(raw_table)), name, SILVER_SCHEMAS[name])
-        rows.append((name, write_observed(typed, f"{silver_dir}/{name}")))
+        clustered = typed.sortWithinPartitions(*SILVER_KEYS[name])
+        rows.append((name, write_observed(clustered, f"{silver_dir}/{name}")))
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
