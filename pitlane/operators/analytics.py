@@ -290,6 +290,74 @@ def lap_time_quantiles_approx(spark: SparkSession, source, accuracy: int = 1000)
     )
 
 
+# --------------------------------------------------------------------------
+# reliability and pit-stop ranking
+# --------------------------------------------------------------------------
+def constructor_reliability(spark: SparkSession, source) -> DataFrame:
+    """Per constructor and season: entries, non-finishes (DNF flag), their share of the
+    entries, and the most frequent status among the non-finishes (ties to the smaller
+    status id; null without non-finishes)."""
+    t = tables_of(spark, source)
+    r = season_results(t)
+    totals = r.groupBy("constructor_id", "season_year").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(F.col("is_dnf")).alias("dnfs")
+    )
+    top_status = (
+        r.where(F.col("is_dnf"))
+        .groupBy("constructor_id", "season_year", "status_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("constructor_id", "season_year")
+        .agg(F.max_by("status_id", F.struct(F.col("n"), -F.col("status_id"))).alias("status_id"))
+    )
+    status = t.status_codes.select("status_id", F.col("status").alias("top_dnf_status"))
+    return (
+        totals.join(top_status, ["constructor_id", "season_year"], "left")
+        .join(status, "status_id", "left")
+        .select(
+            "constructor_id",
+            F.col("season_year").alias("season"),
+            "entries",
+            "dnfs",
+            (F.col("dnfs") / F.col("entries")).alias("dnf_share"),
+            F.col("status_id").alias("top_dnf_status_id"),
+            "top_dnf_status",
+        )
+    )
+
+
+def driver_pit_stop_ranking(
+    spark: SparkSession, source, season: int | None = None, min_stops: int = 1
+) -> DataFrame:
+    """Per season, drivers ranked by mean pit-stop duration (fastest first).
+
+    Stops count when their duration is known; drivers with fewer than
+    ``min_stops`` such stops in the season are left out.  Equal means share a
+    rank.  The ranking window is partitioned by season, so each window holds
+    one season's drivers.  ``season`` restricts the report to one season.
+    """
+    t = tables_of(spark, source)
+    races = t.races.select("race_id", "season_year")
+    if season is not None:
+        races = races.where(F.col("season_year") == F.lit(season))
+    stops = t.pit_stops.where(F.col("duration_ms").isNotNull()).join(races, "race_id", "inner")
+    per_driver = (
+        stops.groupBy("season_year", "driver_id")
+        .agg(F.count(F.lit(1)).alias("stops"), F.avg("duration_ms").alias("mean_duration_ms"))
+        .where(F.col("stops") >= F.lit(min_stops))
+    )
+    by_season = Window.partitionBy("season_year").orderBy(F.col("mean_duration_ms").asc())
+    names = t.drivers.select("driver_id", F.col("full_name").alias("driver_name"))
+    return (
+        per_driver.withColumn("duration_rank", F.rank().over(by_season))
+        .join(names, "driver_id", "left")
+        .select(
+            F.col("season_year").alias("season"), "duration_rank", "driver_id", "driver_name",
+            "stops", "mean_duration_ms",
+        )
+        .orderBy(F.col("season").desc(), "duration_rank", "driver_id")
+    )
+
+
 # --------------------------------------------------------------------------
 # champions
 # --------------------------------------------------------------------------

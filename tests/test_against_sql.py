@@ -67,6 +67,8 @@ QUERIES = {
     "season_champions": analytics.season_champions,
     "race_fastest_laps": analytics.race_fastest_laps,
     "circuit_lap_records": analytics.circuit_lap_records,
+    "constructor_reliability": analytics.constructor_reliability,
+    "driver_pit_stop_ranking": analytics.driver_pit_stop_ranking,
     "table_row_counts": quality.table_row_counts,
     "pk_violations": quality.pk_violations,
     "notnull_violations": quality.notnull_violations,
@@ -89,7 +91,7 @@ ORDERED = {
     "season_schedule", "constructor_profiles", "current_driver_standings",
     "current_constructor_standings", "race_qualifying", "race_results_detail", "season_race_list",
     "head_to_head", "constructors_in_season", "driver_standings_topk", "constructor_standings_topk",
-    "race_winners", "constructor_search",
+    "race_winners", "constructor_search", "driver_pit_stop_ranking",
 }
 
 
