@@ -79,11 +79,3 @@ def race_winner_result(t: Tables, position_col: str) -> DataFrame:
         )
         .select("race_id", "w.driver_id", "w.constructor_id", "w.result_id")
     )
-
-
-def names_of_drivers(t: Tables, alias: str = "full_name") -> DataFrame:
-    return t.drivers.select("driver_id", F.col("full_name").alias(alias))
-
-
-def names_of_constructors(t: Tables, alias: str = "constructor_name") -> DataFrame:
-    return t.constructors.select("constructor_id", F.col("constructor_name").alias(alias))
