@@ -55,6 +55,33 @@ def standings_progression_constructors(spark: SparkSession, source) -> DataFrame
     return _progression(tables_of(spark, source), "constructor_id")
 
 
+def driver_form_trend(spark: SparkSession, source, races: int = 5) -> DataFrame:
+    """Each driver's points over their last ``races`` races of the season, after every race.
+
+    One row per (race, driver) with a result; the window runs over the driver's
+    own races of that season in round order (then race id), so it holds at most
+    ``races`` rows and each window partition is one driver's season.
+    """
+    t = tables_of(spark, source)
+    per_race = season_results(t).groupBy("season_year", "round_number", "race_id", "driver_id").agg(
+        F.sum(F.coalesce(F.col("points"), F.lit(0.0))).alias("race_points")
+    )
+    recent = (
+        Window.partitionBy("season_year", "driver_id")
+        .orderBy("round_number", "race_id")
+        .rowsBetween(-(races - 1), Window.currentRow)
+    )
+    return per_race.select(
+        F.col("season_year").alias("season"),
+        F.col("round_number").alias("round"),
+        "race_id",
+        "driver_id",
+        "race_points",
+        F.sum("race_points").over(recent).alias("form_points"),
+        F.count(F.lit(1)).over(recent).alias("races_in_form"),
+    )
+
+
 def standings_reconciliation(spark: SparkSession, source) -> DataFrame:
     """Race/driver pairs whose supplied championship points are missing or differ
     (by more than 0.001) from the points recomputed from results."""

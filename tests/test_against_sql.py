@@ -69,6 +69,7 @@ QUERIES = {
     "circuit_lap_records": analytics.circuit_lap_records,
     "constructor_reliability": analytics.constructor_reliability,
     "driver_pit_stop_ranking": analytics.driver_pit_stop_ranking,
+    "driver_form_trend": analytics.driver_form_trend,
     "table_row_counts": quality.table_row_counts,
     "pk_violations": quality.pk_violations,
     "notnull_violations": quality.notnull_violations,
