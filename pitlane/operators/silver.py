@@ -1,10 +1,12 @@
 """Typing of the raw layer into the silver star schema.
 
 Each function takes a raw DataFrame (declared raw schema) and returns the
-typed table.  Deduplication happens on the raw key before typing, so the
-expensive parsing runs once per kept row.  The ``*_wide`` variants keep a few
-extra source columns (URLs, session times) that the serving layer labels rows
-with; the silver tables themselves carry exactly the declared columns.
+typed table.  Results are de-duplicated on the raw rows first (latest delivery
+per result id) and typed after.  Lap and pit rows are typed where they are
+read and then de-duplicated by an aggregation that collapses copies before the
+shuffle.  The ``*_wide`` variants keep a few extra source columns (URLs,
+session times) that the serving layer labels rows with; the silver tables
+themselves carry exactly the declared columns.
 """
 
 from __future__ import annotations
