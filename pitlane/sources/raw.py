@@ -35,6 +35,8 @@ def read_csv_export(
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
     )
     if null_token:
@@ -43,10 +45,16 @@ def read_csv_export(
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write a table in the export's CSV layout (header, quoted when needed, ``\\N`` for null)."""
+    """Write a table in the export's CSV layout (header, quoted when needed, ``\\N`` for null).
+
+    Leading and trailing blanks are part of the raw text and are kept (Spark's
+    CSV writer would trim them by default).
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", NULL_TOKEN)

@@ -47,3 +47,26 @@ def test_url_repair_counts_and_replaces(spark):
     assert report == {"circuits": (4, 2), "drivers": (1, 0)}
     urls = {r.circuitId: r.url for r in spark.read.parquet(f"{out}/circuits").collect()}
     assert urls == {1: "http://x.test/Long_Beach_California", 2: "\\N", 3: None, 4: "http://x.test/a_b_c"}
+
+
+def test_csv_export_round_trip_keeps_every_row(spark, sf0001):
+    from pitlane.sources.csv_export import CSV_TABLES, csv_source_read
+    from pitlane.sources.raw import read_raw
+
+    report = {r.table_name: (r.rows, r.columns) for r in csv_source_read(spark, sf0001).collect()}
+    for name in CSV_TABLES:
+        raw = read_raw(spark, sf0001, name)
+        assert report[name] == (raw.count(), len(raw.columns) - 1)
+
+
+def test_csv_round_trip_keeps_text_values(spark, sf0001):
+    from pitlane.sources.raw import read_csv_export, read_raw, write_csv_export
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = read_raw(spark, sf0001, "circuits").drop("ingested_at")
+    write_csv_export(raw, f"{folder}/circuits")
+    back = read_csv_export(spark, f"{folder}/circuits", "circuits", null_token=False)
+    # real nulls and the \N token both come back as the token; blanks stay blank
+    def norm(row):
+        return tuple("\\N" if v is None else v for v in row)
+    assert sorted(map(norm, raw.collect())) == sorted(map(norm, back.collect()))
