@@ -210,8 +210,9 @@ def circuit_frame(t: Tables) -> DataFrame:
     exact mean lap time (double).  Pit stops and laps are pre-aggregated per race
     before meeting the calendar, so the big tables shuffle only partial sums."""
     races = t.races.select("race_id", "circuit_id", "season_year")
+    # races hold one row per race id, so counting rows counts distinct races
     held = races.groupBy("circuit_id").agg(
-        F.count_distinct("race_id").alias("total_races_held"),
+        F.count(F.lit(1)).alias("total_races_held"),
         F.min("season_year").alias("first_race_year"),
         F.max("season_year").alias("last_race_year"),
     )
@@ -346,7 +347,8 @@ def constructor_profile_frame(t: Tables) -> DataFrame:
         F.min("season_year").alias("first_season_year"),
         F.max("season_year").alias("last_season_year"),
         F.count_distinct("season_year").alias("seasons_raced"),
-        F.count_distinct("result_id").alias("total_race_entries"),
+        # typed results hold one row per result id, so counting rows counts entries
+        F.count(F.lit(1)).alias("total_race_entries"),
         F.count_if(F.col("position_order") == 1).alias("total_wins"),
         F.count_if(F.col("position_order") <= 3).alias("total_podiums"),
         F.count_if(F.col("grid_position") == 1).alias("total_poles"),
