@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm import toxicity as tagging
 from pitlane.llm.decontamination import contamination
+from pitlane.llm.language_model import score_documents
 from pitlane.llm.licenses import scan_licenses
 from pitlane.llm.mixing import mix
 from pitlane.llm.ngram_join import near_duplicates
@@ -81,3 +82,9 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without strings of 50 bytes that an earlier one holds."""
     return remove_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document; one fold in seven is held out from learning."""
+    scored = score_documents(table(spark, folder, "documents"), fold("doc_id", 7) != 2)
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
