@@ -57,18 +57,22 @@ class Chunk:
         self.raw = b"".join(texts[k] for k in order)
         names = self._names()
         windows = len(names)
-        row = np.repeat(np.arange(len(order)), self.sizes)[:windows]
-        inside = np.arange(windows) + length <= self.ends[row]
         new = np.ones(windows, bool)
-        new[1:] = (names[1:] != names[:-1]) | (row[1:] != row[:-1])
-        at = np.flatnonzero(new)
-        new |= (np.arange(windows) - np.repeat(at, np.diff(np.append(at, windows)))) % MOST_WINDOWS == 0
-        new[1:] |= inside[1:] != inside[:-1]
+        new[1:] = names[1:] != names[:-1]
+        begins = self.ends - self.sizes
+        for edge in (begins, np.maximum(begins, self.ends - length + 1)):  # where a text begins, and where its windows end
+            new[edge[edge < windows]] = True
         starts = np.flatnonzero(new)
         counts = np.diff(np.append(starts, windows))
-        real = inside[starts] if windows else np.zeros(0, bool)
-        self.starts, self.counts = starts[real], counts[real]
-        self.names, self.rows = names[self.starts], row[self.starts]
+        row = np.searchsorted(self.ends, starts, side="right")
+        real = starts + length <= self.ends[row]
+        starts, counts, row = starts[real], counts[real], row[real]
+        pieces = -(-counts // MOST_WINDOWS)
+        which = np.repeat(np.arange(len(starts)), pieces)
+        offset = MOST_WINDOWS * (np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        self.starts, self.rows = starts[which] + offset, row[which]
+        self.counts = np.minimum(counts[which] - offset, MOST_WINDOWS)
+        self.names = names[self.starts]
 
         # Distinct names, by the task that compares them; a name is known there by its upper half.
         self.distinct, self.which = np.unique(self.names, return_inverse=True)
@@ -144,7 +148,7 @@ class Chunk:
             mask[here] = masks[task][places[here]]
             owner[here] = self.ids[self.rows[np.array([segment for _, segment in own])]][places[here]]
         everywhere = owner < self.ids[self.rows[chosen]]  # the same segment stands in an earlier document of this chunk
-        for bit in range(MOST_WINDOWS):
+        for bit in range(int(self.counts[chosen].max())):
             hit = (self.counts[chosen] > bit) & (everywhere | ((mask >> np.uint64(bit)) & np.uint64(1) == 1))
             at = self.starts[chosen[hit]] + bit
             edge[at] += 1
