@@ -31,7 +31,7 @@ from pitlane.llm.words import MATCH_WORD, blank_separated, sums_by_text
 
 #: The classifier is fitted on at most so many labelled documents of each class, chosen
 #: by a hash of their id, and on documents of at most so many bytes.
-MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 2500, 5000, 20_000
+MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 1000, 1500, 20_000
 
 #: Lengths of the word beginnings that are features beside the whole word.
 STEMS = (4, 5, 6)
