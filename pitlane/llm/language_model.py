@@ -9,7 +9,7 @@ or never.
 Counts are gathered over all training documents.  The network is trained in numpy by
 truncated backpropagation, every training document once: each task trains on its own
 documents, and the weights are averaged between rounds.  The hidden state is carried from
-window to window and from there to the end of the document, in training and scoring.
+window to window: in scoring to the end of the document, however long it is.
 
 Defined results: null, empty and blank texts are an end and nothing else.  Without
 training documents every word is unknown.  Words are told apart by 64-bit hashes.
@@ -31,7 +31,10 @@ from pitlane.llm.words import blank_separated, sums_by_text
 #: Text bytes of a chunk of documents, and of the text whose words one task counts.
 CHUNK_BYTES, COUNTS_BYTES = 8 << 20, 32 << 20
 
-CLASSES, HIDDEN, WINDOW, LANES, ROUNDS = 64, 24, 32, 256, 4
+CLASSES, HIDDEN, WINDOW, LANES, ROUNDS = 64, 24, 32, 256, 2
+
+#: In training, the state of longer documents starts anew after so many words.
+TRAINED_RUN = 1024
 RARE, END = 0, 1
 
 _END_HASH = np.uint64(1)
@@ -146,10 +149,11 @@ def in_lanes(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
     Returns the classes by step and lane (CLASSES where a lane has ended), which steps begin
     a sequence, and the flat position (lane by lane) at which each sequence starts.
     """
-    lanes = min(LANES, max(1, len(sequences) // 4))
+    lengths = [len(sequence) for sequence in sequences]
+    lanes = min(LANES, -(-sum(lengths) // max(lengths)))  # no lane waits long for the longest sequence
     filled, places = [0] * lanes, [(0, 0)] * len(sequences)
     for k in sorted(range(len(sequences)), key=lambda k: -len(sequences[k])):
-        lane = min(range(lanes), key=filled.__getitem__) if lanes < 8 else int(np.argmin(filled))
+        lane = filled.index(min(filled))
         places[k] = lane, filled[lane]
         filled[lane] += len(sequences[k])
     steps = max(filled)
@@ -162,7 +166,7 @@ def in_lanes(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def train(network: Network, sequences: list[np.ndarray], pace: float = 0.004) -> None:
     """One pass over the sequences by truncated backpropagation, with Adam's step sizes."""
-    classes, begins, _ = in_lanes(sequences)
+    classes, begins, _ = in_lanes([s[k:k + TRAINED_RUN] for s in sequences for k in range(0, len(s), TRAINED_RUN)])
     hidden = np.zeros((classes.shape[1], HIDDEN), np.float32)
     before = np.full(classes.shape[1], CLASSES)
     mean, spread, round_ = np.zeros_like(network.flat), np.zeros_like(network.flat), 0
