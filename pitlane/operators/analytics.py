@@ -119,7 +119,7 @@ def qualifying_gaps(spark: SparkSession, source) -> DataFrame:
         "best_time_ms",
         F.when(F.col("best_time_ms").isNotNull(), F.col("pole_time_ms")).alias("pole_time_ms"),
         gap.alias("gap_to_pole_ms"),
-        (gap.cast("double") / F.col("pole_time_ms") * F.lit(100.0)).alias("gap_to_pole_pct"),
+        (F.try_divide(gap.cast("double"), F.col("pole_time_ms")) * F.lit(100.0)).alias("gap_to_pole_pct"),
     )
 
 
@@ -195,46 +195,79 @@ def lap_position_changes(spark: SparkSession, source) -> DataFrame:
     """Per race and driver: first and last track position, net gain, and the number
     of consecutive-lap steps on which places were gained or lost.
 
-    Each lap is emitted twice, as "current" at its own number and as "previous"
-    at the next number; grouping by (race, driver, lap) then pairs lap n with
-    lap n-1 in groups of at most two rows.  No window sorts all laps of a car
-    in one task, and the per-car totals are summed with partial aggregation.
+    A car's laps are few, and all laps of a race are in one task already.
     """
-    t = tables_of(spark, source)
-    # Repeated copies of a lap fall into the same (race, driver, lap) group and
-    # only maxima are taken there, so the rows need no separate de-duplication.
-    laps = t.lap_rows.select("race_id", "driver_id", "lap_number", "track_position")
-    both = F.array(
-        F.struct(F.col("lap_number").alias("step"), F.col("track_position").alias("pos"),
-                 F.lit(1).alias("is_current")),
-        F.struct((F.col("lap_number") + 1).alias("step"), F.col("track_position").alias("pos"),
-                 F.lit(0).alias("is_current")),
-    )
-    steps = (
-        laps.select("race_id", "driver_id", F.explode(both).alias("e"))
-        .select("race_id", "driver_id", "e.*")
-        .groupBy("race_id", "driver_id", "step")
-        .agg(
-            F.max(F.when(F.col("is_current") == 1, F.col("pos"))).alias("pos"),
-            F.max(F.when(F.col("is_current") == 0, F.col("pos"))).alias("prev_pos"),
-            F.max("is_current").alias("has_lap"),
-        )
-    )
-    lap_step = F.when(F.col("has_lap") == 1, F.col("step"))
-    agg = steps.groupBy("race_id", "driver_id").agg(
-        F.min_by("pos", lap_step).alias("first_position"),
-        F.max_by("pos", lap_step).alias("last_position"),
-        F.count_if(F.col("pos") < F.col("prev_pos")).alias("laps_gaining"),
-        F.count_if(F.col("pos") > F.col("prev_pos")).alias("laps_losing"),
-        F.max("has_lap").alias("_any"),
-    )
-    return agg.where(F.col("_any") == 1).select(
+    laps = tables_of(spark, source).lap_times.select("race_id", "driver_id", "lap_number", "track_position")
+    car = Window.partitionBy("race_id", "driver_id").orderBy("lap_number")
+    follows = F.lag("lap_number").over(car) == F.col("lap_number") - 1
+    change = F.when(follows, F.col("track_position") - F.lag("track_position").over(car))
+    agg = laps.withColumn("change", change).groupBy("race_id", "driver_id").agg(
+        F.min_by("track_position", "lap_number").alias("first_position"),
+        F.max_by("track_position", "lap_number").alias("last_position"),
+        F.count_if(F.col("change") < 0).alias("laps_gaining"),
+        F.count_if(F.col("change") > 0).alias("laps_losing"),
+    )
+    return agg.select(
         "race_id", "driver_id", "first_position", "last_position",
         (F.col("first_position") - F.col("last_position")).alias("net_gain"),
         "laps_gaining", "laps_losing",
     )
 
 
+def race_position_chart(spark: SparkSession, source) -> DataFrame:
+    """Per race and lap, every car's track position, with season, round and driver name."""
+    t = tables_of(spark, source)
+    races = t.races.select("race_id", F.col("season_year").alias("season"), F.col("round_number").alias("round"))
+    drivers = t.drivers.select("driver_id", F.col("full_name").alias("driver_name"))
+    return t.lap_times.join(races, "race_id", "left").join(drivers, "driver_id", "left").select(
+        "season", "round", "race_id", "lap_number", "driver_id", "driver_name", "track_position")
+
+
+def race_gap_chart(spark: SparkSession, source) -> DataFrame:
+    """Per race and lap, every car's time since the start and its gaps to the leader and
+    the car ahead; null once a lap of the car is missing or untimed."""
+    laps = tables_of(spark, source).lap_times.select("race_id", "driver_id", "lap_number", "lap_time_ms")
+    so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap_number")
+    time = F.when(F.col("lap_number") >= 1, F.col("lap_time_ms").cast("bigint"))
+    complete = (F.col("lap_number") >= 1) & (F.count(time).over(so_far) == F.col("lap_number"))
+    timed = laps.withColumn("race_time_ms", F.when(complete, F.sum(time).over(so_far)))
+    # Cars without a time stand last, so they are never the leader or the car ahead of a timed one.
+    order = Window.partitionBy("race_id", "lap_number").orderBy(F.col("race_time_ms").asc_nulls_last(), "driver_id")
+    return timed.select(
+        "race_id", "lap_number", "driver_id", "race_time_ms",
+        (F.col("race_time_ms") - F.first("race_time_ms").over(order)).alias("gap_to_leader_ms"),
+        (F.col("race_time_ms") - F.lag("race_time_ms").over(order)).alias("gap_to_car_ahead_ms"))
+
+
+def title_deciders(spark: SparkSession, source) -> DataFrame:
+    """Per season: the race after which no other driver could still catch the leader.
+
+    The most points a driver took in one race of the season bound what a race can bring.
+    """
+    t = tables_of(spark, source)
+    per_race = t.results.groupBy("race_id", "driver_id").agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
+    points = per_race.join(t.races.select("race_id", F.col("season_year").alias("season"), "round_number"), "race_id")
+    season = Window.partitionBy("season")
+    rounds = points.select("season", "race_id", "round_number").distinct().select(
+        "*", F.row_number().over(season.orderBy("round_number", "race_id")).alias("place"), F.count("*").over(season).alias("rounds"))
+    drivers = points.groupBy("season", "driver_id").agg(F.max("points").alias("best"))
+    drivers = drivers.withColumn("best_haul", F.max("best").over(season)).drop("best")
+    # Every driver of a season after each of its races, also those who missed it.
+    so_far = Window.partitionBy("season", "driver_id").orderBy("place")
+    totals = rounds.join(drivers, "season").join(points.drop("round_number"), ["season", "race_id", "driver_id"], "left").withColumn(
+        "total", F.sum(F.coalesce("points", F.lit(0.0))).over(so_far))
+    standing = Window.partitionBy("season", "place").orderBy(F.desc("total"), "driver_id")
+    lead = F.col("total") - F.lead("total").over(standing)
+    left = F.col("rounds") - F.col("place")
+    leaders = totals.withColumns({"rank": F.row_number().over(standing), "points_lead": lead, "races_left": left.cast("int")}).where("rank = 1")
+    decided = F.coalesce(F.col("points_lead") > F.col("best_haul") * F.col("races_left"), F.lit(True))
+    first = leaders.groupBy("season").agg(F.min_by(
+        F.struct("race_id", F.col("round_number").alias("round"), "races_left", "driver_id", "points_lead"), F.when(decided, F.col("place"))).alias("d"))
+    names = t.drivers.select("driver_id", F.col("full_name").alias("driver_name"))
+    return first.select("season", "d.*").join(names, "driver_id", "left").select(
+        "season", "race_id", "round", "races_left", "driver_id", "driver_name", "points_lead")
+
+
 def race_fastest_laps(spark: SparkSession, source) -> DataFrame:
     """Per race: fastest recorded lap, its holder and lap, and whether the results'
     fastest-lap rank names the same driver."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from pitlane.functions import parse as P
 from pitlane.schemas import DNF_POSITION_TEXTS
@@ -106,14 +107,21 @@ def latest_delivery(raw: DataFrame, key: str, order_col: str = "ingested_at") ->
     """Keep, per ``key``, the row with the latest ``order_col`` (null counts as oldest).
 
     Exact repeats collapse into one row.  Between differing rows with the same
-    time the choice is made deterministic by ordering on the row's own columns
-    (descending, nulls last), so every run keeps the same row.  Spark plans the
-    rank-1 filter as a window group limit, which also trims rows before the
-    shuffle, so a key delivered many times does not overload one task.
+    time, the one placed last in the last file stays, so only the columns that a
+    query uses are read.  Rows that don't come from files are ordered by their own
+    columns instead (descending, nulls last).  Spark plans the rank-1 filter as a
+    window group limit, which also trims rows before the shuffle, so a key delivered
+    many times does not overload one task.
     """
-    ties = [F.col(c).desc_nulls_last() for c in raw.columns if c not in (key, order_col)]
+    place = ["_metadata.file_path", "_metadata.row_index"]
+    try:
+        placed = raw.select("*", F.struct(*place).alias("_place"))
+        ties = [F.col("_place").desc()]
+    except AnalysisException:  # no file behind these rows
+        placed = raw
+        ties = [F.col(c).desc_nulls_last() for c in raw.columns if c not in (key, order_col)]
     w = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last(), *ties)
-    return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return placed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*raw.columns)
 
 
 def type_results(raw: DataFrame) -> DataFrame:
@@ -176,7 +184,7 @@ def one_row_per_key(typed: DataFrame, keys: list[str]) -> DataFrame:
 
 def silver_pit_stops(raw: DataFrame) -> DataFrame:
     """One typed row per (race, driver, stop); an unparsable stop number fails the job."""
-    typed = spread_thin_scan(raw).select(
+    typed = by_race(raw).select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         P.strict_int("stop", "stop number in pit_stops").alias("stop_number"),
@@ -188,31 +196,22 @@ def silver_pit_stops(raw: DataFrame) -> DataFrame:
     return one_row_per_key(typed, ["race_id", "driver_id", "stop_number"])
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread rows read by fewer tasks than half the session's cores evenly over all cores.
+def by_race(raw: DataFrame) -> DataFrame:
+    """Rows dealt by race before they are typed.
 
-    A table stored as a few large row groups is read by a few tasks, and all
-    text parsing before the first shuffle would run in them.  Rows are spread
-    by a hash of their position in the scan (``monotonically_increasing_id``,
-    stable for a file scan, so a retried task sends the same rows to the same
-    place): content plays no part, so no group of equal rows can overload one
-    task, and no sort is needed.  Inputs read by many tasks, as on a cluster,
-    are left as they are.
+    A race stays small while their number grows, so this one shuffle spreads the typing
+    and serves every later grouping or window within a race.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < cores:
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
+    return raw.repartition("raceId")
 
 
 def typed_lap_rows(raw: DataFrame) -> DataFrame:
     """Typed lap rows as delivered, repeated copies included.
 
     Queries that only take minima or maxima per group give the same answer with
-    or without the copies, so they read these rows and save the shuffle that
-    de-duplication costs.
+    or without the copies, so they read these rows.
     """
-    return spread_thin_scan(raw).select(
+    return by_race(raw).select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         P.strict_int("lap", "lap number in lap_times").alias("lap_number"),
@@ -225,9 +224,7 @@ def typed_lap_rows(raw: DataFrame) -> DataFrame:
 def silver_lap_times(raw: DataFrame) -> DataFrame:
     """One typed row per (race, driver, lap); an unparsable lap number fails the job.
 
-    Typing runs where the rows are read; the de-duplication then aggregates
-    copies inside each task before the shuffle, so even a key delivered a huge
-    number of times reaches the shuffle as one row per task.
+    Copies of a lap are in the task of their race and collapse there.
     """
     return one_row_per_key(typed_lap_rows(raw), ["race_id", "driver_id", "lap_number"])
 

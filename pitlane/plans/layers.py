@@ -1,100 +1,119 @@
 """Each typed (silver) and serving (gold) table as a query over a raw source.
 
 These take ``(spark, source)``, where ``source`` is the raw source folder or a
-``Tables``, and return the table as a lazy DataFrame, without writing it.
-The pipeline (``pitlane.plans.pipeline``) writes the same DataFrames.
+``Tables``.  Each refresh writes the whole table to a folder of its own and returns
+the rows written, so a table handed out earlier stays readable, and a refresh that
+stops halfway leaves nothing but an unused folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.operators import gold as G
 from pitlane.operators import silver as S
+from pitlane.plans.pipeline import by_season, conform, detail_layout
+from pitlane.schemas import SILVER_KEYS, SILVER_SCHEMAS
+from pitlane.session import default_location
 from pitlane.sources.tables import tables_of
 
 
+def _refreshed(spark: SparkSession, source, name: str, df: DataFrame, layout=None) -> DataFrame:
+    """Write the table to a new folder and return its rows."""
+    folder = f"{default_location(spark, 'tables', tables_of(spark, source).raw_dir)}/{name}/{uuid.uuid4().hex}"
+    (layout(df.write) if layout else df.write).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
+def _typed(spark: SparkSession, source, name: str) -> DataFrame:
+    """A typed table, checked against its declared schema, sorted by its key within files."""
+    raw_table, build = S.SILVER_BUILDERS[name]
+    typed = conform(build(tables_of(spark, source).raw(raw_table)), name, SILVER_SCHEMAS[name])
+    return _refreshed(spark, source, name, typed.sortWithinPartitions(*SILVER_KEYS[name]))
+
+
 def silver_drivers(spark: SparkSession, source) -> DataFrame:
     """Typed drivers, one row per driver."""
-    return S.silver_drivers(tables_of(spark, source).raw("drivers"))
+    return _typed(spark, source, "silver_drivers")
 
 
 def silver_circuits(spark: SparkSession, source) -> DataFrame:
     """Typed circuits with numeric coordinates and altitude."""
-    return S.silver_circuits(tables_of(spark, source).raw("circuits"))
+    return _typed(spark, source, "silver_circuits")
 
 
 def silver_races(spark: SparkSession, source) -> DataFrame:
     """Typed races; fails on an unparsable season or round."""
-    return S.silver_races(tables_of(spark, source).raw("races"))
+    return _typed(spark, source, "silver_races")
 
 
 def silver_constructors(spark: SparkSession, source) -> DataFrame:
     """Typed constructors, one row per constructor."""
-    return S.silver_constructors(tables_of(spark, source).raw("constructors"))
+    return _typed(spark, source, "silver_constructors")
 
 
 def silver_race_results(spark: SparkSession, source) -> DataFrame:
     """Typed results, the latest delivery per result id, with the DNF flag."""
-    return S.silver_race_results(tables_of(spark, source).raw("results"))
+    return _typed(spark, source, "silver_race_results")
 
 
 def silver_pit_stops(spark: SparkSession, source) -> DataFrame:
     """Typed pit stops, one row per race, driver and stop."""
-    return S.silver_pit_stops(tables_of(spark, source).raw("pit_stops"))
+    return _typed(spark, source, "silver_pit_stops")
 
 
 def silver_lap_times(spark: SparkSession, source) -> DataFrame:
     """Typed lap times, one row per race, driver and lap."""
-    return S.silver_lap_times(tables_of(spark, source).raw("lap_times"))
+    return _typed(spark, source, "silver_lap_times")
 
 
 def silver_qualifying(spark: SparkSession, source) -> DataFrame:
     """Typed qualifying with the last session reached."""
-    return S.silver_qualifying(tables_of(spark, source).raw("qualifying"))
+    return _typed(spark, source, "silver_qualifying")
 
 
 def gold_driver_season_stats(spark: SparkSession, source) -> DataFrame:
-    return G.gold_driver_season_stats(tables_of(spark, source))
+    return _refreshed(spark, source, "gold_driver_season_stats", G.gold_driver_season_stats(tables_of(spark, source)))
 
 
 def gold_constructor_season_stats(spark: SparkSession, source) -> DataFrame:
-    return G.gold_constructor_season_stats(tables_of(spark, source))
+    return _refreshed(spark, source, "gold_constructor_season_stats", G.gold_constructor_season_stats(tables_of(spark, source)))
 
 
 def gold_driver_career_stats(spark: SparkSession, source) -> DataFrame:
-    return G.gold_driver_career_stats(tables_of(spark, source))
+    return _refreshed(spark, source, "gold_driver_career_stats", G.gold_driver_career_stats(tables_of(spark, source)))
 
 
 def gold_circuit_race_stats(spark: SparkSession, source) -> DataFrame:
-    return G.gold_circuit_race_stats(tables_of(spark, source))
+    return _refreshed(spark, source, "gold_circuit_race_stats", G.gold_circuit_race_stats(tables_of(spark, source)))
 
 
 def gold_driver_standings_current(spark: SparkSession, source) -> DataFrame:
-    return G.gold_driver_standings_current(tables_of(spark, source))
+    return _refreshed(spark, source, "gold_driver_standings_current", G.gold_driver_standings_current(tables_of(spark, source)))
 
 
 def gold_constructor_profile(spark: SparkSession, source) -> DataFrame:
-    return G.gold_constructor_profile(tables_of(spark, source))
+    return _refreshed(spark, source, "gold_constructor_profile", G.gold_constructor_profile(tables_of(spark, source)))
 
 
 def gold_constructor_standings_current(spark: SparkSession, source) -> DataFrame:
-    return G.gold_constructor_standings_current(tables_of(spark, source))
+    return _refreshed(spark, source, "gold_constructor_standings_current", G.gold_constructor_standings_current(tables_of(spark, source)))
 
 
 def gold_season_schedule(spark: SparkSession, source, as_of: dt.date = G.DEFAULT_AS_OF) -> DataFrame:
-    return G.gold_season_schedule(tables_of(spark, source), as_of)
+    return _refreshed(spark, source, "gold_season_schedule", G.gold_season_schedule(tables_of(spark, source), as_of))
 
 
 def gold_race_qualifying(spark: SparkSession, source) -> DataFrame:
-    return G.gold_race_qualifying(tables_of(spark, source))
+    return _refreshed(spark, source, "gold_race_qualifying", G.gold_race_qualifying(tables_of(spark, source)))
 
 
 def gold_race_results_detail(spark: SparkSession, source) -> DataFrame:
-    return G.gold_race_results_detail(tables_of(spark, source))
+    return _refreshed(spark, source, "gold_race_results_detail", detail_layout(G.gold_race_results_detail(tables_of(spark, source))), by_season)
 
 
 def gold_head_to_head_stats(spark: SparkSession, source) -> DataFrame:
-    return G.gold_head_to_head_stats(tables_of(spark, source))
+    return _refreshed(spark, source, "gold_head_to_head_stats", G.gold_head_to_head_stats(tables_of(spark, source)))

@@ -134,7 +134,7 @@ def build_silver(spark: SparkSession, raw_dir: str, silver_dir: str | None = Non
 # --------------------------------------------------------------------------
 # gold
 # --------------------------------------------------------------------------
-def _detail_layout(df: DataFrame) -> DataFrame:
+def detail_layout(df: DataFrame) -> DataFrame:
     """Race results detail: range-partitioned on (season, raceId) so each task writes
     a contiguous slice, and sorted by raceId, driverId within each file."""
     return df.repartitionByRange("season", "raceId").sortWithinPartitions(
@@ -142,7 +142,7 @@ def _detail_layout(df: DataFrame) -> DataFrame:
     )
 
 
-def _by_season(writer):
+def by_season(writer):
     return writer.partitionBy("season")
 
 
@@ -170,8 +170,8 @@ def build_gold(
         elif name == "gold_season_schedule":
             df = build(t, as_of)
         elif name == "gold_race_results_detail":
-            df = _detail_layout(build(t))
-            writer = _by_season
+            df = detail_layout(build(t))
+            writer = by_season
         else:
             df = build(t)
         rows.append((name, write_observed(df, path, writer)))

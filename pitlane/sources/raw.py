@@ -27,7 +27,8 @@ def read_csv_export(
     ``\\N`` token for missing values.  The declared schema is applied, so no
     inference pass is made.  With ``null_token`` the ``\\N`` token is read as a
     real null; without it the token is kept as text, as the raw layer stores it.
-    The export carries no ``ingested_at`` column.
+    The export carries no ``ingested_at`` column.  A header that doesn't match the
+    declared columns, a wrong number of fields or an id that is no number is an error.
     """
     reader = (
         spark.read.schema(raw_schema(table, with_ingested_at=False))
@@ -35,6 +36,8 @@ def read_csv_export(
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("multiLine", True)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

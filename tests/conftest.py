@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,18 @@ def odd() -> str:
 @pytest.fixture(scope="session")
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def odd_settled(odd) -> str:
+    """The odd tables, without result rows that differ but were delivered at the same time:
+    any of these may count as the current one, so a statement can't tell which."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(odd):
+        if name != "results.parquet":
+            os.symlink(f"{odd}/{name}", f"{folder}/{name}")
+    duckdb.sql(f"""
+        COPY (SELECT r.* FROM read_parquet('{odd}/results.parquet') r
+              QUALIFY dense_rank() OVER (PARTITION BY resultId, ingested_at ORDER BY r DESC) = 1)
+        TO '{folder}/results.parquet' (FORMAT parquet)""")
+    return folder

@@ -64,6 +64,9 @@ QUERIES = {
     "circuit_stops_per_race": analytics.circuit_stops_per_race,
     "lap_time_stats": analytics.lap_time_stats,
     "lap_position_changes": analytics.lap_position_changes,
+    "race_position_chart": analytics.race_position_chart,
+    "race_gap_chart": analytics.race_gap_chart,
+    "title_deciders": analytics.title_deciders,
     "season_champions": analytics.season_champions,
     "race_fastest_laps": analytics.race_fastest_laps,
     "circuit_lap_records": analytics.circuit_lap_records,
@@ -101,7 +104,7 @@ def test_every_statement_has_a_query():
 
 
 @pytest.mark.parametrize("name", sorted(RESULT_SQL))
-@pytest.mark.parametrize("size", ["sf0001", "sf001", "odd"])
+@pytest.mark.parametrize("size", ["sf0001", "sf001", "odd_settled"])
 def test_query_matches_sql(spark, request, name, size):
     source = request.getfixturevalue(size)
     df = QUERIES[name](spark, source)

@@ -11,6 +11,7 @@ import pytest
 from test_against_sql import QUERIES
 
 from pitlane.operators import analytics, serving
+from pitlane.operators.gold import GOLD_BUILDERS
 from pitlane.sources.tables import Tables
 
 WRITING_JOBS = {"build_silver", "build_gold", "export_gold_json", "warehouse_refresh",
@@ -26,7 +27,9 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - WRITING_JOBS))
 def test_no_all_pairs_join(spark, sf0001, name):
-    text = plan_text(QUERIES[name](spark, Tables(spark, sf0001)))
+    build = GOLD_BUILDERS.get(name)  # these queries return what they wrote; the plan is the builder's
+    tables = Tables(spark, sf0001)
+    text = plan_text(build(tables) if build else QUERIES[name](spark, tables))
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
 
@@ -43,7 +46,17 @@ def test_lap_statistics_read_only_needed_columns(spark, sf0001):
     assert schemas and all("position" not in s and "time:" not in s for s in schemas)
 
 
-def test_season_filter_applies_at_calendar_scan(spark, sf0001):
-    text = plan_text(serving.driver_season_stats(spark, Tables(spark, sf0001), season=2001))
-    assert "2001" in text
-    assert "races.parquet" in text
+def scanned_columns(text: str) -> str:
+    return " ".join(line for line in text.splitlines() if line.startswith("ReadSchema"))
+
+
+def test_only_needed_result_columns_are_read(spark, sf0001):
+    read = scanned_columns(plan_text(serving.constructors_in_season(spark, Tables(spark, sf0001))))
+    assert "constructorId" in read
+    assert not any(f"{name}:" in read for name in ("laps", "milliseconds", "fastestLapSpeed", "fastestLapTime"))
+
+
+@pytest.mark.parametrize("query", [analytics.lap_time_stats, analytics.lap_position_changes])
+def test_lap_queries_shuffle_once(spark, sf0001, query):
+    plan = plan_text(query(spark, Tables(spark, sf0001)))
+    assert sum(line.startswith("Arguments: hashpartitioning") for line in plan.splitlines()) == 1

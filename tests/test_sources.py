@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+
+import pytest
 from pathlib import Path
 
 from pitlane.operators import cleaning
@@ -53,10 +55,20 @@ def test_csv_export_round_trip_keeps_every_row(spark, sf0001):
     from pitlane.sources.csv_export import CSV_TABLES, csv_source_read
     from pitlane.sources.raw import read_raw
 
-    report = {r.table_name: (r.rows, r.columns) for r in csv_source_read(spark, sf0001).collect()}
+    report = {(r.table_name, r.column_name): r.row_count for r in csv_source_read(spark, sf0001).collect()}
     for name in CSV_TABLES:
-        raw = read_raw(spark, sf0001, name)
-        assert report[name] == (raw.count(), len(raw.columns) - 1)
+        raw = read_raw(spark, sf0001, name).drop("ingested_at")
+        assert {report[name, column] for column in raw.columns} == {raw.count()}
+
+
+@pytest.mark.parametrize("line", ["x1,a", "1", "1,a,b"])
+def test_lines_that_do_not_fit_the_declared_columns_fail(spark, tmp_path, line):
+    from pitlane.sources.csv_export import column_report
+    from pitlane.sources.raw import read_csv_export
+
+    (tmp_path / "status_codes.csv").write_text(f"statusId,status\n1,Finished\n{line}\n")
+    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
+        column_report(read_csv_export(spark, str(tmp_path / "status_codes.csv"), "status_codes"), "status_codes").collect()
 
 
 def test_csv_round_trip_keeps_text_values(spark, sf0001):
