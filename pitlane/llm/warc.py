@@ -138,7 +138,7 @@ def write_warc(records: DataFrame, folder: str) -> None:
     )
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *(F.concat(F.lit(f"{name}: "), value) for name, value in fields))
     record = F.concat(F.concat(header, F.lit(_END)).cast("binary"), kept).cast("string")
-    records.select(record.alias("value")).hint("rebalance").write.option("lineSep", _END).option("compression", "gzip").text(folder)
+    records.select(record.alias("value")).write.option("lineSep", _END).option("compression", "gzip").text(folder)
 
 
 def parse_warc(content: bytes) -> Iterator[dict]:
