@@ -214,6 +214,35 @@ def lap_position_changes(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def race_stints(spark: SparkSession, source) -> DataFrame:
+    """Per car and stint between pit stops: its laps, mean pace and loss of pace per lap.
+
+    A lap on which the car pits ends its stint.  Pace is taken from clean laps: timed ones
+    that neither start the stint nor end with a stop.  The loss is the least-squares slope
+    of their times.
+    """
+    t = tables_of(spark, source)
+    laps = t.lap_times.select("race_id", "driver_id", "lap_number", "lap_time_ms", F.lit(1).alias("driven"), F.lit(0).alias("pits"))
+    stops = t.pit_stops.where(F.col("lap").isNotNull()).select(
+        "race_id", "driver_id", F.col("lap").alias("lap_number"), F.lit(None).cast("int").alias("lap_time_ms"), F.lit(0).alias("driven"), F.lit(1).alias("pits"))
+    # Stops stand beside the laps, so a stop on a lap that was not recorded counts too.
+    both = laps.unionByName(stops).groupBy("race_id", "driver_id", "lap_number").agg(
+        F.max("lap_time_ms").alias("lap_time_ms"), F.max("driven").alias("driven"), F.max("pits").alias("pits"))
+    earlier = Window.partitionBy("race_id", "driver_id").orderBy("lap_number").rowsBetween(Window.unboundedPreceding, -1)
+    stint = (F.lit(1) + F.coalesce(F.sum("pits").over(earlier), F.lit(0))).cast("int")
+    driven = both.withColumn("stint", stint).where("driven = 1").withColumn(
+        "first", F.min("lap_number").over(Window.partitionBy("race_id", "driver_id", "stint")))
+    clean = F.when((F.col("lap_number") > F.col("first")) & (F.col("pits") == 0), F.col("lap_time_ms"))
+    return driven.withColumn("clean_ms", clean).groupBy("race_id", "driver_id", "stint").agg(
+        F.min("lap_number").alias("first_lap"),
+        F.max("lap_number").alias("last_lap"),
+        F.count(F.lit(1)).alias("laps"),
+        F.count("clean_ms").alias("clean_laps"),
+        F.avg("clean_ms").alias("mean_clean_lap_ms"),
+        F.round(F.regr_slope("clean_ms", "lap_number"), 6).alias("pace_loss_ms_per_lap"),
+    )
+
+
 def race_position_chart(spark: SparkSession, source) -> DataFrame:
     """Per race and lap, every car's track position, with season, round and driver name."""
     t = tables_of(spark, source)

@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pitlane.operators.silver import SILVER_RESULT_COLUMNS, latest_delivery, type_results
 from pitlane.schemas import raw_schema
+from pitlane.sources.tables import tables_of
 
 DEFAULT_BATCH_TS = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
@@ -188,3 +189,26 @@ def upsert_results(target: DataFrame, deliveries: DataFrame) -> DataFrame:
 def typed_results_with_delivery(raw: DataFrame) -> DataFrame:
     """Typed current results plus their delivery time: the state an upsert merges into."""
     return type_results(latest_delivery(raw, "resultId")).select(*SILVER_RESULT_COLUMNS, "ingested_at")
+
+
+def results_history(spark: SparkSession, source) -> DataFrame:
+    """Every version of each result with the time span it was valid.
+
+    A delivery starts a new version if any typed column differs from the delivery before
+    it (an unknown delivery time counts as the oldest).  Of deliveries of one result with
+    the same time, the one that the typed results table would keep counts, so the current
+    versions are the rows of that table.
+    """
+    raw = latest_delivery(tables_of(spark, source).raw("results"), "resultId", "ingested_at")
+    values = F.struct(*SILVER_RESULT_COLUMNS)
+    in_order = Window.partitionBy("result_id").orderBy(F.col("ingested_at").asc_nulls_first())
+    changed = ~values.eqNullSafe(F.lag(values).over(in_order))
+    versions = type_results(raw).withColumn("_changed", changed).where("_changed")
+    return versions.select(
+        "result_id",
+        F.row_number().over(in_order).alias("version"),
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(in_order).alias("valid_to"),
+        F.lead(F.lit(True)).over(in_order).isNull().alias("is_current"),
+        *SILVER_RESULT_COLUMNS[1:],
+    )

@@ -103,8 +103,8 @@ def silver_constructors(raw: DataFrame) -> DataFrame:
     return constructors_wide(raw).drop("url")
 
 
-def latest_delivery(raw: DataFrame, key: str, order_col: str = "ingested_at") -> DataFrame:
-    """Keep, per ``key``, the row with the latest ``order_col`` (null counts as oldest).
+def latest_delivery(raw: DataFrame, *keys: str, order_col: str = "ingested_at") -> DataFrame:
+    """Keep, per ``keys``, the row with the latest ``order_col`` (null counts as oldest).
 
     Exact repeats collapse into one row.  Between differing rows with the same
     time, the one placed last in the last file stays, so only the columns that a
@@ -119,8 +119,8 @@ def latest_delivery(raw: DataFrame, key: str, order_col: str = "ingested_at") ->
         ties = [F.col("_place").desc()]
     except AnalysisException:  # no file behind these rows
         placed = raw
-        ties = [F.col(c).desc_nulls_last() for c in raw.columns if c not in (key, order_col)]
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last(), *ties)
+        ties = [F.col(c).desc_nulls_last() for c in raw.columns if c not in (*keys, order_col)]
+    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last(), *ties)
     return placed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*raw.columns)
 
 

@@ -15,23 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.operators import gold as G
 from pitlane.operators import silver as S
-from pitlane.plans.pipeline import by_season, conform, detail_layout
-from pitlane.schemas import SILVER_KEYS, SILVER_SCHEMAS
+from pitlane.plans.pipeline import by_season, check_driver_order, conform, detail_layout
+from pitlane.schemas import GOLD_SCHEMAS, SILVER_KEYS, SILVER_SCHEMAS
 from pitlane.session import default_location
 from pitlane.sources.tables import tables_of
 
 
 def _refreshed(spark: SparkSession, source, name: str, df: DataFrame, layout=None) -> DataFrame:
-    """Write the table to a new folder and return its rows."""
+    """Write the table, checked against its declared schema, to a new folder and return its rows."""
+    conform(df, name, (SILVER_SCHEMAS | GOLD_SCHEMAS)[name])
     folder = f"{default_location(spark, 'tables', tables_of(spark, source).raw_dir)}/{name}/{uuid.uuid4().hex}"
     (layout(df.write) if layout else df.write).parquet(folder)
+    if name == "gold_head_to_head_stats":
+        check_driver_order(spark, folder)
     return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
 
 
 def _typed(spark: SparkSession, source, name: str) -> DataFrame:
-    """A typed table, checked against its declared schema, sorted by its key within files."""
+    """A typed table, sorted by its key within files."""
     raw_table, build = S.SILVER_BUILDERS[name]
-    typed = conform(build(tables_of(spark, source).raw(raw_table)), name, SILVER_SCHEMAS[name])
+    typed = build(tables_of(spark, source).raw(raw_table))
     return _refreshed(spark, source, name, typed.sortWithinPartitions(*SILVER_KEYS[name]))
 
 

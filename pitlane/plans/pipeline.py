@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +24,7 @@ from pitlane.operators import gold as G
 from pitlane.operators import silver as S
 from pitlane.operators.quality import strict_cast_failures
 from pitlane.schemas import (
+    GOLD_SCHEMAS,
     OPTIONAL_RAW_TABLES,
     RAW_TABLES,
     SILVER_KEYS,
@@ -142,6 +144,17 @@ def detail_layout(df: DataFrame) -> DataFrame:
     )
 
 
+class DriverOrderError(ValueError):
+    """A teammate pair of the head-to-head table does not name the smaller driver id first."""
+
+
+def check_driver_order(spark: SparkSession, path: str) -> None:
+    """Raise ``DriverOrderError`` if the written head-to-head table breaks its driver order."""
+    wrong = spark.read.schema(GOLD_SCHEMAS["gold_head_to_head_stats"]).parquet(path).where("driverAId >= driverBId").count()
+    if wrong:
+        raise DriverOrderError(f"{wrong} rows of {path} do not have driverAId < driverBId")
+
+
 def by_season(writer):
     return writer.partitionBy("season")
 
@@ -155,10 +168,15 @@ def build_gold(
 ) -> DataFrame:
     """Write the eleven serving tables; returns (table_name, row_count).
 
+    They are built from the written typed layer; without ``silver_dir`` that layer is
+    written first, to a folder of its own.  Each table must match its declared schema.
     The season table is written first and the career table is built from the
     written copy.  Race results detail is partitioned by season.
     """
     gold_dir = gold_dir or default_location(spark, "warehouse", raw_dir) + "/gold"
+    if silver_dir is None:
+        silver_dir = f"{default_location(spark, 'typed', raw_dir)}/{uuid.uuid4().hex}"
+        build_silver(spark, raw_dir, silver_dir)
     t = Tables(spark, raw_dir, silver_dir)
     rows = []
     for name, build in G.GOLD_BUILDERS.items():
@@ -174,7 +192,9 @@ def build_gold(
             writer = by_season
         else:
             df = build(t)
-        rows.append((name, write_observed(df, path, writer)))
+        rows.append((name, write_observed(conform(df, name, GOLD_SCHEMAS[name]), path, writer)))
+        if name == "gold_head_to_head_stats":
+            check_driver_order(spark, path)
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
@@ -244,13 +264,16 @@ def export_gold_json(
     """Write every serving table as JSON records (one object per row, nulls kept,
     ISO dates); returns (table_name, records).
 
-    Reads the written gold tables when ``gold_dir`` is given, else builds them.
+    Reads the written gold tables; without ``gold_dir`` they are written first, to a
+    folder of their own.
     """
     out_dir = out_dir or default_location(spark, "export", source_dir) + "/json"
-    t = Tables(spark, source_dir)
+    if gold_dir is None:
+        gold_dir = f"{default_location(spark, 'serving', source_dir)}/{uuid.uuid4().hex}"
+        build_gold(spark, source_dir, gold_dir=gold_dir)
     rows = []
-    for name, build in G.GOLD_BUILDERS.items():
-        df = spark.read.parquet(f"{gold_dir}/{name}") if gold_dir else build(t)
+    for name, declared in GOLD_SCHEMAS.items():
+        df = spark.read.schema(declared).parquet(f"{gold_dir}/{name}")
         obs = Observation()
         (
             json_ready(df)

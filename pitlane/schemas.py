@@ -129,7 +129,7 @@ def schema_mismatch(actual: T.StructType, declared_ddl: str) -> list[str]:
     """Differences between a DataFrame schema and a declared flat DDL schema
     (``name type, name type, ...``): names, order and types must match."""
     got = [(f.name, f.dataType.simpleString()) for f in actual.fields]
-    want = [tuple(part.split()) for part in declared_ddl.split(",")]
+    want = [tuple(part.split()) for part in declared_ddl.split(", ")]
     if got == want:
         return []
     return [f"expected {want}", f"got {got}"]
@@ -184,6 +184,81 @@ SILVER_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Serving (gold) tables: output schema as DDL strings.
+GOLD_SCHEMAS: dict[str, str] = {
+    "gold_driver_season_stats": (
+        "driver_id bigint, season_year int, full_name string, nationality string, constructor_name "
+        "string, races_entered bigint, wins bigint, podiums bigint, poles bigint, dnfs bigint, "
+        "points_scored decimal(10,2), avg_finish_position double, avg_grid_position double, "
+        "fastest_laps bigint, championship_position int, championship_points decimal(10,2)"
+    ),
+    "gold_constructor_season_stats": (
+        "constructor_id bigint, season_year int, constructor_name string, nationality string, "
+        "races_entered bigint, wins bigint, podiums bigint, poles bigint, dnfs bigint, points_scored "
+        "double, drivers_used bigint, championship_position int, championship_points double"
+    ),
+    "gold_driver_career_stats": (
+        "driver_id bigint, full_name string, nationality string, career_start_year int, "
+        "career_end_year int, seasons_active bigint, total_races bigint, total_wins bigint, "
+        "total_podiums bigint, total_poles bigint, total_dnfs bigint, total_points decimal(20,2), "
+        "win_rate_pct double, podium_rate_pct double, avg_finish_position double, championships "
+        "bigint"
+    ),
+    "gold_circuit_race_stats": (
+        "circuit_id bigint, circuit_name string, city string, country string, altitude int, "
+        "total_races_held bigint, first_race_year int, last_race_year int, most_wins_driver string, "
+        "most_wins_count bigint, avg_pit_stops_per_race double, avg_lap_time_ms bigint"
+    ),
+    "gold_driver_standings_current": (
+        "position int, positionText string, driverId bigint, driverRef string, code string, "
+        "permanentNumber string, fullName string, nationality string, constructorName string, "
+        "constructorRef string, points double, wins int, season int, lastRaceName string, "
+        "lastRaceDate date, roundsCompleted int"
+    ),
+    "gold_constructor_profile": (
+        "constructorId bigint, constructorRef string, name string, nationality string, wikipediaUrl "
+        "string, firstSeasonYear int, lastSeasonYear int, seasonsRaced bigint, totalRaceEntries "
+        "bigint, totalWins bigint, totalPodiums bigint, totalPoles bigint, totalFastestLaps bigint, "
+        "totalCareerPoints double, constructorChampionships bigint, totalDriversFielded bigint"
+    ),
+    "gold_constructor_standings_current": (
+        "standingPosition int, positionText string, constructorId bigint, constructorRef string, "
+        "constructorName string, nationality string, points double, wins int, season int, "
+        "lastRaceName string, lastRaceDate date, roundsCompleted int"
+    ),
+    "gold_season_schedule": (
+        "raceId bigint, season int, round int, raceName string, raceWikiUrl string, raceDate date, "
+        "raceTime string, fp1_date string, fp1_time string, fp2_date string, fp2_time string, "
+        "fp3_date string, fp3_time string, quali_date string, quali_time string, sprint_date string, "
+        "sprint_time string, isSprintWeekend boolean, circuitId bigint, circuitRef string, "
+        "circuitName string, circuitLocation string, circuitCountry string, circuitLat double, "
+        "circuitLng double, circuitWikiUrl string, raceStatus string, winnerName string, "
+        "winnerConstructor string"
+    ),
+    "gold_race_qualifying": (
+        "qualifyId bigint, raceId bigint, season int, raceName string, raceDate date, qualifyingDate "
+        "date, qualifyingPosition int, driverNumber string, driverId bigint, driverCode string, "
+        "driverName string, driverNationality string, constructorId bigint, constructorName string, "
+        "q1Time string, q2Time string, q3Time string, bestQualifyingTime string, sessionReached "
+        "string, gridPosition int"
+    ),
+    "gold_race_results_detail": (
+        "resultId bigint, raceId bigint, season int, round int, raceName string, raceDate date, "
+        "circuitName string, circuitCountry string, driverId bigint, driverCode string, driverName "
+        "string, driverNationality string, permanentNumber string, constructorId bigint, "
+        "constructorName string, gridPosition int, finishPosition int, positionText string, "
+        "positionOrder int, points double, lapsCompleted int, raceTimeMs bigint, raceTimeFormatted "
+        "string, gapToLeaderMs bigint, fastestLapNumber int, fastestLapTime string, fastestLapSpeed "
+        "double, isFastestLap boolean, isDNF boolean, statusId bigint, statusDescription string"
+    ),
+    "gold_head_to_head_stats": (
+        "driverAId bigint, driverAName string, driverBId bigint, driverBName string, constructorId "
+        "bigint, constructorName string, season int, racesCompared bigint, driverAFinishedAheadCount "
+        "bigint, driverBFinishedAheadCount bigint, qualiRacesCompared bigint, driverAQualiAheadCount "
+        "bigint, driverBQualiAheadCount bigint, driverATeamPoints double, driverBTeamPoints double"
+    ),
+}
+
 SILVER_KEYS: dict[str, list[str]] = {
     "silver_drivers": ["driver_id"],
     "silver_circuits": ["circuit_id"],

@@ -65,6 +65,7 @@ QUERIES = {
     "lap_time_stats": analytics.lap_time_stats,
     "lap_position_changes": analytics.lap_position_changes,
     "race_position_chart": analytics.race_position_chart,
+    "race_stints": analytics.race_stints,
     "race_gap_chart": analytics.race_gap_chart,
     "title_deciders": analytics.title_deciders,
     "season_champions": analytics.season_champions,

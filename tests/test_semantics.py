@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from pitlane.operators import analytics, gold, serving
+from pitlane.operators import analytics, audit, gold, serving
 from pitlane.plans import layers
 from pitlane.sources.tables import Tables
 
@@ -193,3 +193,30 @@ def test_circuit_table_labels(spark, small):
     rows = gold.gold_circuit_race_stats(Tables(spark, small)).collect()
     assert len(rows) == 1
     assert rows[0].city == " Town " and rows[0].altitude is None and rows[0].total_races_held == 4
+
+
+def test_history_keeps_changed_deliveries_only(spark):
+    first = {**result(1, 10, 1, 1, "2", points="18"), "ingested_at": None}
+    folder = write_raw(spark, {"results": [
+        first, {**first, "ingested_at": OLD}, {**first, "ingested_at": OLD},
+        {**result(1, 10, 1, 1, "1", points="25"), "ingested_at": NEW}, result(2, 10, 2, 1, "\\N")]})
+    rows = sorted(audit.results_history(spark, folder).collect())
+    assert [(r.result_id, r.version, r.valid_from, r.valid_to, r.is_current, r.points) for r in rows[:2]] == [
+        (1, 1, None, NEW, False, 18.0), (1, 2, NEW, None, True, 25.0)]
+    assert [(r.result_id, r.version, r.is_current) for r in rows[2:]] == [(2, 1, True)]
+
+
+def test_current_versions_are_the_typed_results(spark, odd):
+    current = audit.results_history(spark, odd).where("is_current").drop("version", "valid_from", "valid_to", "is_current")
+    typed = layers.silver_race_results(spark, odd)
+    assert current.exceptAll(typed).count() == 0 and typed.exceptAll(current).count() == 0
+
+
+def test_stints_end_with_a_pit_lap(spark):
+    laps = [{"raceId": 1, "driverId": 1, "lap": str(k), "position": "1", "milliseconds": ms}
+            for k, ms in enumerate(["99000", "90000", "90100", "95000", "99000", "91000", "\\N"], 1)]
+    folder = write_raw(spark, {"lap_times": [*laps, laps[0]], "pit_stops": [
+        {"raceId": 1, "driverId": 1, "stop": "1", "lap": "4"}, {"raceId": 1, "driverId": 1, "stop": "2", "lap": "4"},
+        {"raceId": 1, "driverId": 1, "stop": "3", "lap": "\\N"}]})
+    rows = sorted(tuple(r) for r in analytics.race_stints(spark, folder).collect())
+    assert rows == [(1, 1, 1, 1, 4, 4, 2, 90050.0, 100.0), (1, 1, 2, 5, 7, 3, 1, 91000.0, None)]
