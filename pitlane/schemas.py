@@ -270,6 +270,35 @@ SILVER_KEYS: dict[str, list[str]] = {
     "silver_qualifying": ["qualify_id"],
 }
 
+GOLD_KEYS: dict[str, list[str]] = {
+    "gold_driver_season_stats": ["driver_id", "season_year"],
+    "gold_constructor_season_stats": ["constructor_id", "season_year"],
+    "gold_driver_career_stats": ["driver_id"],
+    "gold_circuit_race_stats": ["circuit_id"],
+    "gold_driver_standings_current": ["driverId"],
+    "gold_constructor_profile": ["constructorId"],
+    "gold_constructor_standings_current": ["constructorId"],
+    "gold_season_schedule": ["raceId"],
+    "gold_race_qualifying": ["qualifyId"],
+    "gold_race_results_detail": ["resultId"],
+    "gold_head_to_head_stats": ["driverAId", "driverBId", "constructorId", "season"],
+}
+
+# Columns of the serving tables, beside the keys, without which a row isn't published.
+GOLD_REQUIRED: dict[str, list[str]] = {
+    "gold_driver_season_stats": ["full_name"],
+    "gold_constructor_season_stats": ["constructor_name"],
+    "gold_driver_career_stats": ["full_name"],
+    "gold_circuit_race_stats": [],
+    "gold_driver_standings_current": ["position", "fullName"],
+    "gold_constructor_profile": ["constructorRef", "name"],
+    "gold_constructor_standings_current": ["standingPosition", "constructorName"],
+    "gold_season_schedule": ["raceName"],
+    "gold_race_qualifying": ["raceName", "qualifyingPosition", "driverName", "constructorName"],
+    "gold_race_results_detail": ["raceName", "driverName", "constructorName"],
+    "gold_head_to_head_stats": ["driverAName", "driverBName", "constructorName"],
+}
+
 # Columns of the typed layer that must never be null.
 SILVER_REQUIRED: list[tuple[str, str]] = [
     ("silver_drivers", "full_name"),
