@@ -1,10 +1,15 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 The vocabulary is every word of the training documents, however many.  The output
-softmax is factored: the network predicts a word's class from the text so far, and the
-word's share within its class follows from the corpus counts.  Classes are ranges of word
-frequency with about equal mass, one for the end of a text, and one for words seen once
-or never.
+softmax is factored: from the text so far, the network predicts a word's class and then
+the word within its class.  Classes are ranges of word frequency with about equal mass,
+one for the end of a text, and one for words seen once or never.
+
+The words of a class are the leaves of a tree with BRANCHES children a node, and each
+choice of a child is a softmax that depends on the hidden state.  So probabilities add up
+to one over the whole vocabulary without a sum over it.  The network reads the word
+itself as well as its class.  Weights of words and of tree nodes lie in tables of fixed
+size, at hashed places.
 
 Counts are gathered over all training documents.  The network is trained in numpy by
 truncated backpropagation, every training document once: each task trains on its own
@@ -33,6 +38,12 @@ CHUNK_BYTES, COUNTS_BYTES = 8 << 20, 32 << 20
 
 CLASSES, HIDDEN, WINDOW, LANES, ROUNDS = 64, 24, 32, 256, 2
 
+#: Children of a tree node, and rows of the hashed weight tables.
+BRANCHES, BUCKETS = 32, 1024
+
+#: A token is its class plus this times its place in the class, counted from 1 (0: none).
+PLACE = 128
+
 #: In training, the state of longer documents starts anew after so many words.
 TRAINED_RUN = 1024
 RARE, END = 0, 1
@@ -68,24 +79,36 @@ def frequency_bin(counts: np.ndarray) -> np.ndarray:
 
 
 def _counted(table: pa.Table) -> pa.Table:
-    """Total counts of the words of one task, told to every chunk; and their statistics."""
+    """Total counts of the words of one task, and their ranks among its words of the same
+    frequency bin, told to every chunk; and their statistics."""
     hashes = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
-    _, codes = np.unique(np.concatenate(hashes), return_inverse=True)
+    distinct, codes = np.unique(np.concatenate(hashes), return_inverse=True)
     totals = np.bincount(codes, np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])).astype(np.int64)
     known = totals[totals > 0]
     bins = np.bincount(frequency_bin(known), known, 256)
-    answers = np.split(totals[codes], np.cumsum([len(x) for x in hashes])[:-1])
+    words = np.flatnonzero((totals > 0) & (distinct != _END_HASH))
+    words = words[np.argsort(frequency_bin(totals[words]), kind="stable")]
+    members = np.bincount(frequency_bin(totals[words]), minlength=256)
+    ranks = np.zeros(len(totals), np.uint32)
+    ranks[words] = np.arange(len(words)) - np.repeat(np.cumsum(members) - members, members)
+    cuts = np.cumsum([len(x) for x in hashes])[:-1]
+    answers, places = np.split(totals[codes], cuts), np.split(ranks[codes], cuts)
     return pa.table({
         "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.int64()),
-        "task": pa.array([*table["task"].to_pylist(), None], pa.int64()),
+        "task": pa.array([*table["task"].to_pylist(), table["task"][0].as_py()], pa.int64()),
         "totals": pa.array([*(x.tobytes() for x in answers), None], pa.binary()),
+        "ranks": pa.array([*(x.tobytes() for x in places), None], pa.binary()),
+        "members": pa.array([*[None] * len(answers), members.tolist()], pa.list_(pa.int64())),
         "bins": pa.array([*[None] * len(answers), [*bins.tolist(), float(len(known)), float((known == 1).sum()), float((known == 2).sum())]], pa.list_(pa.float64()))})
 
 
 class Vocabulary:
-    """Word classes and shares within them, from the statistics of all counts."""
+    """Word classes and the places of words in them, from the statistics of all counts.
+
+    ``members`` has the number of words by task and frequency bin.
+    """
 
-    def __init__(self, bins: np.ndarray, distinct: float, once: float, twice: float, texts: float):
+    def __init__(self, bins: np.ndarray, distinct: float, once: float, twice: float, texts: float, members: np.ndarray):
         self.tokens, self.distinct = bins.sum(), distinct
         mass = bins.copy()
         mass[0] = 0  # words seen once are rare
@@ -95,47 +118,105 @@ class Vocabulary:
         self.class_of_bin = 2 + np.minimum((before / max(mass.sum(), 1) * (CLASSES - 2)).astype(np.int64), CLASSES - 3)
         self.mass = np.bincount(self.class_of_bin, np.maximum(mass, 0), CLASSES)
         self.mass[RARE], self.mass[END] = once, texts
-        self.once, self.unseen = once, (once + 1) / (once + 2 * twice + 2)
+        self.unseen = (once + 1) / (once + 2 * twice + 2)
+        group, words = np.append(RARE, self.class_of_bin[1:]), members.sum(0)
+        self.sizes = np.bincount(group, words, CLASSES + 1).astype(np.int64)
+        below = np.cumsum(words) - words
+        first = np.array([below[group == own].min() for own in group])  # bins of a class follow each other
+        self.starts = below - first + np.cumsum(members, axis=0) - members
 
     def classes(self, counts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         found = np.where(counts <= 1, RARE, self.class_of_bin[frequency_bin(counts)])
         return np.where(ends, END, found).astype(np.uint8)
 
-    def shares(self, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability within its class."""
-        share = np.maximum(counts, 1) / np.maximum(self.mass[classes], 1)
-        share = np.where(classes == RARE, np.where(counts > 0, (1 - self.unseen) / max(self.once, 1), self.unseen), share)
-        return np.log10(np.where(classes == END, 1.0, share))
+    def places(self, task: int, counts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Places of a task's words in their classes, from 1; 0 for words never seen."""
+        return np.where(counts > 0, self.starts[task, frequency_bin(counts)] + ranks + 1, 0)
+
+    def known_shares(self, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """log10-probability that a rare word is one seen once, or is not; 0 for other classes."""
+        return np.where(classes == RARE, np.where(counts > 0, math.log10(1 - self.unseen) if self.unseen < 1 else 0.0, math.log10(self.unseen)), 0.0)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each value to its row of the table; rows may repeat."""
+    if len(rows):
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        table[rows[starts]] += np.add.reduceat(values[order], starts, axis=0)
+
+
+def _buckets(tokens: np.ndarray, seed: int) -> np.ndarray:
+    mixed = (tokens.astype(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed >> np.uint64(40)).astype(np.int64) % BUCKETS
 
 
 class Network:
-    """A gated recurrent network over word classes; all weights in one flat array."""
+    """A gated recurrent network over words and their classes; all weights in one flat array.
+
+    ``sizes`` has the number of words of each class.
+    """
 
-    shapes = {"inputs": (CLASSES + 1, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "output": (HIDDEN, CLASSES), "bias": (CLASSES,)}
+    shapes = {"inputs": (CLASSES + 1, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "output": (HIDDEN, CLASSES), "bias": (CLASSES,),
+              "words": (BUCKETS, 3 * HIDDEN), "nodes": (BUCKETS, 2 * HIDDEN), "children": (BRANCHES, HIDDEN)}
 
-    def __init__(self, flat: np.ndarray):
+    def __init__(self, flat: np.ndarray, sizes: np.ndarray | None = None):
         self.flat, at = flat, 0
+        self.sizes = np.zeros(CLASSES + 1, np.int64) if sizes is None else sizes
         for name, shape in self.shapes.items():
             size = math.prod(shape)
             setattr(self, name, flat[at:at + size].reshape(shape))
             at += size
 
     @classmethod
-    def new(cls, class_mass: np.ndarray) -> Network:
+    def new(cls, class_mass: np.ndarray, sizes: np.ndarray | None = None) -> Network:
         rng = np.random.default_rng(3)
-        network = cls(rng.normal(0, 0.1, sum(math.prod(s) for s in cls.shapes.values())).astype(np.float32))
+        network = cls(rng.normal(0, 0.1, sum(math.prod(s) for s in cls.shapes.values())).astype(np.float32), sizes)
         network.output[:] *= 0.1
         network.bias[:] = np.log((class_mass + 1) / (class_mass + 1).sum())
+        network.words[:] = 0
+        network.nodes[:, :HIDDEN] += 1
+        network.children[:] *= 0.1
         return network
 
+    def read(self, before: np.ndarray) -> np.ndarray:
+        """What the previous tokens put into the gates."""
+        return self.inputs[before % PLACE] + self.words[_buckets(before, 1)] + self.words[_buckets(before, 2)]
+
     def step(self, hidden: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state from the previous one and the previous word's class."""
-        x, u = self.inputs[before], hidden @ self.state
+        """The next state from the previous one and the previous token."""
+        return self.move(hidden, self.read(before))
+
+    def move(self, hidden: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
+        u = hidden @ self.state
         gates = 1 / (1 + np.exp(-(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])))
         update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
         fresh = np.tanh(x[:, 2 * HIDDEN:] + reset * u[:, 2 * HIDDEN:])
         return fresh + update * (hidden - fresh), update, reset, fresh, u[:, 2 * HIDDEN:]
 
+    def choices(self, hidden: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The choices that lead from the class of each token to its word, level by level.
+
+        Each level has the tokens it concerns, their nodes, the children taken, the mixed
+        states and the probabilities of all children.  Without learning, a child is as
+        likely as its share of the node's words.
+        """
+        group, place = tokens % PLACE, tokens // PLACE - 1
+        size, width, level = np.where(place >= 0, self.sizes[group], 0), 1, 0
+        while len(at := np.flatnonzero(size > width)):
+            node, child = np.divmod(place[at] // width, BRANCHES)
+            filled = (size[at] / width - node * BRANCHES).astype(np.float32)
+            share = np.clip(filled[:, None] - np.arange(BRANCHES, dtype=np.float32), 0, 1)
+            node = _buckets((node * PLACE + group[at]) * 16 + level, 3)
+            own = self.nodes[node]
+            mixed = hidden[at] * own[:, :HIDDEN] + own[:, HIDDEN:]
+            share *= np.exp(np.clip(mixed @ self.children.T, -30, 30))
+            share /= share.sum(axis=1, keepdims=True)
+            yield at, node, child, mixed, share
+            width, level = width * BRANCHES, level + 1
+
     def log_shares(self, hidden: np.ndarray) -> np.ndarray:
         """Log-probabilities of the next class."""
         logits = hidden @ self.output + self.bias
@@ -146,7 +227,7 @@ class Network:
 def in_lanes(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequences laid end to end in lanes of about equal length, which run side by side.
 
-    Returns the classes by step and lane (CLASSES where a lane has ended), which steps begin
+    Returns the tokens by step and lane (CLASSES where a lane has ended), which steps begin
     a sequence, and the flat position (lane by lane) at which each sequence starts.
     """
     lengths = [len(sequence) for sequence in sequences]
@@ -164,24 +245,28 @@ def in_lanes(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
     return classes.T.copy(), begins.T.copy(), np.array([lane * steps + at for lane, at in places])
 
 
+def _previous(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The token before each one; CLASSES where a sequence begins."""
+    return np.where(begins, CLASSES, np.concatenate([np.full((1, tokens.shape[1]), CLASSES), tokens[:-1]]))
+
+
 def train(network: Network, sequences: list[np.ndarray], pace: float = 0.004) -> None:
     """One pass over the sequences by truncated backpropagation, with Adam's step sizes."""
-    classes, begins, _ = in_lanes([s[k:k + TRAINED_RUN] for s in sequences for k in range(0, len(s), TRAINED_RUN)])
-    hidden = np.zeros((classes.shape[1], HIDDEN), np.float32)
-    before = np.full(classes.shape[1], CLASSES)
+    tokens, begins, _ = in_lanes([s[k:k + TRAINED_RUN] for s in sequences for k in range(0, len(s), TRAINED_RUN)])
+    hidden, previous = np.zeros((tokens.shape[1], HIDDEN), np.float32), _previous(tokens, begins)
     mean, spread, round_ = np.zeros_like(network.flat), np.zeros_like(network.flat), 0
-    for start in range(0, len(classes), WINDOW):
+    for start in range(0, len(tokens), WINDOW):
         slopes = Network(np.zeros_like(network.flat))
         kept = []
-        stop = min(start + WINDOW, len(classes))
+        stop = min(start + WINDOW, len(tokens))
+        read = network.read(previous[start:stop])
         for t in range(start, stop):
             hidden = np.where(begins[t][:, None], np.float32(0), hidden)
-            before = np.where(begins[t], CLASSES, before)
-            after, *parts = network.step(hidden, before)
-            kept.append((hidden, before, after, parts))
-            hidden, before = after, classes[t]
-        states = np.stack([k[2] for k in kept])
-        target = classes[start:stop]
+            after, *parts = network.move(hidden, read[t - start])
+            kept.append((hidden, after, parts))
+            hidden = after
+        states = np.stack([k[1] for k in kept])
+        target = tokens[start:stop] % PLACE
         real = target < CLASSES
         error = np.exp(network.log_shares(states)) * real[..., None]
         np.subtract.at(error, (*np.nonzero(real), target[real]), 1)
@@ -189,10 +274,18 @@ def train(network: Network, sequences: list[np.ndarray], pace: float = 0.004) ->
         slopes.output[:] = np.tensordot(states, error, ([0, 1], [0, 1]))
         slopes.bias[:] = error.sum((0, 1))
         into = error @ network.output.T
+        flat_states, flat_into = states.reshape(-1, HIDDEN), into.reshape(-1, HIDDEN)
+        for at, node, child, mixed, share in network.choices(flat_states, tokens[start:stop].ravel()):
+            share[np.arange(len(at)), child] -= 1
+            share /= max(1, int(real.sum()))
+            slopes.children[:] += share.T @ mixed
+            d_mixed = share @ network.children
+            flat_into[at] += d_mixed * network.nodes[node, :HIDDEN]
+            _add_rows(slopes.nodes, node, np.concatenate([d_mixed * flat_states[at], d_mixed], axis=1))
         back = np.zeros_like(hidden)
-        inputs = np.zeros((len(kept), classes.shape[1], 3 * HIDDEN), np.float32)
+        inputs = np.zeros((len(kept), tokens.shape[1], 3 * HIDDEN), np.float32)
         for k in range(len(kept) - 1, -1, -1):
-            old, _, _, (update, reset, fresh, u) = kept[k]
+            old, _, (update, reset, fresh, u) = kept[k]
             back = back + into[k]
             d_fresh = back * (1 - update) * (1 - fresh * fresh)
             d_update = back * (old - fresh) * update * (1 - update)
@@ -201,10 +294,12 @@ def train(network: Network, sequences: list[np.ndarray], pace: float = 0.004) ->
             through = np.concatenate([d_update, d_reset, d_fresh * reset], axis=1)
             slopes.state[:] += old.T @ through
             back = (back * update + through @ network.state.T) * ~begins[start + k][:, None]
-        seen = np.concatenate([k[1] for k in kept])
+        seen, inputs = previous[start:stop].ravel(), inputs.reshape(-1, 3 * HIDDEN)
         hot = np.zeros((len(seen), CLASSES + 1), np.float32)
-        hot[np.arange(len(seen)), seen] = 1
-        slopes.inputs[:] = hot.T @ inputs.reshape(len(seen), -1)
+        hot[np.arange(len(seen)), seen % PLACE] = 1
+        slopes.inputs[:] = hot.T @ inputs
+        for seed in (1, 2):
+            _add_rows(slopes.words, _buckets(seen, seed), inputs)
         round_ += 1
         mean += 0.1 * (slopes.flat - mean)
         spread += 0.01 * (slopes.flat ** 2 - spread)
@@ -212,16 +307,22 @@ def train(network: Network, sequences: list[np.ndarray], pace: float = 0.004) ->
 
 
 def class_scores(network: Network, sequences: list[np.ndarray]) -> np.ndarray:
-    """log10-probability of each whole class sequence."""
-    classes, begins, starts = in_lanes(sequences)
-    steps, lanes = classes.shape
-    hidden, before = np.zeros((lanes, HIDDEN), np.float32), np.full(lanes, CLASSES)
-    out, every = np.zeros((steps, lanes)), np.arange(lanes)
-    for t in range(steps):
-        hidden = np.where(begins[t][:, None], np.float32(0), hidden)
-        hidden = network.step(hidden, np.where(begins[t], CLASSES, before))[0]
-        out[t] = network.log_shares(hidden)[every, np.minimum(classes[t], CLASSES - 1)]
-        before = classes[t]
+    """log10-probability of each whole sequence: of its classes, and of the words within them."""
+    tokens, begins, starts = in_lanes(sequences)
+    steps, lanes = tokens.shape
+    hidden, previous = np.zeros((lanes, HIDDEN), np.float32), _previous(tokens, begins)
+    out = np.zeros((steps, lanes))
+    for start in range(0, steps, WINDOW):
+        part = tokens[start:start + WINDOW]
+        read, states = network.read(previous[start:start + WINDOW]), np.zeros((*part.shape, HIDDEN), np.float32)
+        for t in range(len(part)):
+            hidden = np.where(begins[start + t][:, None], np.float32(0), hidden)
+            hidden = states[t] = network.move(hidden, read[t])[0]
+        states, part = states.reshape(-1, HIDDEN), part.ravel()
+        found = network.log_shares(states)[np.arange(len(part)), np.minimum(part % PLACE, CLASSES - 1)].astype(float)
+        for at, _, child, _, share in network.choices(states, part):
+            found[at] += np.log(share[np.arange(len(at)), child])
+        out[start:start + WINDOW] = found.reshape(-1, lanes)
     total = np.concatenate([[0.0], np.cumsum(out.T.ravel())])
     return (total[starts + [len(s) for s in sequences]] - total[starts]) / math.log(10)
 
@@ -249,37 +350,44 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
                          "counts": [counts[at].tobytes() for at in words.by_task.values()]})
 
     counted = (by_chunk.applyInArrow(send_counts, "chunk long, task long, hashes binary, counts binary")
-               .groupBy("task").applyInArrow(_counted, "chunk long, task long, totals binary, bins array<double>").checkpoint())
+               .groupBy("task").applyInArrow(_counted, "chunk long, task long, totals binary, ranks binary, members array<long>, bins array<double>").checkpoint())
     texts = documents.where(training).count()
     sums = dict(counted.where("bins is not null").select(F.posexplode("bins")).groupBy("pos").agg(F.sum("col")).collect())
     sums = np.array([sums.get(k, 0.0) for k in range(259)])
-    vocabulary = Vocabulary(sums[:256], *sums[256:], texts)
+    members = np.zeros((tasks, 256), np.int64)
+    for task, own in counted.where("members is not null").select("task", "members").collect():
+        members[task] = own
+    vocabulary = Vocabulary(sums[:256], *sums[256:], texts, members)
 
     def encode(table: pa.Table, answers: pa.Table) -> pa.Table:
         words = Words(table, tasks)
-        totals = np.zeros(len(words.hashes), np.int64)
-        for answer in answers.select(["task", "totals"]).to_pylist():
-            totals[words.by_task[answer["task"]]] = np.frombuffer(answer["totals"], np.int64)
+        totals, places = np.zeros(len(words.hashes), np.int64), np.zeros(len(words.hashes), np.uint32)
+        for answer in answers.select(["task", "totals", "ranks"]).to_pylist():
+            at, own = words.by_task[answer["task"]], np.frombuffer(answer["totals"], np.int64)
+            totals[at], places[at] = own, vocabulary.places(answer["task"], own, np.frombuffer(answer["ranks"], np.uint32))
+        places[words.hashes == _END_HASH] = 0
         counts = totals[words.codes]
         classes = vocabulary.classes(counts, words.ends)
         cuts = np.cumsum(words.lengths)[:-1]
         return pa.table({
             "id": table["id"], "training": table["training"], "n_tokens": words.lengths,
             "n_known": sums_by_text((counts > 0).astype(np.int64), words.lengths), "log_counts": sums_by_text(np.log10(counts + 1.0), words.lengths),
-            "log_shares": sums_by_text(vocabulary.shares(counts, classes), words.lengths),
-            "classes": pa.array([x.tobytes() for x in np.split(classes, cuts)], pa.binary())})
+            "log_shares": sums_by_text(vocabulary.known_shares(counts, classes), words.lengths),
+            "classes": pa.array([x.tobytes() for x in np.split(classes, cuts)], pa.binary()),
+            "places": pa.array([x.tobytes() for x in np.split(places[words.codes], cuts)], pa.binary())})
 
     id_type = documents.schema[key].dataType.simpleString()
     encoded = by_chunk.cogroup(counted.where("totals is not null").groupBy("chunk")).applyInArrow(
-        encode, f"id {id_type}, training boolean, n_tokens long, n_known long, log_counts double, log_shares double, classes binary").checkpoint()
+        encode, f"id {id_type}, training boolean, n_tokens long, n_known long, log_counts double, log_shares double, classes binary, places binary").checkpoint()
 
     def sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
-        return [np.frombuffer(x, np.uint8) for x in batch["classes"].to_pylist()]
+        return [np.frombuffer(x, np.uint8) + PLACE * np.frombuffer(y, np.uint32).astype(np.int64)
+                for x, y in zip(batch["classes"].to_pylist(), batch["places"].to_pylist(), strict=True)]
 
     weights = Network.new(vocabulary.mass).flat
     for round_ in range(ROUNDS):
         def train_here(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            network, learned = Network(weights.copy()), 0
+            network, learned = Network(weights.copy(), vocabulary.sizes), 0
             for batch in batches:
                 own = sequences(batch)
                 if own:
@@ -288,14 +396,14 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
             if learned:
                 yield pa.record_batch({"weights": [network.flat.astype(np.float64)], "n": [float(learned)]})
 
-        part = encoded.where(F.col("training") & (F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == round_)).select("classes")
+        part = encoded.where(F.col("training") & (F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == round_)).select("classes", "places")
         trained = part.mapInArrow(train_here, "weights array<double>, n double")
         mean = trained.select("n", F.posexplode("weights")).groupBy("pos").agg(F.sum(F.col("col") * F.col("n")) / F.sum("n")).collect()
         if mean:  # as many rows as the network has weights
             weights = np.array([value for _, value in sorted(mean)], np.float32)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(weights)
+        network = Network(weights, vocabulary.sizes)
         for batch in batches:
             if batch.num_rows:
                 scores = class_scores(network, sequences(batch)) + batch["log_shares"].to_numpy()

@@ -34,6 +34,50 @@ def test_training_learns_an_order_and_scores_are_probabilities():
     assert np.exp(network.log_shares(hidden)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_words_of_a_class_share_its_probability_by_the_state():
+    sizes = np.zeros(lm.CLASSES + 1, np.int64)
+    sizes[5] = 2500
+    network = lm.Network.new(np.ones(lm.CLASSES), sizes)
+    network.children[:] *= 50
+    words = 5 + lm.PLACE * np.arange(1, 2501)
+    found = []
+    for state in np.random.default_rng(1).uniform(-1, 1, (2, lm.HIDDEN)).astype(np.float32):
+        share = np.ones(2500)
+        for at, _, child, _, shares in network.choices(np.tile(state, (2500, 1)), words):
+            share[at] *= shares[np.arange(len(at)), child]
+        assert share.sum() == pytest.approx(1, abs=1e-4)
+        found.append(share)
+    assert (found[0] != found[1]).all()
+
+
+def test_gradients_equal_differences():
+    sizes = np.full(lm.CLASSES + 1, 40)
+    rng = np.random.default_rng(4)
+    sequence = rng.integers(2, 9, 12) + lm.PLACE * rng.integers(1, 41, 12)
+    network = lm.Network.new(np.ones(lm.CLASSES), sizes)
+    network.children[:] *= 30
+    start = network.flat.copy()
+    lm.train(network, [sequence], pace=1e-3)  # the first step follows the signs of the slopes
+    moved = network.flat - start
+    for name in ("words", "nodes", "children", "state"):
+        where = np.zeros_like(start)
+        getattr(lm.Network(where), name)[:] = 1
+        changed = np.where(where == 1, moved, 0)
+        for at in np.argsort(-abs(changed), kind="stable")[:8]:
+            up, down = start.copy(), start.copy()
+            up[at], down[at] = up[at] + 0.03, down[at] - 0.03
+            slope = lm.class_scores(lm.Network(up, sizes), [sequence])[0] - lm.class_scores(lm.Network(down, sizes), [sequence])[0]
+            assert abs(slope) < 1e-5 or np.sign(slope) == np.sign(moved[at]), name
+
+
+def test_exchanged_words_of_one_frequency_change_the_score(spark):
+    texts = ["red fish swims and blue bird flies"] * 40 + ["red bird swims and blue fish flies"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r for r in lm.score_documents(documents, F.col("doc_id") < 39).collect()}
+    assert out[39].base_score == pytest.approx(out[40].base_score)
+    assert abs(out[39].score - out[40].score) > 1e-4
+
+
 def test_counts_and_base_score_equal_brute_force(spark, odd_texts, monkeypatch):
     monkeypatch.setattr(lm, "CHUNK_BYTES", 20_000)
     monkeypatch.setattr(lm, "COUNTS_BYTES", 50_000)
