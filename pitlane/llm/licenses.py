@@ -1,7 +1,7 @@
 """Licence scan: fixed phrases, and an exact set-similarity join with notice templates.
 
 A text block (a sentence or line) matches a template if it holds at least a given share
-of the template's distinct words.  Template words are ordered from rare to frequent over
+of the template's distinct words, among them those that tell its licence from others.  Template words are ordered from rare to frequent over
 all documents.  A matching block must hold one of the first ``size - needed + 1`` words
 (prefix filter), enough words in all (length filter), and of the words up to a position in
 that order so many that those behind it can still fill the threshold (positional
@@ -40,6 +40,10 @@ TEMPLATES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
 )
 
+#: Words that tell a label's short notices from those of other licences: a block must hold
+#: all of them that the template has.
+MARKS = {"mit": "mit", "apache": "apache", "gpl": "general public", "cc-by-nc": "nc", "cc-by-sa": "sa"}
+
 CONTAINMENT = 0.8
 
 
@@ -61,8 +65,8 @@ def document_frequencies(documents: DataFrame, words: list[str], text: str = "te
     return {word: 0 for word in words} | {row.word: row["count"] for row in found.groupBy("word").count().collect()}
 
 
-def _containment(blocks: Column, ordered: list[str], threshold: float) -> Column:
-    """The largest share of a template's words that one block holds, if it can reach the threshold."""
+def _containment(blocks: Column, ordered: list[str], marks: list[str], threshold: float) -> Column:
+    """The largest share of a template's words that one block with its marks holds, if it can reach the threshold."""
     needed = math.ceil(threshold * len(ordered) - 1e-9)
     probed = len(ordered) - needed + 1 + (needed - 1) // 2
     after = len(ordered) - probed  # words behind the probed positions, which may all be there
@@ -70,13 +74,14 @@ def _containment(blocks: Column, ordered: list[str], threshold: float) -> Column
 
     def share(block: Column) -> Column:
         possible = (F.size(block) >= needed) & (F.size(F.array_intersect(rare, block)) + after >= needed)
+        possible = functools.reduce(Column.__and__, (F.array_contains(block, mark) for mark in marks if mark in ordered), possible)
         return F.when(possible, F.size(F.array_intersect(every, block)) / F.lit(float(len(ordered))))
 
     return F.coalesce(F.array_max(F.transform(blocks, share)), F.lit(0.0))
 
 
 def scan_licenses(documents: DataFrame, text: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES,
-                  phrases: dict[str, str] = PHRASES, threshold: float = CONTAINMENT) -> DataFrame:
+                  phrases: dict[str, str] = PHRASES, threshold: float = CONTAINMENT, marks: dict[str, str] = MARKS) -> DataFrame:
     """Add the column ``licenses`` to the documents.
 
     Its fields: ``n_words``; ``n_base``, the places where a phrase stands; ``first_word``
@@ -124,7 +129,7 @@ def scan_licenses(documents: DataFrame, text: str = "text", templates: tuple[tup
         .withColumn("licenses", F.struct(folded.alias("folded"), _words(folded).alias("words")))
         .withColumn("licenses", F.struct(F.size(words).cast("long").alias("n_words"), F.array(*map(places, phrases.values())).alias("starts"), blocks.alias("blocks")))
         .withColumn("licenses", F.struct(out["n_words"].alias("n_words"), out["starts"].alias("starts"),
-                                         F.array(*(_containment(out["blocks"], t, threshold) for _, t in token_sets)).alias("shares")))
+                                         F.array(*(_containment(out["blocks"], t, marks.get(label, "").split(), threshold) for label, t in token_sets)).alias("shares")))
         .withColumn("licenses", F.struct(
             out["n_words"].alias("n_words"),
             F.size(every).cast("long").alias("n_base"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm import toxicity as tagging
 from pitlane.llm.decontamination import contamination
-from pitlane.llm.licenses import TEMPLATES, scan_licenses
+from pitlane.llm.licenses import MARKS, TEMPLATES, scan_licenses
 from pitlane.llm.mixing import fit_budget, mix, targets
 from pitlane.llm.token_counts import PrefixTrie, default_model_file, token_count, unigram_scores
 
@@ -176,7 +176,8 @@ def test_license_phrases_and_notices(spark, odd_texts):
         for block in re.split(r"\n+|[.!?;]\s+", text or ""):
             for label, template in TEMPLATES:
                 wanted = set(template.split())
-                if len(wanted & set(folded_words(block))) >= 0.8 * len(wanted) - 1e-9:
+                held = wanted & set(folded_words(block))
+                if len(held) >= 0.8 * len(wanted) - 1e-9 and wanted & set(MARKS.get(label, "").split()) <= held:
                     labels.add(label)
         got = out[k].licenses
         assert (got.n_words, got.n_base, got.first_word, got.last_word) == (len(words), len(starts), min(starts, default=None), max(starts, default=None))
@@ -185,6 +186,12 @@ def test_license_phrases_and_notices(spark, odd_texts):
     assert scan_licenses(frame(spark, ["a"]).where("false")).collect() == []
 
 
+def test_notices_get_the_label_of_their_own_licence_only(spark):
+    notices = {"Licensed under CC BY-NC 4.0.": "cc-by-nc", "Licensed under CC BY-SA 4.0.": "cc-by-sa", "Released under the Apache License": "apache",
+               "Licensed under the GNU General Public License, version 2.0": "gpl", "Released under the MIT License.": "mit"}
+    assert {r.text: r.licenses.labels for r in scan_licenses(frame(spark, list(notices))).collect()} == notices
+
+
 # --- mixing
 
 def test_targets_share_what_exceeds_the_cap():
