@@ -1,6 +1,6 @@
 """Licence scan: fixed phrases, and an exact set-similarity join with notice templates.
 
-A text block (a sentence or line) matches a template if it holds at least a given share
+A text block (a sentence or paragraph, over line breaks) matches a template if it holds at least a given share
 of the template's distinct words, among them those that tell its licence from others.  Template words are ordered from rare to frequent over
 all documents.  A matching block must hold one of the first ``size - needed + 1`` words
 (prefix filter), enough words in all (length filter), and of the words up to a position in
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_BLOCK_ENDS = r"\n+|[.!?;]\s+"
+_BLOCK_ENDS = r"\n\s*\n|[.!?;]\s+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: Phrases whose consecutive words name a licence.

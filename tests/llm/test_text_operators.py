@@ -173,7 +173,7 @@ def test_license_phrases_and_notices(spark, odd_texts):
             starts += at
             base |= {label} if at else set()
         labels = set(base)
-        for block in re.split(r"\n+|[.!?;]\s+", text or ""):
+        for block in re.split(r"\n\s*\n|[.!?;]\s+", text or ""):
             for label, template in TEMPLATES:
                 wanted = set(template.split())
                 held = wanted & set(folded_words(block))
@@ -192,6 +192,12 @@ def test_notices_get_the_label_of_their_own_licence_only(spark):
     assert {r.text: r.licenses.labels for r in scan_licenses(frame(spark, list(notices))).collect()} == notices
 
 
+def test_notices_may_wrap_over_lines_but_not_paragraphs(spark):
+    first, second = "Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that"
+    texts = [f"{first}\n{second}", f" * {first}\r\n * {second}", f"{first}\n \n{second}"]
+    assert {r.doc_id: r.licenses.labels for r in scan_licenses(frame(spark, texts)).collect()} == {0: "bsd", 1: "bsd", 2: ""}
+
+
 # --- mixing
 
 def test_targets_share_what_exceeds_the_cap():
