@@ -91,15 +91,23 @@ def evidence(toxic: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.log1p(np.maximum(0, sums_by_text(-np.log1p(-np.minimum(toxic, 1 - 1e-9) ** 2), lengths)))
 
 
-def fit(texts: list[str], labels: list[int], rounds: int = 40) -> Tagger:
-    """Fit the tagger on labelled documents."""
+def fit(texts: list[str], labels: list[int], rounds: int = 40, totals: tuple[int, int] | None = None) -> Tagger:
+    """Fit the tagger on labelled documents.
+
+    Where these are a sample, ``totals`` has the number of clean and of toxic documents it
+    stands for, and each class gets its weight among them.
+    """
     share = sum(labels) / len(labels) if labels else 0.0
     if share in (0.0, 1.0):
         return Tagger(intercept=math.log((share + 1e-12) / (1 - share + 1e-12)))
     distinct, codes, lengths = blank_separated(pa.array(texts, pa.string()))
     forms = [features(word) for word in distinct.to_pylist()]
     label = np.array(labels)
-    signs = _signs(forms, codes, lengths, label)
+    sampled = np.bincount(label, minlength=2)
+    of_class = np.array(totals or sampled) / sampled
+    weight = (of_class * len(label) / (of_class * sampled).sum())[label]  # one on average
+    by_token = np.repeat(weight, lengths)
+    signs = _signs(forms, codes, lengths, label, weight)
     names = {name: k for k, name in enumerate(sorted({f for form in forms for f in form if f in signs}))}
     pairs = np.array([(w, names[f]) for w, form in enumerate(forms) for f in form if f in names], np.int64).reshape(-1, 2)
     marked = np.zeros(len(forms), bool)
@@ -111,7 +119,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> Tagger:
     first[starts] = True
     inner = np.flatnonzero(~first[:-1])  # words with a word before them
     seen = np.zeros((2, 2))
-    np.add.at(seen, (truth[inner - 1].astype(int), truth[inner].astype(int)), 1)
+    np.add.at(seen, (truth[inner - 1].astype(int), truth[inner].astype(int)), by_token[inner])
 
     weights, bias, transitions = np.zeros(len(names)), -4.0, np.zeros((2, 2))
     pace = [np.full(len(names), 1e-6), 1e-6, np.full((2, 2), 1e-6)]
@@ -119,11 +127,11 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> Tagger:
         by_word = bias + np.bincount(pairs[:, 0], weights[pairs[:, 1]], len(forms))
         emission = by_word[codes]
         toxic, forward, backward = marginals(emission, lengths, transitions)
-        missing = np.bincount(codes, truth - toxic, len(forms))
+        missing = np.bincount(codes, by_token * (truth - toxic), len(forms))
         after = np.exp(np.clip(emission[inner], -30, 30)) * backward[inner]
         joint = np.stack([np.ones(len(inner)), after, forward[inner - 1], forward[inner - 1] * after])
         joint *= np.exp(transitions).reshape(4, 1)
-        expected = (joint / joint.sum(0)).sum(1).reshape(2, 2)
+        expected = (joint / joint.sum(0) @ by_token[inner]).reshape(2, 2)
         slopes = [
             np.bincount(pairs[:, 1], missing[pairs[:, 0]], len(names)) - 0.01 * weights,
             missing.sum() - 0.01 * bias,
@@ -133,12 +141,12 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40) -> Tagger:
         moves = [s / np.sqrt(p) for s, p in zip(slopes, pace, strict=True)]
         weights, bias, transitions = weights + moves[0], bias + moves[1], transitions + moves[2]
     by_word = bias + np.bincount(pairs[:, 0], weights[pairs[:, 1]], len(forms))
-    intercept, slope = _calibrated(evidence(marginals(by_word[codes], lengths, transitions)[0], lengths), label)
+    intercept, slope = _calibrated(evidence(marginals(by_word[codes], lengths, transitions)[0], lengths), label, weight)
     return Tagger({f: float(weights[k]) for f, k in names.items()}, float(bias), transitions, intercept, slope)
 
 
-def _signs(forms: list[list[str]], codes: np.ndarray, lengths: np.ndarray, label: np.ndarray) -> set[str]:
-    """Features that mark toxic documents beyond chance.
+def _signs(forms: list[list[str]], codes: np.ndarray, lengths: np.ndarray, label: np.ndarray, weight: np.ndarray) -> set[str]:
+    """Features that mark toxic documents beyond chance, and by weight hardly any others.
 
     Copies of a document would lend their rare words false weight, so of documents that
     share one of a few sampled word runs only the first is counted.
@@ -166,21 +174,22 @@ def _signs(forms: list[list[str]], codes: np.ndarray, lengths: np.ndarray, label
         return set()
     base = kept_toxic / kept
     needed = math.log(len(in_all) + 1) + math.log(1000)  # at most one false feature in a thousand fits
+    clean = weight[label == 0][0] / weight[label == 1][0]  # toxic documents that one clean document weighs
     return {
         name for name, n in in_toxic.items()
-        if n > 0.8 * in_all[name] and n * math.log(n / in_all[name] / base)
+        if n > 0.8 * (n + clean * (in_all[name] - n)) and n / in_all[name] > base and n * math.log(n / in_all[name] / base)
         + (in_all[name] - n) * math.log(max(1 - n / in_all[name], 1e-300) / (1 - base)) * (in_all[name] > n) > needed
     }
 
 
-def _calibrated(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the label on the evidence, by Newton's method."""
+def _calibrated(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Weighted logistic regression of the label on the evidence, by Newton's method."""
     design = np.stack([np.ones_like(x), x], axis=1)
     beta = np.zeros(2)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        slope = design.T @ (label - p) - 1e-2 * beta
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
+        slope = design.T @ (weight * (label - p)) - 1e-2 * beta
+        curve = (design * (weight * p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
         beta = beta + np.clip(np.linalg.solve(curve, slope), -5, 5)
     return float(beta[0]), float(beta[1])
 
@@ -211,14 +220,16 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: st
     """Fit on a bounded sample of the rows with label 0 or 1 and a text.
 
     The sample has at most MAX_TOXIC and MAX_CLEAN rows, whole texts of at most
-    MAX_TRAINING_BYTES bytes, in the order of a hash of the key and the text.
+    MAX_TRAINING_BYTES bytes, in the order of a hash of the key and the text.  Both classes
+    are weighted by their numbers among all rows, so the sample's limits don't shift scores.
     """
+    totals = dict(labelled.where(F.col(text).isNotNull()).groupBy(F.col(label).cast("int")).count().collect())
     known = labelled.where(F.octet_length(text) <= MAX_TRAINING_BYTES).select(
         F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(F.col(key), F.col(text)).alias("place"))
     rows = known.where("label = 1").orderBy("place", "text").limit(MAX_TOXIC).collect()
     rows += known.where("label = 0").orderBy("place", "text").limit(MAX_CLEAN).collect()
     rows.sort(key=lambda row: (row.place, row.text))
-    return fit([row.text for row in rows], [row.label for row in rows])
+    return fit([row.text for row in rows], [row.label for row in rows], totals=(totals.get(0, 0), totals.get(1, 0)))
 
 
 def toxicity(spark: SparkSession, model: Tagger, text: str | Column = "text") -> Column:

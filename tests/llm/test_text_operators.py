@@ -143,6 +143,18 @@ def test_training_needs_both_classes(spark):
     assert tagging.fit([], []).slope == 0
 
 
+def test_limits_of_the_sample_do_not_make_clean_texts_toxic(spark, monkeypatch):
+    monkeypatch.setattr(tagging, "MAX_CLEAN", 60)
+    rows = []
+    for k in range(1000):
+        plain = " ".join(f"w{(k * 7 + j * j * (k % 13 + 1)) % 211}" for j in range(40))
+        rows.append((k, plain + (" snarf" if k < 300 else " kind"), int(k < 100)))  # two of three texts with the word are clean
+    model = tagging.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    scores = [r.t.score for r in frame(spark, [t for _, t, _ in rows]).select(tagging.toxicity(spark, model).alias("t")).collect()]
+    assert max(scores) < 0.5
+    assert sum(scores) == pytest.approx(100, rel=0.2)
+
+
 def test_marginals_equal_all_taggings():
     import numpy as np
 
