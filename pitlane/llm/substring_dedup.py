@@ -8,13 +8,17 @@ may be equal are first brought together by content:
    windows have equal names, and neighbouring windows mostly share theirs, so a text is a
    short list of segments, each a run of windows with one name.
 2. Names that a single document holds are settled.  Segments with shared names are sent
-   to the task of their name, equal ones once per chunk of documents.
+   to the task of their name, equal ones once per chunk of documents.  Where a passage of
+   many documents begins or ends, each segment also holds text of its own document; so
+   segments of names with more than MOST_SEGMENTS are split into their windows, and each
+   window is named by a hash of all its bytes.
 3. There, a suffix array over the distinct segments of a name puts equal windows next to
    each other, and the smallest document id of each run of equal windows is found.
 4. One bit per window returns to the documents, where covered bytes are removed.
 
 Everything is exact: hashes only decide what is compared.  Documents are dealt to chunks
-of bounded size, and a string that many documents hold reaches a task once per chunk.
+of bounded size, and a window that many documents hold reaches a task once per chunk, or
+within at most MOST_SEGMENTS segments.
 
 Defined results: null counts as empty; texts shorter than ``length`` stay; rows that
 share an id are never repeats of one another, and a repeat within one document stays.
@@ -39,6 +43,9 @@ ANCHOR = 24
 #: Windows of one segment at most, one bit each.
 MOST_WINDOWS = 64
 
+#: Segments of one name, over all documents, that are compared by a suffix array (below 255).
+MOST_SEGMENTS = 250
+
 #: Text bytes of a chunk of documents, and of the text whose names one task compares.
 CHUNK_BYTES, NAMES_BYTES = 4 << 20, 32 << 20
 
@@ -51,7 +58,7 @@ class Chunk:
         texts = [x or b"" for x in table["bytes"].to_pylist()]
         order = sorted(range(len(texts)), key=lambda k: (ids[k], texts[k]))
         self.order, self.ids = order, ids[order]
-        self.length = length
+        self.length, self.tasks = length, tasks
         self.sizes = np.array([len(texts[k]) for k in order], np.int64)
         self.ends = np.cumsum(self.sizes)
         self.raw = b"".join(texts[k] for k in order)
@@ -110,47 +117,66 @@ class Chunk:
         return list(zip(tasks.tolist(), np.split(self.by_task, starts[1:]), strict=True)) if len(tasks) else []
 
     def learn(self, answers: pa.Table) -> None:
-        """Mark names that other chunks hold as well."""
+        """Keep the segments whose names another document holds as well, those of crowded names by window."""
         told = {row["task"]: row["bits"] for row in answers.to_pylist() if row["kind"] == "names"}
+        crowded = np.zeros(len(self.distinct), bool)
         for task, positions in self.names_by_task():
             if task in told:
-                self.shared[positions] |= np.unpackbits(np.frombuffer(told[task], np.uint8), count=len(positions)).astype(bool)
+                bits = np.unpackbits(np.frombuffer(told[task], np.uint8), count=2 * len(positions)).astype(bool)
+                self.shared[positions] |= bits[:len(positions)]
+                crowded[positions] = bits[len(positions):]
+        kept = np.flatnonzero(self.shared[self.which])
+        split = crowded[self.which[kept]]
+        pieces = np.where(split, self.counts[kept], 1)
+        which, split = np.repeat(kept, pieces), np.repeat(split, pieces)
+        self.starts = self.starts[which] + np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        self.rows, self.counts, self.names = self.rows[which], np.where(split, 1, self.counts[which]), self.names[which]
+        self.names[split] = self._whole_names(self.starts[split])
+
+    def _whole_names(self, starts: np.ndarray) -> np.ndarray:
+        """A hash of all bytes of the windows at the given places."""
+        names = np.zeros(len(starts), np.uint64)
+        if len(starts):
+            word = np.ndarray((len(self.raw) - 7,), "<u8", self.raw, strides=(1,))
+            for k in (*range(0, self.length - 8, 8), self.length - 8):
+                names ^= word[starts + k]
+                names *= np.uint64(0x9E3779B97F4A7C15)
+                names ^= names >> np.uint64(32)
+        return names
 
     def segments_by_task(self) -> tuple[np.ndarray, np.ndarray, dict[int, list[tuple[bytes, int]]]]:
-        """Segments with shared names: which they are, the place of each among the distinct
-        ones of its task, and these by task with their first row."""
-        chosen = np.flatnonzero(self.shared[self.which]) if len(self.which) else np.zeros(0, np.int64)
-        places, tasks = np.zeros(len(chosen), np.int64), {}
+        """The kept segments: the task of each, its place among the distinct ones there, and
+        these by task with their first segment."""
+        owners = (self.names % np.uint64(self.tasks)).astype(np.int64)
+        places, tasks = np.zeros(len(owners), np.int64), {}
         known: dict[bytes, int] = {}
         more = self.length - 1
-        whose = self.task[self.which[chosen]].tolist()
-        for k, (segment, start, count, task) in enumerate(zip(chosen.tolist(), self.starts[chosen].tolist(), self.counts[chosen].tolist(), whose, strict=True)):
+        for k, (start, count, task) in enumerate(zip(self.starts.tolist(), self.counts.tolist(), owners.tolist(), strict=True)):
             content = self.raw[start:start + count + more]
             place = known.get(content)
             if place is None:
                 own = tasks.setdefault(task, [])
                 place = known[content] = len(own)
-                own.append((content, segment))
+                own.append((content, k))
             places[k] = place
-        return chosen, places, tasks
+        return owners, places, tasks
 
     def repeated(self, answers: pa.Table) -> np.ndarray:
         """Which bytes lie in a window that starts in a document with a smaller id."""
-        chosen, places, tasks = self.segments_by_task()
+        whose, places, tasks = self.segments_by_task()
         masks = {row["task"]: np.frombuffer(row["bits"], np.uint64) for row in answers.to_pylist() if row["kind"] == "windows"}
         edge = np.zeros(len(self.raw) + 1, np.int64)
-        if not len(chosen):
+        if not len(whose):
             return edge[:-1] > 0
-        whose = self.task[self.which[chosen]]
-        mask, owner = np.zeros(len(chosen), np.uint64), np.zeros(len(chosen), np.int64)
+        mask, owner = np.zeros(len(whose), np.uint64), np.zeros(len(whose), np.int64)
         for task, own in tasks.items():
             here = whose == task
             mask[here] = masks[task][places[here]]
             owner[here] = self.ids[self.rows[np.array([segment for _, segment in own])]][places[here]]
-        everywhere = owner < self.ids[self.rows[chosen]]  # the same segment stands in an earlier document of this chunk
-        for bit in range(int(self.counts[chosen].max())):
-            hit = (self.counts[chosen] > bit) & (everywhere | ((mask >> np.uint64(bit)) & np.uint64(1) == 1))
-            at = self.starts[chosen[hit]] + bit
+        everywhere = owner < self.ids[self.rows]  # the same segment stands in an earlier document of this chunk
+        for bit in range(int(self.counts.max())):
+            hit = (self.counts > bit) & (everywhere | ((mask >> np.uint64(bit)) & np.uint64(1) == 1))
+            at = self.starts[hit] + bit
             edge[at] += 1
             edge[at + self.length] -= 1
         return np.cumsum(edge)[:-1] > 0
@@ -180,12 +206,14 @@ def earlier_windows(contents: list[bytes], ids: list[int], length: int) -> list[
 
 
 def _shared_names(table: pa.Table) -> pa.Table:
-    """For the names of one task: which of each chunk's another chunk holds too."""
+    """For the names of one task: which of each chunk's another chunk holds too, and which are crowded."""
     lists = [np.frombuffer(x, np.uint32) for x in table["names"].to_pylist()]
     _, codes, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    shared = np.split(counts[codes] > 1, np.cumsum([len(x) for x in lists])[:-1])
+    cuts = np.cumsum([len(x) for x in lists])[:-1]
+    segments = np.bincount(codes, np.concatenate([np.frombuffer(x, np.uint8) for x in table["counts"].to_pylist()]))
+    shared, crowded = np.split(counts[codes] > 1, cuts), np.split(segments[codes] > MOST_SEGMENTS, cuts)
     return pa.table({"chunk": table["chunk"], "task": table["task"], "kind": ["names"] * len(lists),
-                     "bits": pa.array([np.packbits(x).tobytes() for x in shared], pa.binary())})
+                     "bits": pa.array([np.packbits(np.concatenate(x)).tobytes() for x in zip(shared, crowded, strict=True)], pa.binary())})
 
 
 def _compared_windows(table: pa.Table, length: int) -> pa.Table:
@@ -218,9 +246,11 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     def send_names(table: pa.Table) -> pa.Table:
         chunk = Chunk(table, length, tasks)
-        out = [(task, (chunk.distinct[at] >> np.uint64(32)).astype(np.uint32).tobytes()) for task, at in chunk.names_by_task()]
+        counts = np.minimum(np.bincount(chunk.which, minlength=len(chunk.distinct)), 255).astype(np.uint8)
+        out = [(task, (chunk.distinct[at] >> np.uint64(32)).astype(np.uint32).tobytes(), counts[at].tobytes()) for task, at in chunk.names_by_task()]
         return pa.table({"chunk": pa.array([table["chunk"][0].as_py()] * len(out), pa.int64()),
-                         "task": pa.array([t for t, _ in out], pa.int64()), "names": pa.array([n for _, n in out], pa.binary())})
+                         "task": pa.array([t for t, _, _ in out], pa.int64()), "names": pa.array([n for _, n, _ in out], pa.binary()),
+                         "counts": pa.array([c for _, _, c in out], pa.binary())})
 
     def send_segments(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
@@ -253,7 +283,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     segments = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), ("names", pa.binary()), ("ids", pa.binary()), ("contents", pa.list_(pa.binary()))])
     answer = "chunk long, task long, kind string, bits binary"
-    names = by_chunk.applyInArrow(send_names, "chunk long, task long, names binary").groupBy("task").applyInArrow(_shared_names, answer)
+    names = by_chunk.applyInArrow(send_names, "chunk long, task long, names binary, counts binary").groupBy("task").applyInArrow(_shared_names, answer)
     compared = (by_chunk.cogroup(names.groupBy("chunk")).applyInArrow(send_segments, "chunk long, task long, names binary, ids binary, contents array<binary>")
                 .groupBy("task").applyInArrow(lambda t: _compared_windows(t, length), answer))
     carried_type = dealt.schema["carried"].dataType.simpleString()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitlane.llm import ngram_join, substring_dedup
@@ -99,6 +101,40 @@ def expected_removal(rows, length):
     return sorted(out)
 
 
+def crowded_rows():
+    """Made-up texts that share one passage between words of their own."""
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdefgh ", k=200))
+    return [(k, "".join(rng.choices("klmnopq ", k=60)) + passage + "".join(rng.choices("rstuvwx ", k=60))) for k in range(600)]
+
+
+def test_a_passage_of_many_documents_makes_no_large_group(monkeypatch):
+    sizes = []
+    compare = substring_dedup.earlier_windows
+    monkeypatch.setattr(substring_dedup, "earlier_windows", lambda contents, ids, length: sizes.append(len(contents)) or compare(contents, ids, length))
+    ids, texts = zip(*crowded_rows(), strict=True)
+    chunk = substring_dedup.Chunk(pa.table({"id": ids, "bytes": [t.encode() for t in texts]}), 50, 1)
+    at = chunk.names_by_task()[0][1]
+    names = {"chunk": [0], "task": [0], "names": [(chunk.distinct[at] >> np.uint64(32)).astype(np.uint32).tobytes()]}
+    counts = np.minimum(np.bincount(chunk.which), 255).astype(np.uint8)
+    chunk.learn(substring_dedup._shared_names(pa.table(names | {"counts": [counts[at].tobytes()]})))
+    own = chunk.segments_by_task()[2][0]
+    segments = np.array([k for _, k in own])
+    substring_dedup._compared_windows(pa.table({
+        "chunk": [0], "task": [0], "names": [(chunk.names[segments] >> np.uint64(32)).astype(np.uint32).tobytes()],
+        "ids": [chunk.ids[chunk.rows[segments]].tobytes()], "contents": [[content for content, _ in own]]}), 50)
+    assert max(sizes) <= substring_dedup.MOST_SEGMENTS
+
+
+@pytest.mark.parametrize("chunk_bytes", [4 << 20, 20_000])
+def test_a_passage_of_many_documents_is_removed_exactly(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(substring_dedup, "NAMES_BYTES", 4 * chunk_bytes)
+    rows = crowded_rows()
+    out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out.collect()) == expected_removal(rows, 50)
+
+
 @pytest.mark.parametrize("chunk_bytes", [4 << 20, 900])
 def test_removed_bytes_equal_brute_force(spark, odd_texts, monkeypatch, chunk_bytes):
     monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", chunk_bytes)
