@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from pitlane.llm import toxicity as tagging
 from pitlane.llm.decontamination import contamination
+from pitlane.llm.importance import resample
 from pitlane.llm.language_model import score_documents
 from pitlane.llm.licenses import scan_licenses
 from pitlane.llm.mixing import mix
 from pitlane.llm.ngram_join import near_duplicates
+from pitlane.llm.sharding import interleave
 from pitlane.llm.substring_dedup import remove_repeats
 from pitlane.llm.token_counts import token_count
 from pitlane.llm.topk import quantised, top_k
@@ -88,3 +90,18 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document; one fold in seven is held out from learning."""
     scored = score_documents(table(spark, folder, "documents"), fold("doc_id", 7) != 2)
     return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document; shards differ by one row at most and hold all sources in proportion."""
+    text = F.col("text").cast("binary")
+    sized = table(spark, folder, "documents").select(
+        "doc_id", "source", (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+        F.coalesce(F.crc32(text), F.lit(0)).cast("long").alias("text_crc32"))
+    return interleave(sized).select(
+        "document.doc_id", "document.size", "document.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document, and the rank of the quarter drawn to resemble the benchmark."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
