@@ -55,8 +55,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> tagging.Tagger:
     """Fitted on the labelled documents outside the held-out fold."""
-    known = labels.where((fold("doc_id", 5) != 0) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return tagging.train(documents.select("doc_id", "text").join(known, "doc_id"))
+    return tagging.train(documents, labels.where(fold("doc_id", 5) != 0))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

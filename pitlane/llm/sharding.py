@@ -21,7 +21,7 @@ from pitlane.llm.ranking import positions
 SHARDS = 16
 
 #: Rows that one task sorts, on average.
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 2_000
 
 
 def _place(seed: int, value: Column | str) -> Column:

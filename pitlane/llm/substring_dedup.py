@@ -10,18 +10,20 @@ may be equal are first brought together by content:
 2. Names that a single document holds are settled.  Segments with shared names are sent
    to the task of their name, equal ones once per chunk of documents.  Where a passage of
    many documents begins or ends, each segment also holds text of its own document; so
-   segments of names with more than MOST_SEGMENTS are split into their windows, and each
-   window is named by a hash of all its bytes.
+   segments of names with more than MOST_SEGMENTS are split into their windows, and of
+   each window only a 128-bit fingerprint is sent, once per chunk.
 3. There, a suffix array over the distinct segments of a name puts equal windows next to
-   each other, and the smallest document id of each run of equal windows is found.
+   each other, and the smallest document id of each run of equal windows is found.  For
+   fingerprints, sorting does the same.
 4. One bit per window returns to the documents, where covered bytes are removed.
 
-Everything is exact: hashes only decide what is compared.  Documents are dealt to chunks
+Hashes of names only decide what is compared.  Documents are dealt to chunks
 of bounded size, and a window that many documents hold reaches a task once per chunk, or
 within at most MOST_SEGMENTS segments.
 
 Defined results: null counts as empty; texts shorter than ``length`` stay; rows that
-share an id are never repeats of one another, and a repeat within one document stays.
+share an id, or have none, are never repeats of one another, and a repeat within one
+document stays.  Rows without an id come before all others.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ from pitlane.llm.suffix_array import suffix_array
 
 LENGTH = 50
 
+#: Stands for a missing id, below all others.
+NO_ID = -(2**63)
+
 #: Bytes hashed at each position; long enough to be rare unless text repeats.
 ANCHOR = 24
 
@@ -49,6 +54,10 @@ MOST_SEGMENTS = 250
 #: Text bytes of a chunk of documents, and of the text whose names one task compares.
 CHUNK_BYTES, NAMES_BYTES = 4 << 20, 32 << 20
 
+#: What the tasks that compare segments get from each chunk.
+SEGMENTS = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), ("names", pa.binary()), ("ids", pa.binary()),
+                      ("contents", pa.list_(pa.binary())), ("prints", pa.binary()), ("print_ids", pa.binary())])
+
 
 class Chunk:
     """The segments of a chunk's documents, the same whenever it is built anew."""
@@ -127,22 +136,25 @@ class Chunk:
                 crowded[positions] = bits[len(positions):]
         kept = np.flatnonzero(self.shared[self.which])
         split = crowded[self.which[kept]]
-        pieces = np.where(split, self.counts[kept], 1)
-        which, split = np.repeat(kept, pieces), np.repeat(split, pieces)
-        self.starts = self.starts[which] + np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        self.rows, self.counts, self.names = self.rows[which], np.where(split, 1, self.counts[which]), self.names[which]
-        self.names[split] = self._whole_names(self.starts[split])
-
-    def _whole_names(self, starts: np.ndarray) -> np.ndarray:
-        """A hash of all bytes of the windows at the given places."""
-        names = np.zeros(len(starts), np.uint64)
+        which = np.repeat(kept[split], self.counts[kept[split]])
+        before = np.cumsum(self.counts[kept[split]]) - self.counts[kept[split]]
+        self.window_starts = self.starts[which] + np.arange(len(which)) - np.repeat(before, self.counts[kept[split]])
+        self.window_ids = self.ids[self.rows[which]]
+        self.group, self.prints, self.least = by_print(self._prints(self.window_starts), self.window_ids)
+        self.print_task = (self.prints[:, 0] % np.uint64(self.tasks)).astype(np.int64)
+        kept = kept[~split]
+        self.starts, self.rows, self.counts, self.names = self.starts[kept], self.rows[kept], self.counts[kept], self.names[kept]
+
+    def _prints(self, starts: np.ndarray) -> np.ndarray:
+        """Fingerprints of 128 bits of the windows at the given places."""
+        prints = np.zeros((len(starts), 2), np.uint64)
         if len(starts):
             word = np.ndarray((len(self.raw) - 7,), "<u8", self.raw, strides=(1,))
             for k in (*range(0, self.length - 8, 8), self.length - 8):
-                names ^= word[starts + k]
-                names *= np.uint64(0x9E3779B97F4A7C15)
-                names ^= names >> np.uint64(32)
-        return names
+                prints ^= word[starts + k][:, None]
+                prints *= np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+                prints ^= prints >> np.array([32, 29], np.uint64)
+        return prints
 
     def segments_by_task(self) -> tuple[np.ndarray, np.ndarray, dict[int, list[tuple[bytes, int]]]]:
         """The kept segments: the task of each, its place among the distinct ones there, and
@@ -161,13 +173,34 @@ class Chunk:
             places[k] = place
         return owners, places, tasks
 
+    def for_comparison(self, number: int) -> pa.Table:
+        """What each task gets from this chunk: its distinct segments, and the fingerprints of its windows."""
+        _, _, found = self.segments_by_task()
+        out = []
+        for task in sorted({*found, *self.print_task.tolist()}):
+            own, windows = found.get(task, []), self.print_task == task
+            at = np.array([segment for _, segment in own], np.int64)
+            out.append({
+                "chunk": number, "task": task, "names": (self.names[at] >> np.uint64(32)).astype(np.uint32).tobytes(),
+                "ids": self.ids[self.rows[at]].astype(np.int64).tobytes(), "contents": [content for content, _ in own],
+                "prints": self.prints[windows].tobytes(), "print_ids": self.least[windows].astype(np.int64).tobytes()})
+        return pa.Table.from_pylist(out, SEGMENTS)
+
     def repeated(self, answers: pa.Table) -> np.ndarray:
         """Which bytes lie in a window that starts in a document with a smaller id."""
         whose, places, tasks = self.segments_by_task()
         masks = {row["task"]: np.frombuffer(row["bits"], np.uint64) for row in answers.to_pylist() if row["kind"] == "windows"}
         edge = np.zeros(len(self.raw) + 1, np.int64)
+        earlier = np.zeros(len(self.prints), bool)
+        for row in answers.to_pylist():
+            if row["kind"] == "prints":
+                own = np.flatnonzero(self.print_task == row["task"])
+                earlier[own] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=len(own)).astype(bool)
+        at = self.window_starts[earlier[self.group] | (self.least[self.group] < self.window_ids)]
+        edge[at] += 1  # windows at one place belong to one segment, so places don't repeat
+        edge[at + self.length] -= 1
         if not len(whose):
-            return edge[:-1] > 0
+            return np.cumsum(edge)[:-1] > 0
         mask, owner = np.zeros(len(whose), np.uint64), np.zeros(len(whose), np.int64)
         for task, own in tasks.items():
             here = whose == task
@@ -182,6 +215,18 @@ class Chunk:
         return np.cumsum(edge)[:-1] > 0
 
 
+def by_print(prints: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The group of equal fingerprints that each belongs to, and each group's fingerprint and smallest id."""
+    if not len(ids):
+        return np.zeros(0, np.int64), prints, ids
+    order = np.lexsort(prints.T)
+    ordered = prints[order]
+    new = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
+    group = np.empty(len(order), np.int64)
+    group[order] = np.cumsum(new) - 1
+    return group, ordered[new], np.minimum.reduceat(ids[order], np.flatnonzero(new))
+
+
 def earlier_windows(contents: list[bytes], ids: list[int], length: int) -> list[int]:
     """For distinct segments of one name, with the smallest id each: a bit for every window
     that also stands in a segment with a smaller id."""
@@ -219,7 +264,8 @@ def _shared_names(table: pa.Table) -> pa.Table:
 def _compared_windows(table: pa.Table, length: int) -> pa.Table:
     """For the segments of one task: which windows stand in documents with smaller ids."""
     first: dict[int, dict[bytes, int]] = {}
-    rows = [(np.frombuffer(r["names"], np.uint32).tolist(), np.frombuffer(r["ids"], np.int64).tolist(), r["contents"]) for r in table.to_pylist()]
+    rows = [(np.frombuffer(r["names"], np.uint32).tolist(), np.frombuffer(r["ids"], np.int64).tolist(), r["contents"])
+            for r in table.select(["names", "ids", "contents"]).to_pylist()]
     for names, ids, contents in rows:
         for name, own, content in zip(names, ids, contents, strict=True):
             known = first.setdefault(name, {})
@@ -228,20 +274,28 @@ def _compared_windows(table: pa.Table, length: int) -> pa.Table:
     every = (1 << MOST_WINDOWS) - 1
     bits = [np.array([every if first[name][content] < own else masks[name][content] for name, own, content in zip(*row, strict=True)], np.uint64).tobytes()
             for row in rows]
-    return pa.table({"chunk": table["chunk"], "task": table["task"], "kind": ["windows"] * len(rows), "bits": pa.array(bits, pa.binary())})
+    prints = [np.frombuffer(x.as_py(), np.uint64).reshape(-1, 2) for x in table["prints"]]
+    own = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["print_ids"]])
+    group, _, least = by_print(np.concatenate(prints), own)
+    earlier = np.split(least[group] < own, np.cumsum([len(x) for x in prints])[:-1])
+    bits += [np.packbits(x).tobytes() for x in earlier]
+    return pa.table({"chunk": [*table["chunk"].to_pylist()] * 2, "task": [*table["task"].to_pylist()] * 2,
+                     "kind": ["windows"] * len(rows) + ["prints"] * len(rows), "bits": pa.array(bits, pa.binary())})
 
 
-def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, carry: tuple[str, ...] = (),
+                   whole_characters: bool = False) -> DataFrame:
     """Remove repeated strings of ``length`` bytes from all documents but the first.
 
+    With ``whole_characters``, a character of which a byte is removed goes entirely.
     Returns the key, the ``carry`` columns, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
     of removed bytes) and ``kept`` (the remaining bytes).
     """
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks, tasks = math.ceil(size / CHUNK_BYTES) or 1, math.ceil(size / NAMES_BYTES) or 1
     carried = F.struct(F.lit(None).cast("int").alias("_"), *carry).alias("carried")
-    dealt = documents.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("bytes"), carried,
-                             F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(chunks)).alias("chunk"))
+    dealt = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).cast("binary").alias("bytes"), carried,
+                             F.pmod(F.xxhash64(F.col(key).cast("long"), F.lit(1)), F.lit(chunks)).alias("chunk"))
     by_chunk = dealt.groupBy("chunk")
 
     def send_names(table: pa.Table) -> pa.Table:
@@ -254,22 +308,21 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     def send_segments(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
-            return pa.table({"chunk": [], "task": [], "names": [], "ids": [], "contents": []}, segments)
+            return SEGMENTS.empty_table()
         chunk = Chunk(table, length, tasks)
         chunk.learn(answers)
-        _, _, found = chunk.segments_by_task()
-        at = {task: np.array([segment for _, segment in own]) for task, own in found.items()}
-        return pa.table({
-            "chunk": [table["chunk"][0].as_py()] * len(found), "task": list(found),
-            "names": [(chunk.names[at[task]] >> np.uint64(32)).astype(np.uint32).tobytes() for task in found],
-            "ids": [chunk.ids[chunk.rows[at[task]]].astype(np.int64).tobytes() for task in found],
-            "contents": [[content for content, _ in own] for own in found.values()]}, segments)
+        return chunk.for_comparison(table["chunk"][0].as_py())
 
     def apply(table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(table, length, tasks)
         chunk.learn(answers)
         gone = chunk.repeated(answers)
         raw = np.frombuffer(chunk.raw, np.uint8)
+        if whole_characters and len(raw):
+            character = np.cumsum((raw & 0xC0) != 0x80)
+            touched = np.zeros(character[-1] + 1, bool)
+            touched[character[gone]] = True
+            gone = touched[character]
         kept, removed, spans = [], [], []
         for end, count in zip(chunk.ends.tolist(), chunk.sizes.tolist(), strict=True):
             own = gone[end - count:end]
@@ -277,16 +330,17 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
             kept.append(chunk.raw[end - count:end] if n == 0 else raw[end - count:end][~own].tobytes())
             removed.append(n)
             spans.append(int(own[:1].sum()) + int((own[1:] & ~own[:-1]).sum()))
-        return pa.table({"id": pa.array(chunk.ids, pa.int64()), "carried": table["carried"].take(pa.array(chunk.order, pa.int64())),
+        carried = table["carried"].take(pa.array(chunk.order, pa.int64()))
+        carried = carried.cast(pa.struct([(part.name, part.type) for part in carried.type]))  # any column may be null
+        return pa.table({"id": pa.array(chunk.ids, pa.int64()), "carried": carried,
                          "n_bytes": pa.array(chunk.sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                          "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
-    segments = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), ("names", pa.binary()), ("ids", pa.binary()), ("contents", pa.list_(pa.binary()))])
     answer = "chunk long, task long, kind string, bits binary"
     names = by_chunk.applyInArrow(send_names, "chunk long, task long, names binary, counts binary").groupBy("task").applyInArrow(_shared_names, answer)
-    compared = (by_chunk.cogroup(names.groupBy("chunk")).applyInArrow(send_segments, "chunk long, task long, names binary, ids binary, contents array<binary>")
+    compared = (by_chunk.cogroup(names.groupBy("chunk")).applyInArrow(send_segments, "chunk long, task long, names binary, ids binary, contents array<binary>, prints binary, print_ids binary")
                 .groupBy("task").applyInArrow(lambda t: _compared_windows(t, length), answer))
     carried_type = dealt.schema["carried"].dataType.simpleString()
     out = by_chunk.cogroup(names.unionByName(compared).groupBy("chunk")).applyInArrow(
         apply, f"id long, carried {carried_type}, n_bytes long, n_removed long, n_spans long, kept binary")
-    return out.select(F.col("id").alias(key), *(F.col(f"carried.{name}") for name in carry), "n_bytes", "n_removed", "n_spans", "kept")
+    return out.select(F.nullif("id", F.lit(NO_ID)).alias(key), *(F.col(f"carried.{name}") for name in carry), "n_bytes", "n_removed", "n_spans", "kept")

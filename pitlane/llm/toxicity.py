@@ -30,11 +30,14 @@ from pyspark.sql import functions as F
 from pitlane.llm.words import MATCH_WORD, blank_separated, sums_by_text
 
 #: The classifier is fitted on at most so many labelled documents of each class, chosen
-#: by a hash of their id, and on documents of at most so many bytes.
-MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 1000, 1500, 20_000
+#: by a hash of their id, and on at most so many bytes of text in all.
+MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 2500, 5000, 32 << 20
 
 #: Lengths of the word beginnings that are features beside the whole word.
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 7, 8)
+
+#: Words of a piece into which long texts are cut for learning, so that all chains advance together.
+PIECE = 256
 
 _WORD = re.compile(MATCH_WORD)
 
@@ -115,23 +118,26 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40, totals: tuple[int
     truth = (marked[codes] & np.repeat(label == 1, lengths)).astype(float)
 
     starts = np.cumsum(lengths) - lengths
-    first = np.zeros(len(codes) + 1, bool)
-    first[starts] = True
-    inner = np.flatnonzero(~first[:-1])  # words with a word before them
+    first = np.arange(len(codes)) - np.repeat(starts, lengths)
+    first = first % PIECE == 0
+    pieces = np.diff(np.append(np.flatnonzero(first), len(codes)))
+    inner = np.flatnonzero(~first).astype(np.int32)  # words with a word before them
+    by_pair = by_token[inner]
     seen = np.zeros((2, 2))
-    np.add.at(seen, (truth[inner - 1].astype(int), truth[inner].astype(int)), by_token[inner])
+    np.add.at(seen, (truth[inner - 1].astype(int), truth[inner].astype(int)), by_pair)
 
     weights, bias, transitions = np.zeros(len(names)), -4.0, np.zeros((2, 2))
     pace = [np.full(len(names), 1e-6), 1e-6, np.full((2, 2), 1e-6)]
     for _ in range(rounds):
         by_word = bias + np.bincount(pairs[:, 0], weights[pairs[:, 1]], len(forms))
         emission = by_word[codes]
-        toxic, forward, backward = marginals(emission, lengths, transitions)
+        toxic, forward, backward = marginals(emission, pieces, transitions)
         missing = np.bincount(codes, by_token * (truth - toxic), len(forms))
         after = np.exp(np.clip(emission[inner], -30, 30)) * backward[inner]
-        joint = np.stack([np.ones(len(inner)), after, forward[inner - 1], forward[inner - 1] * after])
-        joint *= np.exp(transitions).reshape(4, 1)
-        expected = (joint / joint.sum(0) @ by_token[inner]).reshape(2, 2)
+        before = forward[inner - 1]
+        step = np.exp(transitions)
+        clean = by_pair / (step[0, 0] + step[0, 1] * after + step[1, 0] * before + step[1, 1] * before * after)  # both words clean, before its step
+        expected = step * [[clean.sum(), clean @ after], [clean @ before, (clean * before) @ after]]
         slopes = [
             np.bincount(pairs[:, 1], missing[pairs[:, 0]], len(names)) - 0.01 * weights,
             missing.sum() - 0.01 * bias,
@@ -173,7 +179,7 @@ def _signs(forms: list[list[str]], codes: np.ndarray, lengths: np.ndarray, label
     if not 0 < kept_toxic < kept:
         return set()
     base = kept_toxic / kept
-    needed = math.log(len(in_all) + 1) + math.log(1000)  # at most one false feature in a thousand fits
+    needed = math.log(len(in_all) + 1) + math.log(4)  # at most one false feature in four fits
     clean = weight[label == 0][0] / weight[label == 1][0]  # toxic documents that one clean document weighs
     return {
         name for name, n in in_toxic.items()
@@ -216,18 +222,30 @@ def score_batch(texts: pa.Array, model: Tagger, spans: bool = True) -> pa.Array:
         ["score", "spans"])
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Tagger:
-    """Fit on a bounded sample of the rows with label 0 or 1 and a text.
+def train(documents: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Tagger:
+    """Fit on a bounded sample of the documents that ``labels`` marks with 0 or 1.
 
-    The sample has at most MAX_TOXIC and MAX_CLEAN rows, whole texts of at most
-    MAX_TRAINING_BYTES bytes, in the order of a hash of the key and the text.  Both classes
-    are weighted by their numbers among all rows, so the sample's limits don't shift scores.
+    The sample has at most MAX_TOXIC and MAX_CLEAN documents, whole texts, in the order of a
+    hash of the key; it ends early where the texts would exceed MAX_TRAINING_BYTES together.
+    Both classes are weighted by their numbers among all labelled documents, so the sample's
+    limits don't shift scores.  Only the texts of the sample leave the table.
     """
-    totals = dict(labelled.where(F.col(text).isNotNull()).groupBy(F.col(label).cast("int")).count().collect())
-    known = labelled.where(F.octet_length(text) <= MAX_TRAINING_BYTES).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(F.col(key), F.col(text)).alias("place"))
-    rows = known.where("label = 1").orderBy("place", "text").limit(MAX_TOXIC).collect()
-    rows += known.where("label = 0").orderBy("place", "text").limit(MAX_CLEAN).collect()
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("label")).join(documents.select(key), key)
+    totals = dict(known.groupBy("label").count().collect())
+    place = F.xxhash64(key)
+    chosen = []
+    for value, most in ((1, MAX_TOXIC), (0, MAX_CLEAN)):
+        share = math.ceil(2e6 * most / totals.get(value, 1))  # in millionths, twice as many as needed, so that few rows are sorted
+        rows = known.where((F.col("label") == value) & (F.pmod(place, F.lit(1_000_000)) < share))
+        chosen += rows.select(place.alias("place"), key, "label").distinct().orderBy("place", key).limit(most).collect()
+    sample = F.broadcast(documents.sparkSession.createDataFrame(chosen, known.select(place.alias("place"), key, "label").schema))
+    found = documents.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")).join(sample, key)
+    kept, size = [], 0
+    for row in found.select(key, F.octet_length("text").alias("size"), "place").orderBy("place", "size").collect():
+        size += row.size
+        if size <= MAX_TRAINING_BYTES:
+            kept.append(row[0])
+    rows = found.where(F.col(key).isin(kept)).select("text", "label", "place").collect()
     rows.sort(key=lambda row: (row.place, row.text))
     return fit([row.text for row in rows], [row.label for row in rows], totals=(totals.get(0, 0), totals.get(1, 0)))
 

@@ -118,12 +118,17 @@ def test_a_passage_of_many_documents_makes_no_large_group(monkeypatch):
     names = {"chunk": [0], "task": [0], "names": [(chunk.distinct[at] >> np.uint64(32)).astype(np.uint32).tobytes()]}
     counts = np.minimum(np.bincount(chunk.which), 255).astype(np.uint8)
     chunk.learn(substring_dedup._shared_names(pa.table(names | {"counts": [counts[at].tobytes()]})))
-    own = chunk.segments_by_task()[2][0]
-    segments = np.array([k for _, k in own])
-    substring_dedup._compared_windows(pa.table({
-        "chunk": [0], "task": [0], "names": [(chunk.names[segments] >> np.uint64(32)).astype(np.uint32).tobytes()],
-        "ids": [chunk.ids[chunk.rows[segments]].tobytes()], "contents": [[content for content, _ in own]]}), 50)
-    assert max(sizes) <= substring_dedup.MOST_SEGMENTS
+    substring_dedup._compared_windows(chunk.for_comparison(0), 50)
+    assert len(chunk.prints) > 100
+    assert max(sizes, default=0) <= substring_dedup.MOST_SEGMENTS
+
+
+def test_characters_are_cut_whole(spark):
+    """Made-up texts that share the second half of a character, and one that holds a replacement character."""
+    shared = "passage of more than fifty bytes that both texts hold, word for word"
+    rows = [(1, "\u00e9" + shared), (2, "a\ufffd\u0129" + shared + "z")]
+    out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), whole_characters=True)
+    assert {r.doc_id: bytes(r.kept).decode() for r in out.collect()} == {1: rows[0][1], 2: "a\ufffdz"}
 
 
 @pytest.mark.parametrize("chunk_bytes", [4 << 20, 20_000])

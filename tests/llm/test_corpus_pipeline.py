@@ -46,3 +46,26 @@ def test_no_documents(spark):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_nothing_is_lost_on_odd_rows(spark):
+    """Made-up rows: no id, repeated ids and rows, replacement characters, columns named like results."""
+    names = ["kept", "n_bytes", "n_removed", "n_spans", "copy", "document", "key", "found", "missing", "shard"]
+    passage = plain("passage", 30)
+    rows = [(k, plain(k) + "\ufffd") for k in range(30)]
+    rows += [(None, plain("a")), (None, plain("b")), (7, plain("another text of 7")), (8, rows[8][1]), (40, passage), (41, f"\ufffd {passage}\ufffd é {plain(41)}"), (42, None), (43, "")]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"{name} string" for name in names)
+    docs = spark.createDataFrame([(*row, "s", *names) for row in rows], schema)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    expected = sorted({(row[0], f"\ufffd \ufffd é {plain(41)}" if row[0] == 41 else row[1]) for row in rows}, key=str)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder).checkpoint()
+        found = docs.collect()
+        assert docs.columns == ["doc_id", "text", "source", *names]
+        assert all(tuple(row)[3:] == tuple(names) for row in found)
+    assert sorted(((row.doc_id, row.text) for row in found), key=str) == expected
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    assert mixed.columns == [*docs.columns, "_copy"]
+    assert {(row.doc_id, row.text) for row in mixed.collect()} == {row for row in expected if row[1]}

@@ -33,7 +33,7 @@ def expected(rows, shards):
     return out
 
 
-@pytest.mark.parametrize("rows_per_task", [40, 100_000])
+@pytest.mark.parametrize("rows_per_task", [40, 2_000])
 def test_equals_sorting_all_rows(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr(sharding, "ROWS_PER_TASK", rows_per_task)
     rows = [(k, "hot" if k % 3 == 0 else None if k % 50 == 1 else f"s{k % 7}" if k % 2 else f"single{k}", "x") for k in range(1000)]

@@ -138,7 +138,8 @@ def test_tagger_finds_held_out_toxic_texts_and_their_words(spark, odd_texts):
 
 
 def test_training_needs_both_classes(spark):
-    model = tagging.train(spark.createDataFrame([(1, "a b", 0)], "doc_id long, text string, toxic int"))
+    documents = spark.createDataFrame([(1, "a b", 0)], "doc_id long, text string, toxic int")
+    model = tagging.train(documents, documents)
     assert [r.t.score < 0.01 for r in frame(spark, ["a b"]).select(tagging.toxicity(spark, model).alias("t")).collect()] == [True]
     assert tagging.fit([], []).slope == 0
 
@@ -149,7 +150,8 @@ def test_limits_of_the_sample_do_not_make_clean_texts_toxic(spark, monkeypatch):
     for k in range(1000):
         plain = " ".join(f"w{(k * 7 + j * j * (k % 13 + 1)) % 211}" for j in range(40))
         rows.append((k, plain + (" snarf" if k < 300 else " kind"), int(k < 100)))  # two of three texts with the word are clean
-    model = tagging.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = tagging.train(documents, documents)
     scores = [r.t.score for r in frame(spark, [t for _, t, _ in rows]).select(tagging.toxicity(spark, model).alias("t")).collect()]
     assert max(scores) < 0.5
     assert sum(scores) == pytest.approx(100, rel=0.2)
