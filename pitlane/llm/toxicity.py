@@ -31,7 +31,7 @@ from pitlane.llm.words import MATCH_WORD, blank_separated, sums_by_text
 
 #: The classifier is fitted on at most so many labelled documents of each class, chosen
 #: by a hash of their id, and on at most so many bytes of text in all.
-MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 2500, 5000, 32 << 20
+MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 2500, 3000, 24 << 20
 
 #: Lengths of the word beginnings that are features beside the whole word.
 STEMS = (4, 5, 6, 7, 8)
@@ -104,21 +104,24 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40, totals: tuple[int
     if share in (0.0, 1.0):
         return Tagger(intercept=math.log((share + 1e-12) / (1 - share + 1e-12)))
     distinct, codes, lengths = blank_separated(pa.array(texts, pa.string()))
-    forms = [features(word) for word in distinct.to_pylist()]
+    codes = codes.astype(np.int32)  # small types, as the whole sample is held at once
+    shared: dict[str, str] = {}
+    forms = [tuple(shared.setdefault(f, f) for f in features(word.as_py())) for word in distinct]  # each string is held once
+    del shared
     label = np.array(labels)
     sampled = np.bincount(label, minlength=2)
     of_class = np.array(totals or sampled) / sampled
     weight = (of_class * len(label) / (of_class * sampled).sum())[label]  # one on average
-    by_token = np.repeat(weight, lengths)
+    by_token = np.repeat(weight.astype(np.float32), lengths)
     signs = _signs(forms, codes, lengths, label, weight)
     names = {name: k for k, name in enumerate(sorted({f for form in forms for f in form if f in signs}))}
     pairs = np.array([(w, names[f]) for w, form in enumerate(forms) for f in form if f in names], np.int64).reshape(-1, 2)
     marked = np.zeros(len(forms), bool)
     marked[pairs[:, 0]] = True
-    truth = (marked[codes] & np.repeat(label == 1, lengths)).astype(float)
+    truth = (marked[codes] & np.repeat(label == 1, lengths)).astype(np.float32)
 
     starts = np.cumsum(lengths) - lengths
-    first = np.arange(len(codes)) - np.repeat(starts, lengths)
+    first = np.arange(len(codes), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
     first = first % PIECE == 0
     pieces = np.diff(np.append(np.flatnonzero(first), len(codes)))
     inner = np.flatnonzero(~first).astype(np.int32)  # words with a word before them
@@ -130,12 +133,12 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40, totals: tuple[int
     pace = [np.full(len(names), 1e-6), 1e-6, np.full((2, 2), 1e-6)]
     for _ in range(rounds):
         by_word = bias + np.bincount(pairs[:, 0], weights[pairs[:, 1]], len(forms))
-        emission = by_word[codes]
+        emission = by_word.astype(np.float32)[codes]
         toxic, forward, backward = marginals(emission, pieces, transitions)
         missing = np.bincount(codes, by_token * (truth - toxic), len(forms))
         after = np.exp(np.clip(emission[inner], -30, 30)) * backward[inner]
         before = forward[inner - 1]
-        step = np.exp(transitions)
+        step = np.exp(transitions).astype(np.float32)
         clean = by_pair / (step[0, 0] + step[0, 1] * after + step[1, 0] * before + step[1, 1] * before * after)  # both words clean, before its step
         expected = step * [[clean.sum(), clean @ after], [clean @ before, (clean * before) @ after]]
         slopes = [
@@ -147,11 +150,11 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40, totals: tuple[int
         moves = [s / np.sqrt(p) for s, p in zip(slopes, pace, strict=True)]
         weights, bias, transitions = weights + moves[0], bias + moves[1], transitions + moves[2]
     by_word = bias + np.bincount(pairs[:, 0], weights[pairs[:, 1]], len(forms))
-    intercept, slope = _calibrated(evidence(marginals(by_word[codes], lengths, transitions)[0], lengths), label, weight)
+    intercept, slope = _calibrated(evidence(marginals(by_word.astype(np.float32)[codes], lengths, transitions)[0], lengths), label, weight)
     return Tagger({f: float(weights[k]) for f, k in names.items()}, float(bias), transitions, intercept, slope)
 
 
-def _signs(forms: list[list[str]], codes: np.ndarray, lengths: np.ndarray, label: np.ndarray, weight: np.ndarray) -> set[str]:
+def _signs(forms: list[tuple[str, ...]], codes: np.ndarray, lengths: np.ndarray, label: np.ndarray, weight: np.ndarray) -> set[str]:
     """Features that mark toxic documents beyond chance, and by weight hardly any others.
 
     Copies of a document would lend their rare words false weight, so of documents that

@@ -68,4 +68,4 @@ def test_nothing_is_lost_on_odd_rows(spark):
     assert sorted(((row.doc_id, row.text) for row in found), key=str) == expected
     mixed = corpus_pipeline.mix_sources(spark, docs, folder)
     assert mixed.columns == [*docs.columns, "_copy"]
-    assert {(row.doc_id, row.text) for row in mixed.collect()} == {row for row in expected if row[1]}
+    assert {(row.doc_id, row.text) for row in mixed.collect()} == set(expected)
