@@ -1,34 +1,35 @@
 """Each typed (silver) and serving (gold) table as a query over a raw source.
 
 These take ``(spark, source)``, where ``source`` is the raw source folder or a
-``Tables``.  Each refresh writes the whole table to a folder of its own and returns
-the rows written, so a table handed out earlier stays readable, and a refresh that
-stops halfway leaves nothing but an unused folder.
+``Tables``.  Each refresh replaces the table in the source's store, where ``Store.table``
+reads it by name, and returns its rows.  A table handed out earlier stays readable, and a
+refresh that stops halfway leaves nothing but an unused folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlane.operators import gold as G
 from pitlane.operators import silver as S
-from pitlane.plans.pipeline import by_season, check_driver_order, conform, detail_layout
+from pitlane.plans.pipeline import check_driver_order, conform
+from pitlane.plans.store import Store
 from pitlane.schemas import GOLD_SCHEMAS, SILVER_KEYS, SILVER_SCHEMAS
 from pitlane.session import default_location
 from pitlane.sources.tables import tables_of
 
 
-def _refreshed(spark: SparkSession, source, name: str, df: DataFrame, layout=None) -> DataFrame:
-    """Write the table, checked against its declared schema, to a new folder and return its rows."""
-    conform(df, name, (SILVER_SCHEMAS | GOLD_SCHEMAS)[name])
-    folder = f"{default_location(spark, 'tables', tables_of(spark, source).raw_dir)}/{name}/{uuid.uuid4().hex}"
-    (layout(df.write) if layout else df.write).parquet(folder)
+def _refreshed(spark: SparkSession, source, name: str, df: DataFrame, season: Column | None = None) -> DataFrame:
+    """Replace the stored table by ``df``, checked against its declared schema, and return its rows."""
+    store = Store(spark, default_location(spark, "tables", tables_of(spark, source).raw_dir))
+    store.put(name, conform(df, name, (SILVER_SCHEMAS | GOLD_SCHEMAS)[name]), season)
     if name == "gold_head_to_head_stats":
-        check_driver_order(spark, folder)
-    return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+        check_driver_order(store.table(name))
+    store.commit()
+    return store.table(name)
 
 
 def _typed(spark: SparkSession, source, name: str) -> DataFrame:
@@ -115,7 +116,7 @@ def gold_race_qualifying(spark: SparkSession, source) -> DataFrame:
 
 
 def gold_race_results_detail(spark: SparkSession, source) -> DataFrame:
-    return _refreshed(spark, source, "gold_race_results_detail", detail_layout(G.gold_race_results_detail(tables_of(spark, source))), by_season)
+    return _refreshed(spark, source, "gold_race_results_detail", G.gold_race_results_detail(tables_of(spark, source)), F.col("season"))
 
 
 def gold_head_to_head_stats(spark: SparkSession, source) -> DataFrame:

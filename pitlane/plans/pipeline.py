@@ -137,22 +137,20 @@ def build_silver(spark: SparkSession, raw_dir: str, silver_dir: str | None = Non
 # gold
 # --------------------------------------------------------------------------
 def detail_layout(df: DataFrame) -> DataFrame:
-    """Race results detail: range-partitioned on (season, raceId) so each task writes
-    a contiguous slice, and sorted by raceId, driverId within each file."""
-    return df.repartitionByRange("season", "raceId").sortWithinPartitions(
-        "season", "raceId", "driverId"
-    )
+    """Race results detail: each season dealt to a few tasks by race, and sorted by race and
+    driver within each file.  Hashing needs no look at the rows first, as ranges would."""
+    return df.repartition("season", F.pmod(F.xxhash64("raceId"), F.lit(4))).sortWithinPartitions("season", "raceId", "driverId")
 
 
 class DriverOrderError(ValueError):
     """A teammate pair of the head-to-head table does not name the smaller driver id first."""
 
 
-def check_driver_order(spark: SparkSession, path: str) -> None:
+def check_driver_order(written: DataFrame) -> None:
     """Raise ``DriverOrderError`` if the written head-to-head table breaks its driver order."""
-    wrong = spark.read.schema(GOLD_SCHEMAS["gold_head_to_head_stats"]).parquet(path).where("driverAId >= driverBId").count()
+    wrong = written.where("driverAId >= driverBId").count()
     if wrong:
-        raise DriverOrderError(f"{wrong} rows of {path} do not have driverAId < driverBId")
+        raise DriverOrderError(f"{wrong} rows of the head-to-head table do not have driverAId < driverBId")
 
 
 def by_season(writer):
@@ -194,7 +192,7 @@ def build_gold(
             df = build(t)
         rows.append((name, write_observed(conform(df, name, GOLD_SCHEMAS[name]), path, writer)))
         if name == "gold_head_to_head_stats":
-            check_driver_order(spark, path)
+            check_driver_order(spark.read.schema(GOLD_SCHEMAS[name]).parquet(path))
     return _report(spark, rows, "table_name string, row_count bigint")
 
 

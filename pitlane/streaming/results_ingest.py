@@ -1,26 +1,27 @@
 """Streaming ingest of raw result files into the typed results table.
 
-Raw result files are read as a Structured Streaming file source.  Each
-micro-batch is typed and merged into the sink by result id, newest delivery
-winning (``upsert_results``), so a row that arrives late with an older
-``ingested_at`` never replaces a newer one.
-
-The sink is a Parquet table partitioned by ``epoch``: micro-batch N reads the
-snapshot of the latest earlier epoch, merges its rows and writes snapshot N
-with dynamic partition overwrite.  Replaying an epoch after a failure
-rewrites the same partition with the same rows, and a half-finished write is
-never visible (Spark only moves committed files into the partition).  Together
-with the stream checkpoint this gives a restart without lost or doubled rows.
-Readers take the newest epoch.
+Raw result files are read as a Structured Streaming file source.  Each micro-batch is
+typed and appended to the sink as it is: a delta of about the batch's own size, kept by
+range of result ids.  Readers choose the newest delivery of each result, so a row that
+arrives late with an older ``ingested_at`` never replaces a newer one.
+
+``compact`` merges the deltas of the ranges that have new ones, so that readers don't meet
+ever more files.  It runs apart from the stream and may run beside it: what it merged stays
+where it is, and readers skip it once the merged rows are complete.
+
+Every write goes to partitions of its own epoch with dynamic overwrite.  Replaying an epoch
+after a failure rewrites the same partitions with the same rows, and a half-finished write
+is never visible.  Together with the stream checkpoint this gives a restart without lost or
+doubled rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pitlane.operators.audit import typed_results_with_delivery, upsert_results
+from pitlane.operators.audit import typed_results_with_delivery
 from pitlane.operators.silver import SILVER_RESULT_COLUMNS
 from pitlane.schemas import raw_schema
 from pitlane.session import default_location
@@ -35,46 +36,58 @@ _STATE_SCHEMA = (
 )
 
 
-def _read_snapshots(spark: SparkSession, sink: str) -> DataFrame | None:
+_PARTITIONS = "id_range bigint, epoch bigint, merged boolean"
+
+#: Result ids of one range.
+RANGE = 1_000_000
+
+
+def _append(rows: DataFrame, sink: str, epoch: Column, merged: bool) -> None:
+    """Write rows to the partitions of their id range and epoch."""
+    placed = rows.withColumn("id_range", F.floor(F.col("result_id") / RANGE)).withColumn("epoch", epoch.cast("bigint")).withColumn("merged", F.lit(merged))
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range", "epoch", "merged").parquet(sink)
+
+
+def _unmerged(spark: SparkSession, sink: str) -> DataFrame | None:
+    """Rows that count: per id range, the last merged ones and all deltas since (None: no sink yet)."""
     try:
-        return spark.read.parquet(sink)
+        rows = spark.read.schema(f"{_STATE_SCHEMA}, {_PARTITIONS}").parquet(sink)
     except AnalysisException:
         return None
+    last = rows.where("merged").groupBy("id_range").agg(F.max("epoch").alias("upto"))  # reads partition values only
+    return rows.join(last, "id_range", "left").where(
+        F.col("upto").isNull() | (F.col("epoch") > F.col("upto")) | (F.col("merged") & (F.col("epoch") == F.col("upto"))))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    order = Window.partitionBy("result_id").orderBy(F.col("ingested_at").desc_nulls_last(), F.col("epoch").desc(), "merged")
+    return rows.withColumn("_rn", F.row_number().over(order)).where("_rn = 1").drop("_rn")
+
 
+def latest_snapshot(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest delivery of each result, typed, with its delivery time."""
+    rows = _unmerged(spark, sink)
+    return spark.createDataFrame([], _STATE_SCHEMA) if rows is None else _newest(rows).drop("id_range", "epoch", "merged", "upto")
 
-def latest_snapshot(spark: SparkSession, sink: str, before_epoch: int | None = None) -> DataFrame:
-    """Rows of the newest committed epoch (optionally the newest before ``before_epoch``).
 
-    The epoch number is found from the partition listing (one number reaches
-    the driver); the rows are then read from that epoch's folder only, so a
-    micro-batch writing a new epoch never reads the folder it overwrites.
-    """
-    snaps = _read_snapshots(spark, sink)
-    newest = None
-    if snaps is not None:
-        if before_epoch is not None:
-            snaps = snaps.where(F.col("epoch") < F.lit(before_epoch))
-        newest = snaps.select("epoch").distinct().agg(F.max("epoch")).first()[0]
-    if newest is None:
-        return spark.createDataFrame([], _STATE_SCHEMA)
-    return spark.read.schema(_STATE_SCHEMA).parquet(f"{sink}/epoch={newest}")
+def compact(spark: SparkSession, sink: str) -> None:
+    """Merge the deltas of every id range that has new ones."""
+    rows = _unmerged(spark, sink)
+    if rows is None:
+        return
+    epochs = rows.groupBy("id_range").agg(F.max("epoch").alias("newest"), F.bool_or(~F.col("merged")).alias("has_deltas")).where("has_deltas")
+    # A delta that the stream adds meanwhile is newer than ``newest``, or as old and left out here.
+    due = rows.join(epochs.checkpoint(), "id_range").where("epoch <= newest")
+    _append(_newest(due).select(*SILVER_RESULT_COLUMNS, "ingested_at", "newest"), sink, F.col("newest"), merged=True)
 
 
-def merge_batch_into(sink: str):
-    """``foreachBatch`` function merging one micro-batch of raw rows into ``sink``."""
+def append_batch_to(sink: str):
+    """``foreachBatch`` function appending one micro-batch of raw rows to ``sink``."""
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_snapshot(spark, sink, before_epoch=epoch_id)
-        merged = upsert_results(previous, batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(sink)
-        )
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        _append(typed_results_with_delivery(batch), sink, F.lit(epoch_id), merged=False)
 
-    return merge
+    return append
 
 
 def stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -105,7 +118,7 @@ def start_results_stream(
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     stream = reader.parquet(folder)
-    writer = stream.writeStream.foreachBatch(merge_batch_into(sink)).option(
+    writer = stream.writeStream.foreachBatch(append_batch_to(sink)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -123,6 +136,6 @@ def results_stream_ingest(spark: SparkSession, source_dir: str, stream_dir: str
 
 
 __all__ = [
-    "latest_snapshot", "merge_batch_into", "start_results_stream", "results_stream_ingest",
+    "latest_snapshot", "append_batch_to", "compact", "start_results_stream", "results_stream_ingest",
     "typed_results_with_delivery",
 ]

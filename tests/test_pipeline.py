@@ -114,7 +114,6 @@ def test_command_line_quality_report(spark, sf0001, capsys):
 
 
 def test_head_to_head_order_is_checked_on_the_written_table(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pairs"
-    spark.createDataFrame([(1, 2), (3, 3)], "driverAId bigint, driverBId bigint").write.parquet(folder)
+    written = spark.createDataFrame([(1, 2), (3, 3)], "driverAId bigint, driverBId bigint")
     with pytest.raises(pipeline.DriverOrderError, match="1 rows"):
-        pipeline.check_driver_order(spark, folder)
+        pipeline.check_driver_order(written)
