@@ -14,7 +14,7 @@ size, at hashed places.
 Counts are gathered over all training documents.  The network is trained in numpy by
 truncated backpropagation, every training document once: each task trains on its own
 documents, and the weights are averaged between rounds.  The hidden state is carried from
-window to window: in scoring to the end of the document, however long it is.
+window to window, to the end of the document, however long it is.
 
 Defined results: null, empty and blank texts are an end and nothing else.  Without
 training documents every word is unknown.  Words are told apart by 64-bit hashes.
@@ -23,6 +23,7 @@ training documents every word is unknown.  Words are told apart by 64-bit hashes
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.words import blank_separated, sums_by_text
+from pitlane.session import shared_dir
 
 #: Text bytes of a chunk of documents, and of the text whose words one task counts.
 CHUNK_BYTES, COUNTS_BYTES = 8 << 20, 32 << 20
@@ -44,8 +46,6 @@ BRANCHES, BUCKETS = 32, 1024
 #: A token is its class plus this times its place in the class, counted from 1 (0: none).
 PLACE = 128
 
-#: In training, the state of longer documents starts anew after so many words.
-TRAINED_RUN = 1024
 RARE, END = 0, 1
 
 _END_HASH = np.uint64(1)
@@ -252,7 +252,7 @@ def _previous(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 def train(network: Network, sequences: list[np.ndarray], pace: float = 0.004) -> None:
     """One pass over the sequences by truncated backpropagation, with Adam's step sizes."""
-    tokens, begins, _ = in_lanes([s[k:k + TRAINED_RUN] for s in sequences for k in range(0, len(s), TRAINED_RUN)])
+    tokens, begins, _ = in_lanes(sequences)
     hidden, previous = np.zeros((tokens.shape[1], HIDDEN), np.float32), _previous(tokens, begins)
     mean, spread, round_ = np.zeros_like(network.flat), np.zeros_like(network.flat), 0
     for start in range(0, len(tokens), WINDOW):
@@ -282,24 +282,29 @@ def train(network: Network, sequences: list[np.ndarray], pace: float = 0.004) ->
             d_mixed = share @ network.children
             flat_into[at] += d_mixed * network.nodes[node, :HIDDEN]
             _add_rows(slopes.nodes, node, np.concatenate([d_mixed * flat_states[at], d_mixed], axis=1))
-        back = np.zeros_like(hidden)
-        inputs = np.zeros((len(kept), tokens.shape[1], 3 * HIDDEN), np.float32)
+        old, (update, reset, fresh, u) = np.stack([k[0] for k in kept]), (np.stack(x) for x in zip(*(k[2] for k in kept), strict=True))
+        to_fresh, to_reset = (1 - update) * (1 - fresh * fresh), u * reset * (1 - reset)
+        to_update = (old - fresh) * update * (1 - update)
+        back, through = np.zeros_like(hidden), np.zeros((len(kept), tokens.shape[1], 3 * HIDDEN), np.float32)
+        inputs = np.zeros_like(through)
         for k in range(len(kept) - 1, -1, -1):
-            old, _, (update, reset, fresh, u) = kept[k]
             back = back + into[k]
-            d_fresh = back * (1 - update) * (1 - fresh * fresh)
-            d_update = back * (old - fresh) * update * (1 - update)
-            d_reset = d_fresh * u * reset * (1 - reset)
-            inputs[k] = np.concatenate([d_update, d_reset, d_fresh], axis=1)
-            through = np.concatenate([d_update, d_reset, d_fresh * reset], axis=1)
-            slopes.state[:] += old.T @ through
-            back = (back * update + through @ network.state.T) * ~begins[start + k][:, None]
-        seen, inputs = previous[start:stop].ravel(), inputs.reshape(-1, 3 * HIDDEN)
-        hot = np.zeros((len(seen), CLASSES + 1), np.float32)
-        hot[np.arange(len(seen)), seen % PLACE] = 1
-        slopes.inputs[:] = hot.T @ inputs
+            own, gates = inputs[k], through[k]
+            np.multiply(back, to_update[k], out=own[:, :HIDDEN])
+            np.multiply(back, to_fresh[k], out=own[:, 2 * HIDDEN:])
+            np.multiply(own[:, 2 * HIDDEN:], to_reset[k], out=own[:, HIDDEN:2 * HIDDEN])
+            gates[:, :2 * HIDDEN] = own[:, :2 * HIDDEN]
+            np.multiply(own[:, 2 * HIDDEN:], reset[k], out=gates[:, 2 * HIDDEN:])
+            back = (back * update[k] + gates @ network.state.T) * ~begins[start + k][:, None]
+        slopes.state[:] = old.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
+        # Sums for each distinct token first; few of them go on to the tables.
+        seen = previous[start:stop].ravel()
+        order = np.argsort(seen, kind="stable")
+        seen, firsts = np.unique(seen[order], return_index=True)
+        by_token = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], firsts, axis=0)
+        _add_rows(slopes.inputs, seen % PLACE, by_token)
         for seed in (1, 2):
-            _add_rows(slopes.words, _buckets(seen, seed), inputs)
+            _add_rows(slopes.words, _buckets(seen, seed), by_token)
         round_ += 1
         mean += 0.1 * (slopes.flat - mean)
         spread += 0.01 * (slopes.flat ** 2 - spread)
@@ -378,7 +383,10 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
 
     id_type = documents.schema[key].dataType.simpleString()
     encoded = by_chunk.cogroup(counted.where("totals is not null").groupBy("chunk")).applyInArrow(
-        encode, f"id {id_type}, training boolean, n_tokens long, n_known long, log_counts double, log_shares double, classes binary, places binary").checkpoint()
+        encode, f"id {id_type}, training boolean, n_tokens long, n_known long, log_counts double, log_shares double, classes binary, places binary")
+    stored = f"{shared_dir(spark)}/tokens/{uuid.uuid4().hex}"
+    encoded.write.option("compression", "zstd").parquet(stored)  # read in every round; a checkpoint would hold it uncompressed
+    encoded = spark.read.schema(encoded.schema).parquet(stored)
 
     def sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
         return [np.frombuffer(x, np.uint8) + PLACE * np.frombuffer(y, np.uint32).astype(np.int64)

@@ -31,11 +31,14 @@ from pitlane.llm.words import MATCH_WORD, blank_separated, sums_by_text
 
 #: The classifier is fitted on at most so many labelled documents of each class, chosen
 #: by a hash of their id, and on at most so many bytes of text in all.
-MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 2500, 3000, 24 << 20
+MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 1500, 2000, 16 << 20
 
 #: Lengths of the word beginnings that are features beside the whole word.
 STEMS = (4, 5, 6, 7, 8)
 
+#: Toxic documents that must hold a feature before it counts.
+FEWEST = 3
+
 #: Words of a piece into which long texts are cut for learning, so that all chains advance together.
 PIECE = 256
 
@@ -105,9 +108,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40, totals: tuple[int
         return Tagger(intercept=math.log((share + 1e-12) / (1 - share + 1e-12)))
     distinct, codes, lengths = blank_separated(pa.array(texts, pa.string()))
     codes = codes.astype(np.int32)  # small types, as the whole sample is held at once
-    shared: dict[str, str] = {}
-    forms = [tuple(shared.setdefault(f, f) for f in features(word.as_py())) for word in distinct]  # each string is held once
-    del shared
+    forms = _common_features(distinct, codes, lengths, labels)
     label = np.array(labels)
     sampled = np.bincount(label, minlength=2)
     of_class = np.array(totals or sampled) / sampled
@@ -154,6 +155,18 @@ def fit(texts: list[str], labels: list[int], rounds: int = 40, totals: tuple[int
     return Tagger({f: float(weights[k]) for f, k in names.items()}, float(bias), transitions, intercept, slope)
 
 
+def _common_features(distinct: pa.Array, codes: np.ndarray, lengths: np.ndarray, labels: list[int]) -> list[tuple[str, ...]]:
+    """The features of each word that at least FEWEST toxic documents hold; others can't become signs."""
+    found, position = Counter(), 0
+    for length, toxic in zip(lengths.tolist(), labels, strict=True):
+        if toxic:
+            found.update({f for w in np.unique(codes[position:position + length]) for f in features(distinct[w].as_py())})
+        position += length
+    common = {name: name for name, n in found.items() if n >= FEWEST}  # each string is held once
+    del found
+    return [tuple(common[f] for f in features(word.as_py()) if f in common) for word in distinct]
+
+
 def _signs(forms: list[tuple[str, ...]], codes: np.ndarray, lengths: np.ndarray, label: np.ndarray, weight: np.ndarray) -> set[str]:
     """Features that mark toxic documents beyond chance, and by weight hardly any others.
 
