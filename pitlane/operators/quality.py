@@ -120,24 +120,24 @@ def check_violations(spark: SparkSession, source) -> DataFrame:
 def ri_violations(spark: SparkSession, source) -> DataFrame:
     """Per foreign key: child rows (and distinct ids) whose non-null id has no parent.
 
-    All foreign keys of one child table are checked in one pass: the child's key
-    columns are left-joined to the distinct parent ids (small dimensions, so
-    Spark broadcasts them when their measured size allows), and one aggregation
-    counts the orphans of every key.
+    All foreign keys of one child table are checked in one pass: its rows are counted per
+    combination of ids, these are left-joined to the distinct parent ids, and one
+    aggregation adds up the orphans of every key.  So an id with very many rows is one row
+    in the joins.
     """
     t = tables_of(spark, source)
     frames = []
     children = list(dict.fromkeys(fk[0] for fk in RAW_FOREIGN_KEYS))
     for child in children:
         fks = [fk for fk in RAW_FOREIGN_KEYS if fk[0] == child]
-        df = t.raw(child).select(*[c for _, c, _, _ in fks])
+        df = t.raw(child).groupBy(*[c for _, c, _, _ in fks]).agg(F.count("*").alias("_rows"))
         for i, (_, col, parent, pcol) in enumerate(fks):
             ids = t.raw(parent).select(F.col(pcol).alias(f"_p{i}")).distinct()
             df = df.join(ids, F.col(col) == F.col(f"_p{i}"), "left")
         aggs = []
         for i, (_, col, _, _) in enumerate(fks):
             orphan = F.col(col).isNotNull() & F.col(f"_p{i}").isNull()
-            aggs.append(F.count_if(orphan).alias(f"r{i}"))
+            aggs.append(F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).alias(f"r{i}"))
             aggs.append(F.count_distinct(F.when(orphan, F.col(col))).alias(f"d{i}"))
         agg = df.agg(*aggs)
         structs = [

@@ -209,9 +209,9 @@ def typed_lap_rows(raw: DataFrame) -> DataFrame:
     """Typed lap rows as delivered, repeated copies included.
 
     Queries that only take minima or maxima per group give the same answer with
-    or without the copies, so they read these rows.
+    or without the copies, so they read these rows where they lie, without a shuffle.
     """
-    return by_race(raw).select(
+    return raw.select(
         F.col("raceId").alias("race_id"),
         F.col("driverId").alias("driver_id"),
         P.strict_int("lap", "lap number in lap_times").alias("lap_number"),
@@ -226,7 +226,7 @@ def silver_lap_times(raw: DataFrame) -> DataFrame:
 
     Copies of a lap are in the task of their race and collapse there.
     """
-    return one_row_per_key(typed_lap_rows(raw), ["race_id", "driver_id", "lap_number"])
+    return one_row_per_key(typed_lap_rows(by_race(raw)), ["race_id", "driver_id", "lap_number"])
 
 
 def qualifying_wide(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Race strategy: whether pit stops paid, phases of steady pace, and titles under other points."""
+"""Race strategy and titles: whether pit stops paid, phases of steady pace, champions under
+other points, and the odds of the title during a season."""
 
 from __future__ import annotations
 
@@ -126,3 +127,34 @@ def titles_under_other_points(spark: SparkSession, source) -> DataFrame:
     names = t.drivers.select(F.col("driver_id").alias("champion_driver_id"), F.col("full_name").alias("champion_driver_name"))
     return champions.withColumn("changes_champion", F.col("champion_driver_id") != own).join(names, "champion_driver_id", "left").select(
         "season", "points_season", "champion_driver_id", "champion_driver_name", "champion_points", "changes_champion")
+
+
+def title_odds(spark: SparkSession, source, share: float = 0.5, draws: int = 40_000) -> DataFrame:
+    """Part-way through each season, every driver's chance of the title.
+
+    Each remaining race gives the points of one of the races run so far, drawn at random.
+    With 40,000 draws per season the chances are within about 0.01 of the exact ones.
+    """
+    t = tables_of(spark, source)
+    season = Window.partitionBy("season")
+    calendar = t.races.select("race_id", F.col("season_year").alias("season"), "round_number").select(
+        "race_id", "season", F.row_number().over(season.orderBy("round_number", "race_id")).alias("place"), F.count("*").over(season).alias("races"))
+    run = F.floor(F.lit(share) * F.col("races"))
+    taken = t.results.join(calendar.where(F.col("place") <= run).withColumn("left", F.col("races") - run), "race_id").groupBy(
+        "season", "left", "race_id", "driver_id").agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
+
+    def chances(rows: pd.DataFrame) -> pd.DataFrame:
+        """Final totals of one season over all draws, in millionths of a point, so that ties are exact."""
+        hauls = rows.pivot(index="race_id", columns="driver_id", values="points").fillna(0.0)
+        points = np.rint(hauls.to_numpy() * 1e6).astype(np.int64)
+        rng, wins = np.random.default_rng(int(rows["season"].iloc[0])), np.zeros(points.shape[1])
+        for _ in range(0, draws, 1000):
+            times = rng.multinomial(int(rows["left"].iloc[0]), np.full(len(points), 1 / len(points)), size=1000)
+            totals = points.sum(0) + times @ points
+            best = totals == totals.max(axis=1, keepdims=True)
+            wins += (best / best.sum(axis=1, keepdims=True)).sum(0)
+        return pd.DataFrame({"season": rows["season"].iloc[0], "driver_id": hauls.columns, "points": points.sum(0) / 1e6, "title_probability": wins / wins.sum()})
+
+    odds = taken.groupBy("season").applyInPandas(chances, "season int, driver_id bigint, points double, title_probability double")
+    names = t.drivers.select("driver_id", F.col("full_name").alias("driver_name"))
+    return odds.join(names, "driver_id", "left").select("season", "driver_id", "driver_name", "points", "title_probability")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from pitlane.operators.analytics import race_gap_chart
-from pitlane.operators.strategy import PHASE_COST, pit_stop_duels, race_pace_phases, steady_phases, titles_under_other_points
+from pitlane.operators.strategy import PHASE_COST, pit_stop_duels, race_pace_phases, steady_phases, title_odds, titles_under_other_points
 from pitlane.sources.tables import Tables
 
 
@@ -94,3 +94,38 @@ def test_champions_equal_brute_force(spark, sf0001):
     found = {(r.season, r.points_season): r for r in titles_under_other_points(spark, sf0001).collect()}
     assert {k: (r.champion_driver_id, r.champion_driver_name, round(r.champion_points, 6)) for k, r in found.items()} == expected
     assert all(r.changes_champion == (expected[k][0] != expected[k[0], k[0]][0]) for k, r in found.items())
+
+
+def test_title_odds_equal_all_possible_seasons(spark, sf0001):
+    t = Tables(spark, sf0001)
+    points = defaultdict(lambda: defaultdict(float))
+    for r in t.results.collect():
+        points[r.race_id][r.driver_id] += r.points or 0
+    seasons = defaultdict(list)
+    for r in t.races.collect():
+        seasons[r.season_year].append((r.round_number, r.race_id))
+    found = defaultdict(dict)
+    for r in title_odds(spark, sf0001, share=0.5).collect():
+        found[r.season][r.driver_id] = r.points, r.title_probability
+    checked = 0
+    for season, races in seasons.items():
+        races = [race for _, race in sorted(races)]
+        run = [points[race] for race in races[:len(races) // 2] if race in points]
+        left = len(races) - len(races) // 2
+        if not run:
+            assert season not in found
+            continue
+        drivers = sorted({driver for race in run for driver in race})
+        assert {d: p for d, (p, _) in found[season].items()} == pytest.approx({d: sum(race.get(d, 0) for race in run) for d in drivers})
+        assert sum(p for _, p in found[season].values()) == pytest.approx(1)
+        if len(run) ** left > 5000:
+            continue
+        checked += 1
+        chance = dict.fromkeys(drivers, 0.0)
+        for rest in itertools.product(run, repeat=left):
+            totals = {d: round(sum(race.get(d, 0) for race in [*run, *rest]), 6) for d in drivers}
+            best = [d for d in drivers if totals[d] == max(totals.values())]
+            for d in best:
+                chance[d] += 1 / len(best) / len(run) ** left
+        assert all(abs(found[season][d][1] - chance[d]) < 0.02 for d in drivers)
+    assert checked
