@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,9 @@ MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 1500, 2000, 16 << 20
 #: Lengths of the word beginnings that are features beside the whole word.
 STEMS = (4, 5, 6, 7, 8)
 
+#: Bytes of text scored at once.
+SLICE_BYTES = 4 << 20
+
 #: Toxic documents that must hold a feature before it counts.
 FEWEST = 3
 
@@ -238,6 +242,20 @@ def score_batch(texts: pa.Array, model: Tagger, spans: bool = True) -> pa.Array:
         ["score", "spans"])
 
 
+def score_texts(texts: pa.Array, model: Tagger) -> pa.Array:
+    """As ``score_batch``, about SLICE_BYTES of text at a time.
+
+    Texts of like length go together, so that few slices wait for a long chain.
+    """
+    if not len(texts):
+        return score_batch(texts, model)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    order = np.argsort(sizes, kind="stable")
+    slices = np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // SLICE_BYTES)) + 1)
+    scored = pa.concat_arrays([score_batch(texts.take(pa.array(own)), model) for own in slices])
+    return scored.take(pa.array(np.argsort(order, kind="stable")))
+
+
 def train(documents: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> Tagger:
     """Fit on a bounded sample of the documents that ``labels`` marks with 0 or 1.
 
@@ -272,6 +290,6 @@ def toxicity(spark: SparkSession, model: Tagger, text: str | Column = "text") ->
 
     @F.arrow_udf("struct<score:double,spans:array<struct<start:bigint,end:bigint>>>")
     def tag(texts: pa.Array) -> pa.Array:
-        return score_batch(texts, shared.value)
+        return score_texts(texts, shared.value)
 
     return tag(F.col(text) if isinstance(text, str) else text)

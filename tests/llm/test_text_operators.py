@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,6 +138,16 @@ def test_tagger_finds_held_out_toxic_texts_and_their_words(spark, odd_texts):
     assert all(0 <= out[len(texts) + k].score < 0.5 for k in range(len(odd_texts)))
 
 
+def test_slices_give_the_same_scores(monkeypatch, odd_texts):
+    rows = toxic_corpus()
+    model = tagging.fit([t for t, _ in rows[:200]], [y for _, y in rows[:200]])
+    texts = pa.array([t for t, _ in rows[200:230]] + odd_texts)
+    whole = tagging.score_batch(texts, model).to_pylist()
+    monkeypatch.setattr(tagging, "SLICE_BYTES", 300)
+    for found, expected in zip(tagging.score_texts(texts, model).to_pylist(), whole, strict=True):
+        assert found["score"] == pytest.approx(expected["score"]) and found["spans"] == expected["spans"]
+
+
 def test_training_needs_both_classes(spark):
     documents = spark.createDataFrame([(1, "a b", 0)], "doc_id long, text string, toxic int")
     model = tagging.train(documents, documents)
