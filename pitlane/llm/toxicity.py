@@ -18,8 +18,10 @@ is the share of toxic rows (0 without rows).
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -279,9 +281,15 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", label: st
         size += row.size
         if size <= MAX_TRAINING_BYTES:
             kept.append(row[0])
-    rows = found.where(F.col(key).isin(kept)).select("text", "label", "place").collect()
-    rows.sort(key=lambda row: (row.place, row.text))
-    return fit([row.text for row in rows], [row.label for row in rows], totals=(totals.get(0, 0), totals.get(1, 0)))
+
+    def fit_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["place"], row["text"], row["label"]) for batch in batches for row in batch.to_pylist())
+        model = fit([text for _, text, _ in rows], [label for *_, label in rows], totals=(totals.get(0, 0), totals.get(1, 0)))
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    # The sample is bounded, so one task can hold it; the driver gets the weights only.
+    sampled = found.where(F.col(key).isin(kept)).select("text", "label", "place").repartition(1)
+    return pickle.loads(sampled.mapInArrow(fit_sample, "model binary").first().model)
 
 
 def toxicity(spark: SparkSession, model: Tagger, text: str | Column = "text") -> Column:
