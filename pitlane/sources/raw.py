@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlane.functions.parse import NULL_TOKEN
 from pitlane.schemas import RAW_TABLES, raw_schema
+from pitlane.sources.quoted_lines import line_breaks_in_quotes, quoted_records, split_lines
 
 
 def raw_table_path(source_dir: str, table: str) -> str:
@@ -29,22 +31,26 @@ def read_csv_export(
     real null; without it the token is kept as text, as the raw layer stores it.
     The export carries no ``ingested_at`` column.  A header that doesn't match the
     declared columns, a wrong number of fields or an id that is no number is an error.
+    Large files are read by several tasks, also where quoted fields hold line breaks.
     """
-    reader = (
-        spark.read.schema(raw_schema(table, with_ingested_at=False))
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("multiLine", True)
-        .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-    )
+    schema = raw_schema(table, with_ingested_at=False)
+    options = {
+        "quote": '"',
+        "escape": '"',
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "FAILFAST",
+    }
     if null_token:
-        reader = reader.option("nullValue", NULL_TOKEN)
-    return reader.csv(path)
+        options["nullValue"] = NULL_TOKEN
+    lines = split_lines(spark, path)
+    inside = line_breaks_in_quotes(lines)
+    if inside is None:
+        return spark.read.schema(schema).options(**options, header=True, encoding="UTF-8", enforceSchema=False).csv(path)
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    fields = F.from_csv("record", columns, options | {"multiLine": "true"})
+    return quoted_records(lines, inside, schema.names).select(fields.alias("fields")).select("fields.*")
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:

@@ -82,3 +82,39 @@ def test_csv_round_trip_keeps_text_values(spark, sf0001):
     def norm(row):
         return tuple("\\N" if v is None else v for v in row)
     assert sorted(map(norm, raw.collect())) == sorted(map(norm, back.collect()))
+
+
+def quoted_file(path: Path, rows: list[tuple], line_end: str = "\n") -> None:
+    """A file of status codes; texts stand in quotes."""
+    lines = ["statusId,status", *('{},"{}"'.format(key, text.replace('"', '""')) for key, text in rows)]
+    path.write_bytes(line_end.join([*lines, ""]).encode())
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [True, False])
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, breaks, line_end):
+    from pyspark.sql import functions as F
+
+    texts = ["Finished", 'a "b", c', "\\", "", " +1 Lap ", "São"]
+    if breaks:  # some values reach over several splits
+        texts += ["one\ntwo", "one\r\ntwo", "\r", "\n\n", '"\n"', "1,2\n3,4\n" * 40, '\n"x",y\n' * 300]
+    rows = [(k, texts[k % len(texts)]) for k in range(400)]
+    quoted_file(tmp_path / "status_codes.csv", rows, line_end)
+    size, before = 1000, spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.set("spark.sql.files.openCostInBytes", size)
+    try:
+        read = read_csv_export(spark, str(tmp_path / "status_codes.csv"), "status_codes", null_token=False)
+        found = [(r.statusId, r.status or "", r.task) for r in read.select("*", F.spark_partition_id().alias("task")).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(row[:2] for row in found) == rows
+    assert len({task for *_, task in found}) > 4
+
+
+def test_a_header_of_other_columns_fails(spark, tmp_path):
+    for text in ("Finished", "Fini\nshed"):
+        (tmp_path / "status_codes.csv").write_text(f'statusId,state\n1,"{text}"\n')
+        with pytest.raises(Exception, match="(?i)header|columns"):
+            read_csv_export(spark, str(tmp_path / "status_codes.csv"), "status_codes").collect()
