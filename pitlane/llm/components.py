@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.llm.frequent_keys import join_per_key
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node of every node's component: ``node``, ``component``.
@@ -12,6 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b`` (long).  Nodes without edges to others are
     left out.  Large-star and small-star steps alternate until every node hangs on its
     smallest; each round's edges are checkpointed, so a lost executor costs one round.
+    Nodes with very many neighbours don't gather these in one task.
     """
     def pointed(frame: DataFrame) -> DataFrame:
         """Edges from the larger to the smaller node, each once."""
@@ -21,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (state := tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())) != before:
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        large = pointed(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n")).select("a", F.least("a", "least").alias("least"), "n")
+        large = pointed(join_per_key(both.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         edges = pointed(small).checkpoint()

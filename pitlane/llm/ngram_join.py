@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.components import connected_components
+from pitlane.llm.frequent_keys import join_per_key
 from pitlane.llm.words import match_words
 
 NGRAM_WORDS, SIMILARITY, RECALL = 5, 0.8, 0.999
@@ -160,11 +161,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     banded = texts.select("node", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    candidates = connected_components(banded.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    candidates = connected_components(join_per_key(banded, hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = candidates.groupBy("component").agg(F.count("*").alias("n")).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = (candidates.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", other)
+    cells = (join_per_key(candidates, sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", other)
              .select("node", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     full = documents.join(candidates, "node", "left_semi").select("node", grams("text").alias("grams")).withColumn("content", F.md5("grams"))
     found = (cells.join(full.join(texts.select("node", "content", "copies"), ["node", "content"]), "node")
@@ -173,6 +174,6 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     classes = connected_components(found.where("b is not null").select("a", "b"))
     links = found.where("b is null").groupBy("a").agg(F.sum("links").alias("links"))
     by_text = (texts.join(classes, "node", "left").join(links.withColumnRenamed("a", "node"), "node", "left")
-               .select("content", F.coalesce("component", "node").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return one.select("node", "content").join(by_text, "content", "left").select(
+               .select("content", F.coalesce("component", "node").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copies"))
+    return join_per_key(one.select("node", "content"), by_text, "content", count="copies", how="left").select(
         F.col("node").alias(key), F.coalesce("class_id", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

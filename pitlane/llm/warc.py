@@ -170,3 +170,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(
         parse, "record_id string, record_type string, url string, date string, refers_to string, digest string, head binary, payload binary")
+
+
+def with_originals(records: DataFrame, *columns: str) -> DataFrame:
+    """WARC records with ``original``: these columns of the record that holds the payload.
+
+    That is the record itself, unless it is a revisit; null if a revisit's original is missing.
+    """
+    originals = records.where("record_type != 'revisit'").select(F.col("record_id").alias("_holder"), F.struct(*columns).alias("original"))
+    return records.withColumn("_holder", F.coalesce("refers_to", "record_id")).join(originals, "_holder", "left").drop("_holder")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm import topk
 from pitlane.llm.topk import quantised, top_k
-from pitlane.llm.warc import parse_arc, read_arc, read_warc, to_warc, write_warc
+from pitlane.llm.warc import parse_arc, read_arc, read_warc, to_warc, with_originals, write_warc
 
 
 @pytest.mark.parametrize("blocks", [(1024, 8192), (3, 17)])
@@ -70,6 +70,8 @@ def test_archives_come_back_as_they_were(spark):
         assert row.digest == hashlib.sha256(body).hexdigest()
         assert row.refers_to == (back["http://a.test/0"].record_id if again else None)
     assert back["http://b.test/0"].record_type == "revisit" and back["dns:b.test"].record_type == "resource"
+    held = {r.url: r.original.url for r in with_originals(read_warc(spark, folder), "url").collect()}
+    assert held == {url: "http://a.test/0" if r.record_type == "revisit" else url for url, r in back.items()}
 
 
 def test_broken_archives_are_errors():
