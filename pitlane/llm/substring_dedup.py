@@ -12,8 +12,8 @@ may be equal are first brought together by content:
    many documents begins or ends, each segment also holds text of its own document; so
    segments of names with more than MOST_SEGMENTS are split into their windows, and of
    each window only a 128-bit fingerprint is sent, once per chunk.
-3. There, a suffix array over the distinct segments of a name puts equal windows next to
-   each other, and the smallest document id of each run of equal windows is found.  For
+3. There, a suffix array over the distinct segments of many names puts equal windows next
+   to each other, and the smallest document id of each run of equal windows is found.  For
    fingerprints, sorting does the same.
 4. One bit per window returns to the documents, where covered bytes are removed.
 
@@ -32,10 +32,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.suffix_array import suffix_array
+from pitlane.llm.suffix_array import suffixes_by_prefix
 
 LENGTH = 50
 
@@ -54,6 +55,9 @@ MOST_SEGMENTS = 250
 #: Text bytes of a chunk of documents, and of the text whose names one task compares.
 CHUNK_BYTES, NAMES_BYTES = 4 << 20, 32 << 20
 
+#: Text of one suffix array; a name's segments are never parted.
+TEXT_BYTES = 1 << 20
+
 #: What the tasks that compare segments get from each chunk.
 SEGMENTS = pa.schema([("chunk", pa.int64()), ("task", pa.int64()), ("names", pa.binary()), ("ids", pa.binary()),
                       ("contents", pa.list_(pa.binary())), ("prints", pa.binary()), ("print_ids", pa.binary())])
@@ -156,58 +160,60 @@ class Chunk:
                 prints ^= prints >> np.array([32, 29], np.uint64)
         return prints
 
-    def segments_by_task(self) -> tuple[np.ndarray, np.ndarray, dict[int, list[tuple[bytes, int]]]]:
-        """The kept segments: the task of each, its place among the distinct ones there, and
-        these by task with their first segment."""
-        owners = (self.names % np.uint64(self.tasks)).astype(np.int64)
-        places, tasks = np.zeros(len(owners), np.int64), {}
-        known: dict[bytes, int] = {}
-        more = self.length - 1
-        for k, (start, count, task) in enumerate(zip(self.starts.tolist(), self.counts.tolist(), owners.tolist(), strict=True)):
-            content = self.raw[start:start + count + more]
-            place = known.get(content)
-            if place is None:
-                own = tasks.setdefault(task, [])
-                place = known[content] = len(own)
-                own.append((content, k))
-            places[k] = place
-        return owners, places, tasks
+    def distinct_segments(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The kept segments by content: which distinct one each is, and the first segment and the text of these."""
+        sizes = self.counts + self.length - 1
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts - ends + sizes, sizes)
+        places += np.arange(len(places))
+        text = np.frombuffer(self.raw, np.uint8)[places]
+        bounds = np.append(0, ends).astype(np.int32)
+        found = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(text)]).dictionary_encode()
+        which = found.indices.to_numpy()
+        first = np.empty(len(found.dictionary), np.int64)
+        first[which[::-1]] = np.arange(len(which))[::-1]
+        return which, first, found.dictionary
 
     def for_comparison(self, number: int) -> pa.Table:
         """What each task gets from this chunk: its distinct segments, and the fingerprints of its windows."""
-        _, _, found = self.segments_by_task()
-        out = []
-        for task in sorted({*found, *self.print_task.tolist()}):
-            own, windows = found.get(task, []), self.print_task == task
-            at = np.array([segment for _, segment in own], np.int64)
-            out.append({
-                "chunk": number, "task": task, "names": (self.names[at] >> np.uint64(32)).astype(np.uint32).tobytes(),
-                "ids": self.ids[self.rows[at]].astype(np.int64).tobytes(), "contents": [content for content, _ in own],
-                "prints": self.prints[windows].tobytes(), "print_ids": self.least[windows].astype(np.int64).tobytes()})
-        return pa.Table.from_pylist(out, SEGMENTS)
+        _, first, contents = self.distinct_segments()
+        own, windows = Dealt(self._owners(first)), Dealt(self.print_task)
+        tasks = np.union1d(own.tasks, windows.tasks)
+        at = first[own.order]
+        names, ids = (self.names[at] >> np.uint64(32)).astype(np.uint32), self.ids[self.rows[at]].astype(np.int64)
+        prints, print_ids = self.prints[windows.order], self.least[windows.order].astype(np.int64)
+        begins, ends = own.bounds(tasks)
+        parts, print_parts = [slice(*x) for x in zip(begins, ends, strict=True)], [slice(*x) for x in zip(*windows.bounds(tasks), strict=True)]
+        return pa.table([
+            pa.array([number] * len(tasks), pa.int64()), pa.array(tasks, pa.int64()),
+            pa.array([names[x].tobytes() for x in parts], pa.binary()), pa.array([ids[x].tobytes() for x in parts], pa.binary()),
+            pa.ListArray.from_arrays(pa.array(np.append(begins, len(at)), pa.int32()), contents.take(pa.array(own.order))),
+            pa.array([prints[x].tobytes() for x in print_parts], pa.binary()), pa.array([print_ids[x].tobytes() for x in print_parts], pa.binary())],
+            schema=SEGMENTS)
+
+    def _owners(self, segments: np.ndarray) -> np.ndarray:
+        """The tasks that compare the given segments."""
+        return (self.names[segments] % np.uint64(self.tasks)).astype(np.int64)
 
     def repeated(self, answers: pa.Table) -> np.ndarray:
         """Which bytes lie in a window that starts in a document with a smaller id."""
-        whose, places, tasks = self.segments_by_task()
-        masks = {row["task"]: np.frombuffer(row["bits"], np.uint64) for row in answers.to_pylist() if row["kind"] == "windows"}
-        edge = np.zeros(len(self.raw) + 1, np.int64)
-        earlier = np.zeros(len(self.prints), bool)
+        which, first, _ = self.distinct_segments()
+        own, windows = Dealt(self._owners(first)), Dealt(self.print_task)
+        masks, earlier = np.zeros(len(first), np.uint64), np.zeros(len(self.prints), bool)
         for row in answers.to_pylist():
-            if row["kind"] == "prints":
-                own = np.flatnonzero(self.print_task == row["task"])
-                earlier[own] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=len(own)).astype(bool)
+            if row["kind"] == "windows":
+                masks[own.of(row["task"])] = np.frombuffer(row["bits"], np.uint64)
+            elif row["kind"] == "prints":
+                at = windows.of(row["task"])
+                earlier[at] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=len(at)).astype(bool)
+        edge = np.zeros(len(self.raw) + 1, np.int64)
         at = self.window_starts[earlier[self.group] | (self.least[self.group] < self.window_ids)]
         edge[at] += 1  # windows at one place belong to one segment, so places don't repeat
         edge[at + self.length] -= 1
-        if not len(whose):
-            return np.cumsum(edge)[:-1] > 0
-        mask, owner = np.zeros(len(whose), np.uint64), np.zeros(len(whose), np.int64)
-        for task, own in tasks.items():
-            here = whose == task
-            mask[here] = masks[task][places[here]]
-            owner[here] = self.ids[self.rows[np.array([segment for _, segment in own])]][places[here]]
+        owner = self.ids[self.rows[first]][which]
         everywhere = owner < self.ids[self.rows]  # the same segment stands in an earlier document of this chunk
-        for bit in range(int(self.counts.max())):
+        mask = masks[which]
+        for bit in range(int(self.counts.max(initial=0))):
             hit = (self.counts > bit) & (everywhere | ((mask >> np.uint64(bit)) & np.uint64(1) == 1))
             at = self.starts[hit] + bit
             edge[at] += 1
@@ -215,6 +221,22 @@ class Chunk:
         return np.cumsum(edge)[:-1] > 0
 
 
+class Dealt:
+    """Things dealt to tasks, in the order of the tasks."""
+
+    def __init__(self, task: np.ndarray):
+        self.order = np.argsort(task, kind="stable")
+        self.task = task[self.order]
+        self.tasks = np.unique(self.task)
+
+    def bounds(self, tasks: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the things of each task begin and end in the order."""
+        return np.searchsorted(self.task, tasks), np.searchsorted(self.task, tasks, side="right")
+
+    def of(self, task: int) -> np.ndarray:
+        return self.order[slice(*self.bounds(task))]
+
+
 def by_print(prints: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The group of equal fingerprints that each belongs to, and each group's fingerprint and smallest id."""
     if not len(ids):
@@ -227,27 +249,22 @@ def by_print(prints: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return group, ordered[new], np.minimum.reduceat(ids[order], np.flatnonzero(new))
 
 
-def earlier_windows(contents: list[bytes], ids: list[int], length: int) -> list[int]:
-    """For distinct segments of one name, with the smallest id each: a bit for every window
-    that also stands in a segment with a smaller id."""
-    if len(contents) == 1:
-        return [0]
-    text = b"".join(contents)
-    counts = np.array([len(x) - length + 1 for x in contents])
-    offsets = np.cumsum([0, *map(len, contents[:-1])])
-    owner = np.full(len(text), -1)
-    for k, (start, count) in enumerate(zip(offsets.tolist(), counts.tolist(), strict=True)):
-        owner[start:start + count] = k
-    order = np.array(suffix_array(text))
-    order = order[owner[order] >= 0]
-    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)[order]
-    starts = np.flatnonzero(np.append(True, (windows[1:] != windows[:-1]).any(axis=1)))
-    own = np.array(ids)[owner[order]]
+def earlier_windows(contents: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
+    """For distinct segments, with the smallest id each: a bit for every window that also
+    stands in a segment with a smaller id."""
+    sizes = np.array([len(x) for x in contents])
+    owner = np.repeat(np.arange(len(contents)), sizes)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order, new = suffixes_by_prefix(b"".join(contents), length)
+    whole = (place + length <= sizes[owner])[order]  # others reach into the next segment
+    group, order = np.cumsum(new)[whole], order[whole]
+    starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    own = ids[owner[order]]
     least = np.repeat(np.minimum.reduceat(own, starts), np.diff(np.append(starts, len(order))))
-    masks = [0] * len(contents)
-    for at in order[least < own].tolist():
-        masks[owner[at]] |= 1 << int(at - offsets[owner[at]])
-    return masks
+    found = order[least < own]
+    bits = np.zeros((len(contents), MOST_WINDOWS), bool)
+    bits[owner[found], place[found]] = True
+    return np.packbits(bits, axis=1, bitorder="little").view("<u8")[:, 0]
 
 
 def _shared_names(table: pa.Table) -> pa.Table:
@@ -263,24 +280,34 @@ def _shared_names(table: pa.Table) -> pa.Table:
 
 def _compared_windows(table: pa.Table, length: int) -> pa.Table:
     """For the segments of one task: which windows stand in documents with smaller ids."""
-    first: dict[int, dict[bytes, int]] = {}
-    rows = [(np.frombuffer(r["names"], np.uint32).tolist(), np.frombuffer(r["ids"], np.int64).tolist(), r["contents"])
-            for r in table.select(["names", "ids", "contents"]).to_pylist()]
-    for names, ids, contents in rows:
-        for name, own, content in zip(names, ids, contents, strict=True):
-            known = first.setdefault(name, {})
-            known[content] = min(own, known.get(content, own))
-    masks = {name: dict(zip(known, earlier_windows(list(known), list(known.values()), length), strict=True)) for name, known in first.items()}
-    every = (1 << MOST_WINDOWS) - 1
-    bits = [np.array([every if first[name][content] < own else masks[name][content] for name, own, content in zip(*row, strict=True)], np.uint64).tobytes()
-            for row in rows]
+    names = [np.frombuffer(x.as_py(), np.uint32) for x in table["names"]]
+    ids = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["ids"]])
+    found = table["contents"].combine_chunks().flatten().dictionary_encode()
+    which, contents = found.indices.to_numpy(), found.dictionary
+    name, least = np.zeros(len(contents), np.uint32), np.full(len(contents), np.iinfo(np.int64).max)
+    name[which] = np.concatenate(names)
+    np.minimum.at(least, which, ids)
+
+    # Equal windows have equal names, so the segments of several names are compared at once.
+    order = np.argsort(name, kind="stable")
+    begins = np.flatnonzero(np.append(True, name[order][1:] != name[order][:-1])) if len(order) else order
+    several = np.diff(np.append(begins, len(order))) > 1
+    order = order[np.repeat(several, np.diff(np.append(begins, len(order))))]
+    before = np.cumsum(pc.binary_length(contents).to_numpy()[order]) // TEXT_BYTES
+    first = np.append(True, name[order][1:] != name[order][:-1])[:len(order)]
+    batch = np.maximum.accumulate(np.where(first, before, 0))
+    masks = np.zeros(len(contents), np.uint64)
+    for part in np.split(order, np.flatnonzero(np.diff(batch)) + 1) if len(order) else []:
+        masks[part] = earlier_windows(contents.take(pa.array(part)).to_pylist(), least[part], length)
+    masks = np.where(least[which] < ids, np.uint64((1 << MOST_WINDOWS) - 1), masks[which])
+    bits = [x.tobytes() for x in np.split(masks, np.cumsum([len(x) for x in names])[:-1])]
     prints = [np.frombuffer(x.as_py(), np.uint64).reshape(-1, 2) for x in table["prints"]]
     own = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table["print_ids"]])
     group, _, least = by_print(np.concatenate(prints), own)
     earlier = np.split(least[group] < own, np.cumsum([len(x) for x in prints])[:-1])
     bits += [np.packbits(x).tobytes() for x in earlier]
     return pa.table({"chunk": [*table["chunk"].to_pylist()] * 2, "task": [*table["task"].to_pylist()] * 2,
-                     "kind": ["windows"] * len(rows) + ["prints"] * len(rows), "bits": pa.array(bits, pa.binary())})
+                     "kind": ["windows"] * len(names) + ["prints"] * len(names), "bits": pa.array(bits, pa.binary())})
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, carry: tuple[str, ...] = (),

@@ -1,86 +1,46 @@
-"""Linear suffix array construction by grouping suffixes with equal Lyndon prefixes."""
+"""Suffix arrays by prefix doubling."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import numpy as np
 
 
-def suffix_array(text: Sequence[int]) -> list[int]:
-    """Start positions of the suffixes of ``text`` in lexicographic order.
+def suffixes_by_prefix(text: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions of the suffixes of ``text``, ordered by their first ``depth`` letters (4 or
+    more), and whether each differs there from the one before it.
 
-    First, groups of suffixes are visited from the highest to the lowest.  For every
-    suffix of a group, the nearest earlier suffix of a lower group (its previous-smaller
-    pointer) has a prefix that ends where the group's begins; it moves to a new group
-    right above its old one, the higher the more suffixes of the visited group follow it.
-    At the end, a group holds the suffixes with the same longest Lyndon prefix.
-
-    Then the groups are emitted from the lowest.  Each emitted suffix puts those whose
-    Lyndon prefix ends just before it next in their own groups, which orders every group
-    without renaming or recursion.
+    Suffixes ranked by their first n letters are ranked by up to 2n with one more sort, by
+    their own rank and that of the suffix n letters on.
     """
     size = len(text)
-    letters = sorted(set(text))
-    number = {letter: k for k, letter in enumerate(letters)}
-    group = [number[letter] for letter in text]
-    members: list[list[int]] = [[] for _ in letters]
-    for at, own in enumerate(group):
-        members[own].append(at)
-    above = list(range(1, len(letters) + 1))  # links between neighbouring groups
-    below = list(range(-1, len(letters) - 1))
-    top = len(letters)
-    above.append(-1)
-    below.append(top - 1)
-    members.append([])  # stands above the highest group
-
-    unset = -2
-    smaller = [unset] * size
-    visited = below[top]
-    while visited >= 0:
-        moves: dict[tuple[int, int], list[int]] = {}
-        last, count = -1, 0
-        for at in members[visited]:  # in text order, so equal pointers follow each other
-            if group[at] != visited:
-                continue
-            before = at - 1
-            while before >= 0 and smaller[before] != unset:
-                before = smaller[before]
-            smaller[at] = before
-            if before == last:
-                count += 1
-                continue
-            if last >= 0:
-                moves.setdefault((count, group[last]), []).append(last)
-            last, count = before, 1
-        if last >= 0:
-            moves.setdefault((count, group[last]), []).append(last)
-        for count, old in sorted(moves, reverse=True) if len(moves) > 1 else moves:
-            moved = moves[count, old]
-            new = len(members)
-            members.append(moved)
-            for at in moved:
-                group[at] = new
-            higher = above[old]
-            above.append(higher)
-            below.append(old)
-            above[old] = below[higher] = new
-        visited = below[visited]
-
-    order: list[int] = []
-    ordered: list[list[int]] = [[] for _ in members]
-    emitted = bytearray(size)
-
-    def place(end: int) -> None:
-        at = end - 1
-        while at >= 0 and not emitted[at]:
-            ordered[group[at]].append(at)
-            at = smaller[at]
-
-    place(size)
-    lowest = 0
-    while lowest != top:
-        for at in ordered[lowest]:  # may grow while it is read
-            emitted[at] = 1
-            order.append(at)
-            place(at)
-        lowest = above[lowest]
-    return order
+    bits = np.uint64(size.bit_length())
+    places = np.arange(size, dtype=np.uint64)
+    letters = np.zeros(size + 3, np.uint64)  # 0 stands for the end
+    letters[:size] = np.frombuffer(text, np.uint8)
+    letters[:size] += np.uint64(1)
+    key = np.zeros(size, np.uint64)
+    for k in range(4):
+        key *= np.uint64(257)
+        key += letters[k:k + size]
+    known, new = 4, np.ones(size, bool)
+    while True:
+        if 3 * bits <= 64:  # key and place fit one number, which sorts faster
+            key = np.sort(key << bits | places)
+            order = (key & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+            key >>= bits
+        else:
+            order = np.argsort(key, kind="stable")
+            key = key[order]
+        new[1:] = key[1:] != key[:-1]
+        if known >= depth or new.all():
+            return order, new
+        step = min(known, depth - known)
+        rank = np.zeros(size + step, np.uint64)
+        rank[order] = np.cumsum(new)
+        key = rank[:size] << bits | rank[step:]
+        known += step
+
+
+def suffix_array(text: bytes) -> list[int]:
+    """Start positions of the suffixes of ``text`` in lexicographic order."""
+    return suffixes_by_prefix(text, len(text))[0].tolist()

@@ -123,6 +123,22 @@ def test_a_passage_of_many_documents_makes_no_large_group(monkeypatch):
     assert max(sizes, default=0) <= substring_dedup.MOST_SEGMENTS
 
 
+def test_short_passages_are_compared_together(monkeypatch):
+    """A thousand made-up passages that two documents hold need few suffix arrays, not one for each name."""
+    sizes = []
+    compare = substring_dedup.earlier_windows
+    monkeypatch.setattr(substring_dedup, "earlier_windows", lambda contents, ids, length: sizes.append(len(contents)) or compare(contents, ids, length))
+    rng = random.Random(7)
+    passages = [bytes(rng.choices(range(97, 123), k=70)) for _ in range(1000)]
+    texts = [b"".join(passage + bytes([mark]) for passage in passages) for mark in (48, 49)]
+    chunk = substring_dedup.Chunk(pa.table({"id": [1, 2], "bytes": texts}), 50, 1)
+    chunk.learn(pa.table({"task": [0], "kind": ["windows"], "bits": [b""]}))
+    answers = substring_dedup._compared_windows(chunk.for_comparison(0), 50)
+    assert chunk.repeated(answers).tolist() == [False] * len(texts[0]) + ([True] * 70 + [False]) * 1000
+    assert sum(sizes) > 1000
+    assert len(sizes) == 1
+
+
 def test_characters_are_cut_whole(spark):
     """Made-up texts that share the second half of a character, and one that holds a replacement character."""
     shared = "passage of more than fifty bytes that both texts hold, word for word"
