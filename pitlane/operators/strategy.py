@@ -17,6 +17,12 @@ DUEL_LAPS = 5
 #: What one more phase must save in squared differences of pace.
 PHASE_COST = 0.005
 
+#: Numbers held at once while the rest of a season is drawn.
+DRAWN_AT_ONCE = 1 << 20
+
+#: Drivers whose totals are added up together.
+DRIVERS_AT_ONCE = 32
+
 
 def pit_stop_duels(spark: SparkSession, source) -> DataFrame:
     """Per pit stop: places and time won or lost against rivals who stopped within five laps.
@@ -129,6 +135,41 @@ def titles_under_other_points(spark: SparkSession, source) -> DataFrame:
         "season", "points_season", "champion_driver_id", "champion_driver_name", "champion_points", "changes_champion")
 
 
+def title_chances(rows: pd.DataFrame, draws: int) -> pd.DataFrame:
+    """Every driver's chance of the highest final total of one season, from the points taken in
+    its run races.  Totals are whole millionths of a point, so that ties are exact.
+
+    A few drivers at a time are added up over the races in which any of them scored, so the
+    work grows with the results and not with races times drivers.
+    """
+    races, race = np.unique(rows["race_id"], return_inverse=True)
+    drivers, driver = np.unique(rows["driver_id"], return_inverse=True)
+    hauls = np.rint(rows["points"].to_numpy() * 1e6)
+    points = np.bincount(driver, hauls)
+    blocks = []
+    order = np.argsort(driver // DRIVERS_AT_ONCE, kind="stable")
+    order = order[hauls[order] != 0]
+    for own in np.split(order, np.flatnonzero(np.diff(driver[order] // DRIVERS_AT_ONCE)) + 1) if len(order) else []:
+        scored, at = np.unique(race[own], return_inverse=True)
+        begin = driver[own[0]] // DRIVERS_AT_ONCE * DRIVERS_AT_ONCE
+        table = np.zeros((min(DRIVERS_AT_ONCE, len(drivers) - begin), len(scored)))
+        table[driver[own] - begin, at] = hauls[own]
+        blocks.append((begin, scored, table))
+
+    left, season = int(rows["left"].iloc[0]), int(rows["season"].iloc[0])
+    rng, wins = np.random.default_rng(season), np.zeros(len(drivers))
+    size = max(1, min(1000, DRAWN_AT_ONCE // max(len(races), len(drivers), left)))
+    for done in range(0, draws, size):
+        each = min(size, draws - done)
+        times = rng.multinomial(left, np.full(len(races), 1 / len(races)), size=each).T.astype(float, order="C")
+        totals = np.repeat(points[:, None], each, axis=1)
+        for begin, scored, table in blocks:
+            totals[begin:begin + len(table)] += table @ times[scored]
+        best = totals == totals.max(axis=0)
+        wins += (best / best.sum(axis=0)).sum(axis=1)
+    return pd.DataFrame({"season": season, "driver_id": drivers, "points": points / 1e6, "title_probability": wins / wins.sum()})
+
+
 def title_odds(spark: SparkSession, source, share: float = 0.5, draws: int = 40_000) -> DataFrame:
     """Part-way through each season, every driver's chance of the title.
 
@@ -143,18 +184,7 @@ def title_odds(spark: SparkSession, source, share: float = 0.5, draws: int = 40_
     taken = t.results.join(calendar.where(F.col("place") <= run).withColumn("left", F.col("races") - run), "race_id").groupBy(
         "season", "left", "race_id", "driver_id").agg(F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
 
-    def chances(rows: pd.DataFrame) -> pd.DataFrame:
-        """Final totals of one season over all draws, in millionths of a point, so that ties are exact."""
-        hauls = rows.pivot(index="race_id", columns="driver_id", values="points").fillna(0.0)
-        points = np.rint(hauls.to_numpy() * 1e6).astype(np.int64)
-        rng, wins = np.random.default_rng(int(rows["season"].iloc[0])), np.zeros(points.shape[1])
-        for _ in range(0, draws, 1000):
-            times = rng.multinomial(int(rows["left"].iloc[0]), np.full(len(points), 1 / len(points)), size=1000)
-            totals = points.sum(0) + times @ points
-            best = totals == totals.max(axis=1, keepdims=True)
-            wins += (best / best.sum(axis=1, keepdims=True)).sum(0)
-        return pd.DataFrame({"season": rows["season"].iloc[0], "driver_id": hauls.columns, "points": points.sum(0) / 1e6, "title_probability": wins / wins.sum()})
-
-    odds = taken.groupBy("season").applyInPandas(chances, "season int, driver_id bigint, points double, title_probability double")
+    # A season takes long for its few rows, so small partitions are not to be joined into one task.
+    odds = taken.repartition(100, "season").groupBy("season").applyInPandas(lambda rows: title_chances(rows, draws), "season int, driver_id bigint, points double, title_probability double")
     names = t.drivers.select("driver_id", F.col("full_name").alias("driver_name"))
     return odds.join(names, "driver_id", "left").select("season", "driver_id", "driver_name", "points", "title_probability")

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import itertools
 import statistics
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pitlane.operators.analytics import race_gap_chart
-from pitlane.operators.strategy import PHASE_COST, pit_stop_duels, race_pace_phases, steady_phases, title_odds, titles_under_other_points
+from pitlane.operators.strategy import PHASE_COST, pit_stop_duels, race_pace_phases, steady_phases, title_chances, title_odds, titles_under_other_points
 from pitlane.sources.tables import Tables
 
 
@@ -129,3 +131,16 @@ def test_title_odds_equal_all_possible_seasons(spark, sf0001):
                 chance[d] += 1 / len(best) / len(run) ** left
         assert all(abs(found[season][d][1] - chance[d]) < 0.02 for d in drivers)
     assert checked
+
+
+def test_title_odds_of_a_season_with_many_races_and_drivers():
+    """A made-up season in which each of 4000 drivers scores in one race of their own, the first in two."""
+    races = list(range(4000))
+    rows = pd.DataFrame({"season": 2000, "left": 0.0, "race_id": [*races, 1], "driver_id": [*races, 0], "points": 1.0})
+    tracemalloc.start()
+    odds = title_chances(rows, 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert odds["title_probability"].tolist() == [1.0] + [0.0] * 3999
+    assert odds["points"].tolist() == [2.0] + [1.0] * 3999
+    assert peak < 60e6  # a table of all races and drivers takes 128 MB
