@@ -3,10 +3,9 @@
 Each function takes a raw DataFrame (declared raw schema) and returns the
 typed table.  Results are de-duplicated on the raw rows first (latest delivery
 per result id) and typed after.  Lap and pit rows are typed where they are
-read and then de-duplicated by an aggregation that collapses copies before the
-shuffle.  The ``*_wide`` variants keep a few extra source columns (URLs,
-session times) that the serving layer labels rows with; the silver tables
-themselves carry exactly the declared columns.
+read and then de-duplicated in the task of their race.  The ``*_wide`` variants
+keep a few extra source columns (URLs, session times) that the serving layer
+labels rows with; the silver tables themselves carry exactly the declared columns.
 """
 
 from __future__ import annotations
@@ -173,13 +172,17 @@ def one_row_per_key(typed: DataFrame, keys: list[str]) -> DataFrame:
 
     The source delivers some lap and pit rows twice; rows equal on the key are
     full copies, so ``max`` of each value column returns that row's value.
-    Written as an aggregation (rather than ``dropDuplicates``), Catalyst prunes
-    the value columns a query does not use, and when the remaining columns are
-    fixed-width numbers Spark plans a hash aggregation with partial aggregation
-    before the shuffle.  The key stays unique even if a copy ever differed.
+    Written column by column (rather than ``dropDuplicates``), Catalyst prunes
+    the value columns a query does not use.  The key stays unique even if a copy
+    ever differed.
+
+    Nearly every row has a key of its own, so a hash aggregation would hold the
+    whole partition, once per step.  Windows read sorted rows instead, and later
+    windows over the first key columns need no sort of their own.
     """
     values = [c for c in typed.columns if c not in keys]
-    return typed.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values]).select(*typed.columns)
+    copies = Window.partitionBy(*keys).orderBy(keys[-1])  # copies are peers, so each maximum is over all of them
+    return typed.select(*keys, *(F.max(c).over(copies).alias(c) for c in values), F.row_number().over(copies).alias("copy")).where("copy = 1").select(*typed.columns)
 
 
 def silver_pit_stops(raw: DataFrame) -> DataFrame:

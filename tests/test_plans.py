@@ -60,3 +60,12 @@ def test_only_needed_result_columns_are_read(spark, sf0001):
 def test_lap_queries_shuffle_once(spark, sf0001, query):
     plan = plan_text(query(spark, Tables(spark, sf0001)))
     assert sum(line.startswith("Arguments: hashpartitioning") for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("query", [analytics.lap_position_changes, analytics.race_position_chart])
+def test_repeated_laps_are_dropped_without_a_table_of_all_laps(spark, sf0001, query):
+    """Before the cars are summed up, laps are sorted once and never grouped by a hash table."""
+    plan = plan_text(query(spark, Tables(spark, sf0001)))
+    keys = [line for line in plan.splitlines() if line.startswith("Keys [")]
+    assert not any("lap_number" in line for line in keys)
+    assert sum(line.startswith("Arguments: [") and "lap_number" in line and "ASC NULLS FIRST], false" in line for line in plan.splitlines()) == 1
