@@ -200,12 +200,14 @@ def silver_pit_stops(raw: DataFrame) -> DataFrame:
 
 
 def by_race(raw: DataFrame) -> DataFrame:
-    """Rows dealt by race before they are typed.
+    """Rows dealt by race before they are typed, to ``spark.sql.shuffle.partitions`` tasks.
 
     A race stays small while their number grows, so this one shuffle spreads the typing
-    and serves every later grouping or window within a race.
+    and serves every later grouping or window within a race.  The number of tasks is given
+    outright: left to itself, Spark merges tasks by the packed size of their rows, which take
+    some ten times as much memory once they are unpacked and sorted.
     """
-    return raw.repartition("raceId")
+    return raw.repartition(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), "raceId")
 
 
 def typed_lap_rows(raw: DataFrame) -> DataFrame:

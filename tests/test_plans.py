@@ -69,3 +69,14 @@ def test_repeated_laps_are_dropped_without_a_table_of_all_laps(spark, sf0001, qu
     keys = [line for line in plan.splitlines() if line.startswith("Keys [")]
     assert not any("lap_number" in line for line in keys)
     assert sum(line.startswith("Arguments: [") and "lap_number" in line and "ASC NULLS FIRST], false" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("query", [
+    pytest.param(analytics.race_position_chart, id="race_position_chart"),
+])
+def test_tasks_with_laps_are_not_merged(spark, sf0001, query):
+    """Laps are dealt to a given number of tasks, so a task's share doesn't grow with the packed size Spark merges up to."""
+    plan = plan_text(query(spark, Tables(spark, sf0001)))
+    dealt = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(raceId")]
+    assert any("REPARTITION_BY_NUM" in line for line in dealt)
+    assert not any("REPARTITION_BY_COL" in line for line in dealt)
