@@ -10,7 +10,7 @@ import pytest
 
 from test_against_sql import QUERIES
 
-from pitlane.operators import analytics, serving
+from pitlane.operators import analytics, serving, strategy
 from pitlane.operators.gold import GOLD_BUILDERS
 from pitlane.sources.tables import Tables
 
@@ -74,6 +74,7 @@ def test_repeated_laps_are_dropped_without_a_table_of_all_laps(spark, sf0001, qu
 @pytest.mark.parametrize("query", [
     pytest.param(analytics.race_position_chart, id="race_position_chart"),
     pytest.param(analytics.race_gap_chart, id="race_gap_chart"),
+    pytest.param(strategy.pit_stop_duels, id="pit_stop_duels"),
 ])
 def test_tasks_with_laps_are_not_merged(spark, sf0001, query):
     """Laps are dealt to a given number of tasks, so a task's share doesn't grow with the packed size Spark merges up to."""
