@@ -75,6 +75,7 @@ def test_repeated_laps_are_dropped_without_a_table_of_all_laps(spark, sf0001, qu
     pytest.param(analytics.race_position_chart, id="race_position_chart"),
     pytest.param(analytics.race_gap_chart, id="race_gap_chart"),
     pytest.param(strategy.pit_stop_duels, id="pit_stop_duels"),
+    pytest.param(serving.circuit_stats, id="circuit_stats"),
 ])
 def test_tasks_with_laps_are_not_merged(spark, sf0001, query):
     """Laps are dealt to a given number of tasks, so a task's share doesn't grow with the packed size Spark merges up to."""
