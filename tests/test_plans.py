@@ -77,6 +77,7 @@ def test_repeated_laps_are_dropped_without_a_table_of_all_laps(spark, sf0001, qu
     pytest.param(strategy.pit_stop_duels, id="pit_stop_duels"),
     pytest.param(serving.circuit_stats, id="circuit_stats"),
     pytest.param(lambda spark, tables: GOLD_BUILDERS["gold_circuit_race_stats"](tables), id="gold_circuit_race_stats"),
+    pytest.param(analytics.lap_time_quantiles_approx, id="lap_time_quantiles_approx"),
 ])
 def test_tasks_with_laps_are_not_merged(spark, sf0001, query):
     """Laps are dealt to a given number of tasks, so a task's share doesn't grow with the packed size Spark merges up to."""
