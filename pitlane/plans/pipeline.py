@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,6 +43,18 @@ class StrictCastError(ValueError):
     """A season, round, stop or lap number does not parse as an integer."""
 
 
+#: Tables written side by side.
+TABLES_AT_ONCE = 4
+
+
+def for_each_table(write: Callable[[str], int | None], names: Iterable[str]) -> dict[str, int | None]:
+    """What ``write`` returns for each table.  Several are written side by side, so that planning
+    and the last tasks of one table don't leave the cluster idle."""
+    names = list(names)
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        return dict(zip(names, pool.map(write, names), strict=True))
+
+
 def write_observed(df: DataFrame, path: str, writer=None) -> int:
     """Overwrite ``path`` with ``df`` and return the number of rows written."""
     obs = Observation()
@@ -125,12 +139,13 @@ def build_silver(spark: SparkSession, raw_dir: str, silver_dir: str | None = Non
     silver_dir = silver_dir or default_location(spark, "warehouse", raw_dir) + "/silver"
     t = Tables(spark, raw_dir)
     check_strict_columns(t)
-    rows = []
-    for name, (raw_table, build) in S.SILVER_BUILDERS.items():
+
+    def write(name: str) -> int:
+        raw_table, build = S.SILVER_BUILDERS[name]
         typed = conform(build(t.raw(raw_table)), name, SILVER_SCHEMAS[name])
-        clustered = typed.sortWithinPartitions(*SILVER_KEYS[name])
-        rows.append((name, write_observed(clustered, f"{silver_dir}/{name}")))
-    return _report(spark, rows, "table_name string, row_count bigint")
+        return write_observed(typed.sortWithinPartitions(*SILVER_KEYS[name]), f"{silver_dir}/{name}")
+
+    return _report(spark, list(for_each_table(write, S.SILVER_BUILDERS).items()), "table_name string, row_count bigint")
 
 
 # --------------------------------------------------------------------------
@@ -168,21 +183,19 @@ def build_gold(
 
     They are built from the written typed layer; without ``silver_dir`` that layer is
     written first, to a folder of its own.  Each table must match its declared schema.
-    The season table is written first and the career table is built from the
-    written copy.  Race results detail is partitioned by season.
+    The career table comes last and is built from the written season table.
+    Race results detail is partitioned by season.
     """
     gold_dir = gold_dir or default_location(spark, "warehouse", raw_dir) + "/gold"
     if silver_dir is None:
         silver_dir = f"{default_location(spark, 'typed', raw_dir)}/{uuid.uuid4().hex}"
         build_silver(spark, raw_dir, silver_dir)
     t = Tables(spark, raw_dir, silver_dir)
-    rows = []
-    for name, build in G.GOLD_BUILDERS.items():
-        path = f"{gold_dir}/{name}"
-        writer = None
+
+    def write(name: str) -> int:
+        build, path, writer = G.GOLD_BUILDERS[name], f"{gold_dir}/{name}", None
         if name == "gold_driver_career_stats":
-            season = spark.read.parquet(f"{gold_dir}/gold_driver_season_stats")
-            df = build(t, season)
+            df = build(t, spark.read.parquet(f"{gold_dir}/gold_driver_season_stats"))
         elif name == "gold_season_schedule":
             df = build(t, as_of)
         elif name == "gold_race_results_detail":
@@ -190,10 +203,14 @@ def build_gold(
             writer = by_season
         else:
             df = build(t)
-        rows.append((name, write_observed(conform(df, name, GOLD_SCHEMAS[name]), path, writer)))
+        rows = write_observed(conform(df, name, GOLD_SCHEMAS[name]), path, writer)
         if name == "gold_head_to_head_stats":
             check_driver_order(spark.read.schema(GOLD_SCHEMAS[name]).parquet(path))
-    return _report(spark, rows, "table_name string, row_count bigint")
+        return rows
+
+    rows = for_each_table(write, (name for name in G.GOLD_BUILDERS if name != "gold_driver_career_stats"))
+    rows["gold_driver_career_stats"] = write("gold_driver_career_stats")
+    return _report(spark, [(name, rows[name]) for name in G.GOLD_BUILDERS], "table_name string, row_count bigint")
 
 
 # --------------------------------------------------------------------------

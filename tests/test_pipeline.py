@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import tempfile
+import threading
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pitlane.plans import pipeline
 from pitlane.sources.raw import read_raw
@@ -117,3 +119,32 @@ def test_head_to_head_order_is_checked_on_the_written_table(spark):
     written = spark.createDataFrame([(1, 2), (3, 3)], "driverAId bigint, driverBId bigint")
     with pytest.raises(pipeline.DriverOrderError, match="1 rows"):
         pipeline.check_driver_order(written)
+
+
+@pytest.mark.parametrize("job", [
+    pytest.param(lambda spark, source, out: pipeline.build_gold(spark, source, gold_dir=out), id="build_gold"),
+])
+def test_tables_are_written_side_by_side(spark, monkeypatch, job):
+    source = write_raw(spark, {
+        "races": [race(1, 2024, 1)], "drivers": [driver(1, "A", "B")], "constructors": [team(1, "T")],
+        "circuits": [{"circuitId": 1, "circuitRef": "c", "name": "C"}], "results": [result(1, 1, 1, 1, "1", points="25")],
+    })
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lock, running, most = threading.Lock(), [], []
+
+    def watched(write):
+        def written(self, path, *args, **options):
+            with lock:
+                running.append(path)
+                most.append(sum(one.startswith(out) for one in running))
+            try:
+                return write(self, path, *args, **options)
+            finally:
+                with lock:
+                    running.remove(path)
+        return written
+
+    for kind in ("parquet", "json"):
+        monkeypatch.setattr(DataFrameWriter, kind, watched(getattr(DataFrameWriter, kind)))
+    assert job(spark, source, out).count() == 11
+    assert 1 < max(most) <= pipeline.TABLES_AT_ONCE
