@@ -286,9 +286,9 @@ def export_gold_json(
     if gold_dir is None:
         gold_dir = f"{default_location(spark, 'serving', source_dir)}/{uuid.uuid4().hex}"
         build_gold(spark, source_dir, gold_dir=gold_dir)
-    rows = []
-    for name, declared in GOLD_SCHEMAS.items():
-        df = spark.read.schema(declared).parquet(f"{gold_dir}/{name}")
+
+    def write(name: str) -> int:
+        df = spark.read.schema(GOLD_SCHEMAS[name]).parquet(f"{gold_dir}/{name}")
         obs = Observation()
         (
             json_ready(df)
@@ -299,5 +299,6 @@ def export_gold_json(
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
             .json(f"{out_dir}/{name}")
         )
-        rows.append((name, int(obs.get["rows"])))
-    return _report(spark, rows, "table_name string, records bigint")
+        return int(obs.get["rows"])
+
+    return _report(spark, list(for_each_table(write, GOLD_SCHEMAS).items()), "table_name string, records bigint")

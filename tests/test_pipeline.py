@@ -123,6 +123,7 @@ def test_head_to_head_order_is_checked_on_the_written_table(spark):
 
 @pytest.mark.parametrize("job", [
     pytest.param(lambda spark, source, out: pipeline.build_gold(spark, source, gold_dir=out), id="build_gold"),
+    pytest.param(lambda spark, source, out: pipeline.export_gold_json(spark, source, out), id="export_gold_json"),
 ])
 def test_tables_are_written_side_by_side(spark, monkeypatch, job):
     source = write_raw(spark, {
