@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.plans.pipeline import build_gold, conform
+from pitlane.plans.pipeline import build_gold, conform, for_each_table
 from pitlane.schemas import GOLD_KEYS, GOLD_REQUIRED, GOLD_SCHEMAS
 from pitlane.session import default_location
 
@@ -61,8 +61,9 @@ def publish_checked_gold(spark: SparkSession, raw_dir: str, publish_dir: str | N
     built_dir = f"{default_location(spark, 'serving', raw_dir)}/{uuid.uuid4().hex}"
     build_gold(spark, raw_dir, gold_dir=built_dir)
     release = uuid.uuid4().hex
-    report = []
-    for name, declared in GOLD_SCHEMAS.items():
+
+    def write(name: str) -> tuple[int, int]:
+        declared = GOLD_SCHEMAS[name]
         built = spark.read.parquet(f"{built_dir}/{name}")
         built = conform(built.select(*spark.createDataFrame([], declared).columns), name, declared)
         counts = Observation()
@@ -70,7 +71,8 @@ def publish_checked_gold(spark: SparkSession, raw_dir: str, publish_dir: str | N
             counts, F.count("*").alias("rows"), F.count_if("held").alias("held"))
         parts = ["held", "season"] if name == "gold_race_results_detail" else ["held"]
         checked.write.partitionBy(*parts).parquet(f"{publish_dir}/{release}/{name}")
-        rows, held = counts.get["rows"], counts.get["held"]
-        report.append((name, rows, rows - held, held))
+        return counts.get["rows"], counts.get["held"]
+
+    report = [(name, rows, rows - held, held) for name, (rows, held) in for_each_table(write, GOLD_SCHEMAS).items()]
     spark.range(1).select(F.lit(release).alias("release"), F.current_timestamp().alias("published_at")).coalesce(1).write.mode("append").parquet(f"{publish_dir}/releases")
     return spark.createDataFrame(report, "table_name string, built_rows long, published_rows long, held_rows long")
