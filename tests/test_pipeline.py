@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pitlane.plans import pipeline, publish
+from pitlane.plans import late_batch, pipeline, publish
 from pitlane.sources.raw import read_raw
 
 from rawtables import driver, race, result, team, write_raw
@@ -125,6 +125,7 @@ def test_head_to_head_order_is_checked_on_the_written_table(spark):
     pytest.param(lambda spark, source, out: pipeline.build_gold(spark, source, gold_dir=out), id="build_gold"),
     pytest.param(lambda spark, source, out: pipeline.export_gold_json(spark, source, out), id="export_gold_json"),
     pytest.param(lambda spark, source, out: publish.publish_checked_gold(spark, source, out), id="publish_checked_gold"),
+    pytest.param(lambda spark, source, out: late_batch.refresh_late_batch(spark, source, out), id="refresh_late_batch"),
 ])
 def test_tables_are_written_side_by_side(spark, monkeypatch, job):
     source = write_raw(spark, {
