@@ -10,6 +10,8 @@ labels rows with; the silver tables themselves carry exactly the declared column
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -17,6 +19,9 @@ from pyspark.sql.utils import AnalysisException
 from pitlane.functions import parse as P
 from pitlane.schemas import DNF_POSITION_TEXTS
 
+#: Laps or pit stops that one task is dealt; sorting as many laps takes about 200 MB.
+ROWS_A_TASK = 1_000_000
+
 
 def drivers_wide(raw: DataFrame) -> DataFrame:
     return raw.select(
@@ -199,15 +204,25 @@ def silver_pit_stops(raw: DataFrame) -> DataFrame:
     return one_row_per_key(typed, ["race_id", "driver_id", "stop_number"])
 
 
+def race_tasks(raw: DataFrame) -> int:
+    """How many tasks rows are dealt to by race: ``spark.sql.shuffle.partitions``, or more
+    where these would hold over ROWS_A_TASK each.
+
+    Rows are counted, since the size of packed files says little about them.
+    """
+    return max(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(raw.count() / ROWS_A_TASK))
+
+
 def by_race(raw: DataFrame) -> DataFrame:
-    """Rows dealt by race before they are typed, to ``spark.sql.shuffle.partitions`` tasks.
+    """Rows dealt by race before they are typed.
 
     A race stays small while their number grows, so this one shuffle spreads the typing
     and serves every later grouping or window within a race.  The number of tasks is given
-    outright: left to itself, Spark merges tasks by the packed size of their rows, which take
-    some ten times as much memory once they are unpacked and sorted.
+    outright and grows with the rows, so that a task's share doesn't.  Left to itself, Spark
+    merges tasks by the packed size of their rows, which take some ten times as much memory
+    once they are unpacked and sorted.
     """
-    return raw.repartition(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), "raceId")
+    return raw.repartition(race_tasks(raw), "raceId")
 
 
 def typed_lap_rows(raw: DataFrame) -> DataFrame:

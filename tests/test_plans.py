@@ -10,7 +10,7 @@ import pytest
 
 from test_against_sql import QUERIES
 
-from pitlane.operators import analytics, serving, strategy
+from pitlane.operators import analytics, serving, silver, strategy
 from pitlane.operators.gold import GOLD_BUILDERS
 from pitlane.sources.tables import Tables
 
@@ -85,3 +85,16 @@ def test_tasks_with_laps_are_not_merged(spark, sf0001, query):
     dealt = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(raceId")]
     assert any("REPARTITION_BY_NUM" in line for line in dealt)
     assert not any("REPARTITION_BY_COL" in line for line in dealt)
+
+
+@pytest.mark.parametrize("query", [
+    pytest.param(analytics.race_gap_chart, id="race_gap_chart"),
+])
+def test_more_laps_go_to_more_tasks(spark, sf0001, query, monkeypatch):
+    """A task's share of the laps doesn't grow with the table, whatever the number of shuffle partitions."""
+    tables = Tables(spark, sf0001)
+    laps = tables.raw("lap_times").count()
+    monkeypatch.setattr(silver, "ROWS_A_TASK", laps // 40)
+    tasks = -(-laps // (laps // 40))
+    plan = plan_text(query(spark, tables))
+    assert any(line.startswith("Arguments: hashpartitioning(raceId") and f", {tasks})" in line for line in plan.splitlines())
