@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.analytics import race_gap_chart
+from pitlane.operators.silver import race_tasks
 from pitlane.sources.tables import tables_of
 
 #: A duel is fought with rivals who stop at most so many laps later.
@@ -29,48 +30,46 @@ def pit_stop_duels(spark: SparkSession, source) -> DataFrame:
 
     Two cars duel if one stops at lap a, the other up to five laps later at b, and neither
     stops again from a-1 to b+1; their order at lap a-1 is compared with that at b+1.
+
+    Laps and stops are dealt by race once; all the rest happens within the task of a race.
     """
     t = tables_of(spark, source)
-    car = Window.partitionBy("race_id", "driver_id").orderBy("pit_lap")
-    stops = t.pit_stops.where("lap is not null").select("race_id", "driver_id", F.col("lap").alias("pit_lap")).distinct().select(
-        "*", F.lag("pit_lap").over(car).alias("stop_before"), F.lead("pit_lap").over(car).alias("stop_after"))
-    times = race_gap_chart(spark, t).where("race_time_ms is not null").select("race_id", "driver_id", "lap_number", "race_time_ms")
-    # Every stop carries the car's times around it, which are all that its duels need.
-    reach = DUEL_LAPS + 1
-    around = stops.select("*", F.explode(F.sequence(F.col("pit_lap") - reach, F.col("pit_lap") + reach)).alias("lap_number"))
-    stops = around.join(times, ["race_id", "driver_id", "lap_number"], "left").groupBy("race_id", "driver_id", "pit_lap", "stop_before", "stop_after").agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("race_time_ms").isNotNull(), F.struct("lap_number", "race_time_ms")))).alias("times"))
-
-    first = stops.select("race_id", F.struct("driver_id", "pit_lap", "stop_before", "stop_after", "times").alias("a"),
-                         F.explode(F.sequence(F.col("pit_lap") + 1, F.col("pit_lap") + DUEL_LAPS)).alias("pit_lap"))
-    second = stops.select("race_id", "pit_lap", F.struct("driver_id", "pit_lap", "stop_before", "stop_after", "times").alias("b"))
-    start, end = F.col("a.pit_lap") - 1, F.col("b.pit_lap") + 1
-
-    def free(stop):
-        return (F.coalesce(F.col(f"{stop}.stop_before") < start, F.lit(True))) & F.coalesce(F.col(f"{stop}.stop_after") > end, F.lit(True))
-
-    def lead(lap):
-        """How far a is behind b."""
-        return F.try_element_at("a.times", lap) - F.try_element_at("b.times", lap)
-
-    met = first.join(second, ["race_id", "pit_lap"]).where((F.col("a.driver_id") != F.col("b.driver_id")) & free("a") & free("b")).select(
-        "race_id", "a.driver_id", F.col("a.pit_lap").alias("pit_lap"), F.col("b.driver_id").alias("rival"), F.col("b.pit_lap").alias("rival_lap"),
-        lead(start).alias("behind_before"), lead(end).alias("behind_after")).where("behind_before is not null and behind_after is not null")
-
-    def view(duels, other, sign, is_first):
-        """Duels as one of the cars sees them; equal times go to the smaller id."""
-        tie = F.when(F.col("driver_id") < F.col(other), -0.5).otherwise(0.5)
-        before, after = sign * F.col("behind_before") + tie, sign * F.col("behind_after") + tie
-        return duels.select(
-            "race_id", "driver_id", "pit_lap", F.lit(is_first).alias("stopped_first"), ((before > 0) & (after < 0)).alias("won"), ((before < 0) & (after > 0)).alias("lost"),
-            (sign * (F.col("behind_before") - F.col("behind_after"))).alias("gain"))
-
-    turned = met.select("race_id", F.col("rival").alias("driver_id"), F.col("rival_lap").alias("pit_lap"), F.col("driver_id").alias("rival"), "behind_before", "behind_after")
-    duels = view(met, "rival", 1, True).unionByName(view(turned, "rival", -1, False)).groupBy("race_id", "driver_id", "pit_lap").agg(
-        F.count("*").alias("duels"), F.count_if("stopped_first").alias("stopped_first"), F.count_if("won").alias("places_won"),
-        F.count_if("lost").alias("places_lost"), F.avg("gain").alias("mean_gain_ms"))
-    return stops.select("race_id", "driver_id", "pit_lap").join(duels, ["race_id", "driver_id", "pit_lap"], "left").fillna(
-        0, ["duels", "stopped_first", "places_won", "places_lost"])
+    times = race_gap_chart(spark, t).where("race_time_ms is not null").select("race_id", "driver_id", "lap_number", "race_time_ms", F.lit(None).cast("int").alias("pit_lap"))
+    stops = t.pit_stops.where("lap is not null").select(
+        "race_id", "driver_id", F.lit(None).cast("int").alias("lap_number"), F.lit(None).cast("bigint").alias("race_time_ms"), F.col("lap").alias("pit_lap"))
+    # A car's times have no gaps: they begin with lap 1 and end before the first lap that is missing or untimed.
+    cars = times.unionByName(stops).repartition(race_tasks(t.raw("lap_times")), "race_id").groupBy("race_id", "driver_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.when(F.col("lap_number").isNotNull(), F.struct("lap_number", "race_time_ms")))), lambda x: x["race_time_ms"]).alias("times"),
+        F.sort_array(F.collect_set("pit_lap")).alias("pit_laps"))
+    stops = cars.select("race_id", "driver_id", "times", "pit_laps", F.posexplode("pit_laps").alias("place", "pit_lap")).select(
+        "race_id", "driver_id", "times", "pit_lap", F.get("pit_laps", F.col("place") - 1).alias("stop_before"), F.get("pit_laps", F.col("place") + 1).alias("stop_after"))
+
+    # Every stop may be the first or the second of a duel, up to five laps apart; with itself (0 laps) it only keeps its row.
+    apart = F.explode(F.sequence(F.lit(-DUEL_LAPS), F.lit(DUEL_LAPS)))
+    sides = stops.select("*", apart.alias("apart")).select(
+        "*", F.least("pit_lap", F.col("pit_lap") + F.col("apart")).alias("a"), F.greatest("pit_lap", F.col("pit_lap") + F.col("apart")).alias("b")).select(
+        "race_id", "a", "b", "apart", "stop_before", "stop_after", F.struct(
+            "driver_id", F.get("times", F.col("a") - 2).alias("start"), F.get("times", F.col("b")).alias("end")).alias("car"))
+    free = F.coalesce(F.col("stop_before") < F.col("a") - 1, F.lit(True)) & F.coalesce(F.col("stop_after") > F.col("b") + 1, F.lit(True))
+    met = sides.where((F.col("apart") == 0) | (free & F.col("car.start").isNotNull() & F.col("car.end").isNotNull())).groupBy("race_id", "a", "b").agg(
+        F.collect_list(F.when(F.col("apart") >= 0, F.col("car"))).alias("first"), F.collect_list(F.when(F.col("apart") < 0, F.col("car"))).alias("second"))
+
+    def view(car, rival, is_first):
+        """A duel as one of its cars sees it; equal times go to the smaller id."""
+        tie = F.when(car["driver_id"] < rival["driver_id"], -0.5).otherwise(0.5)
+        before, after = car["start"] - rival["start"], car["end"] - rival["end"]
+        return F.struct(
+            car["driver_id"].alias("driver_id"), F.col("a" if is_first else "b").alias("pit_lap"), rival["driver_id"].alias("rival"), F.lit(is_first).alias("is_first"),
+            ((before + tie > 0) & (after + tie < 0)).alias("won"), ((before + tie < 0) & (after + tie > 0)).alias("lost"), (before - after).alias("gain"))
+
+    pairs = met.select("race_id", "a", "b", "second", F.explode("first").alias("one")).select("race_id", "a", "b", "one", F.explode_outer("second").alias("other"))
+    one, other = F.col("one"), F.col("other")
+    fought = other["driver_id"].isNotNull() & (one["driver_id"] != other["driver_id"])
+    views = pairs.where(fought | (F.col("a") == F.col("b"))).select("race_id", F.explode(F.array(view(one, other, True), view(other, one, False))).alias("v")).select("race_id", "v.*")
+    duel = F.col("rival").isNotNull()
+    return views.where("driver_id is not null").groupBy("race_id", "driver_id", "pit_lap").agg(
+        F.count_if(duel).alias("duels"), F.count_if(duel & F.col("is_first")).alias("stopped_first"), F.count_if(duel & F.col("won")).alias("places_won"),
+        F.count_if(duel & F.col("lost")).alias("places_lost"), F.avg("gain").alias("mean_gain_ms"))
 
 
 def steady_phases(pace: np.ndarray, cost: float = PHASE_COST) -> list[int]:

@@ -89,6 +89,7 @@ def test_tasks_with_laps_are_not_merged(spark, sf0001, query):
 
 @pytest.mark.parametrize("query", [
     pytest.param(analytics.race_gap_chart, id="race_gap_chart"),
+    pytest.param(strategy.pit_stop_duels, id="pit_stop_duels"),
 ])
 def test_more_laps_go_to_more_tasks(spark, sf0001, query, monkeypatch):
     """A task's share of the laps doesn't grow with the table, whatever the number of shuffle partitions."""
@@ -98,3 +99,10 @@ def test_more_laps_go_to_more_tasks(spark, sf0001, query, monkeypatch):
     tasks = -(-laps // (laps // 40))
     plan = plan_text(query(spark, tables))
     assert any(line.startswith("Arguments: hashpartitioning(raceId") and f", {tasks})" in line for line in plan.splitlines())
+
+
+def test_duels_join_no_tables(spark, sf0001):
+    """Laps meet the stops in the task of their race: they are neither sent to all tasks nor dealt by lap."""
+    plan = plan_text(strategy.pit_stop_duels(spark, Tables(spark, sf0001)))
+    assert "Join" not in plan and "BroadcastExchange" not in plan
+    assert not any("ENSURE_REQUIREMENTS" in line for line in plan.splitlines())
