@@ -289,7 +289,8 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", label: st
 
     # The sample is bounded, so one task can hold it; the driver gets the weights only.
     sampled = found.where(F.col(key).isin(kept)).select("text", "label", "place").repartition(1)
-    return pickle.loads(sampled.mapInArrow(fit_sample, "model binary").first().model)
+    fitted = sampled.mapInArrow(fit_sample, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else fit([], [], totals=(0, 0))  # no task runs without labelled documents
 
 
 def toxicity(spark: SparkSession, model: Tagger, text: str | Column = "text") -> Column:
