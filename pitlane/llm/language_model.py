@@ -46,6 +46,9 @@ BRANCHES, BUCKETS = 32, 1024
 #: A token is its class plus this times its place in the class, counted from 1 (0: none).
 PLACE = 128
 
+#: Tokens whose words are predicted at a time, few enough for a processor's cache.
+TOKENS = 2048
+
 RARE, END = 0, 1
 
 _END_HASH = np.uint64(1)
@@ -139,12 +142,13 @@ class Vocabulary:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add each value to its row of the table; rows may repeat."""
-    if len(rows):
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
-        starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        table[rows[starts]] += np.add.reduceat(values[order], starts, axis=0)
+    """Add each value to its row of the table; rows may repeat.
+
+    Two columns are added at a time, as the parts of a complex number: it halves the sums.
+    """
+    table, values = table.view(np.complex64), np.ascontiguousarray(values).view(np.complex64)
+    places = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    np.add.at(table.reshape(-1), places.ravel(), values.ravel())
 
 
 def _buckets(tokens: np.ndarray, seed: int) -> np.ndarray:
@@ -183,18 +187,16 @@ class Network:
 
     def read(self, before: np.ndarray) -> np.ndarray:
         """What the previous tokens put into the gates."""
-        return self.inputs[before % PLACE] + self.words[_buckets(before, 1)] + self.words[_buckets(before, 2)]
+        read = self.inputs.take(before % PLACE, axis=0)
+        read += self.words.take(_buckets(before, 1), axis=0)
+        read += self.words.take(_buckets(before, 2), axis=0)
+        return read
 
-    def step(self, hidden: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    def step(self, hidden: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The next state from the previous one and the previous token."""
-        return self.move(hidden, self.read(before))
-
-    def move(self, hidden: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        u = hidden @ self.state
-        gates = 1 / (1 + np.exp(-(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])))
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        fresh = np.tanh(x[:, 2 * HIDDEN:] + reset * u[:, 2 * HIDDEN:])
-        return fresh + update * (hidden - fresh), update, reset, fresh, u[:, 2 * HIDDEN:]
+        gates = Gates(self, len(before))
+        gates.hidden = hidden.T
+        return gates.forward(self.read(before)[None], np.zeros((1, len(before)), bool))[None]
 
     def choices(self, hidden: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The choices that lead from the class of each token to its word, level by level.
@@ -208,20 +210,96 @@ class Network:
         while len(at := np.flatnonzero(size > width)):
             node, child = np.divmod(place[at] // width, BRANCHES)
             filled = (size[at] / width - node * BRANCHES).astype(np.float32)
-            share = np.clip(filled[:, None] - np.arange(BRANCHES, dtype=np.float32), 0, 1)
+            share = filled - np.arange(BRANCHES, dtype=np.float32)[:, None]
+            np.clip(share, 0, 1, out=share)
             node = _buckets((node * PLACE + group[at]) * 16 + level, 3)
-            own = self.nodes[node]
-            mixed = hidden[at] * own[:, :HIDDEN] + own[:, HIDDEN:]
-            share *= np.exp(np.clip(mixed @ self.children.T, -30, 30))
-            share /= share.sum(axis=1, keepdims=True)
-            yield at, node, child, mixed, share
+            own = self.nodes.take(node, axis=0)
+            mixed = hidden.take(at, axis=0) * own[:, :HIDDEN] + own[:, HIDDEN:]
+            logits = self.children @ mixed.T
+            np.clip(logits, -30, 30, out=logits)
+            share *= np.exp(logits, out=logits)
+            share /= share.sum(axis=0)
+            yield at, node, child, mixed, share.T
             width, level = width * BRANCHES, level + 1
 
+    def class_logits(self, hidden: np.ndarray) -> np.ndarray:
+        """Unscaled log-probabilities of the next class, by class and state; the largest is 0."""
+        logits = self.output.T @ hidden.T
+        logits += self.bias[:, None]
+        logits -= logits.max(axis=0)
+        return logits
+
     def log_shares(self, hidden: np.ndarray) -> np.ndarray:
         """Log-probabilities of the next class."""
-        logits = hidden @ self.output + self.bias
-        logits -= logits.max(axis=-1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
+        logits = self.class_logits(hidden)
+        logits -= np.log(np.exp(logits).sum(axis=0))
+        return logits.T
+
+
+class Gates:
+    """The gates of a network while it reads a window of tokens in every lane.
+
+    Arrays are by step, unit and lane.  The lanes of a unit lie side by side, so each
+    operation of a step runs through memory in order, and no step allocates any.
+    """
+
+    def __init__(self, network: Network, lanes: int):
+        self.network, self.hidden = network, np.zeros((HIDDEN, lanes), np.float32)
+        self.read, self.carried, self.through = (np.zeros((WINDOW, 3 * HIDDEN, lanes), np.float32) for _ in range(3))
+        self.gates = np.zeros((WINDOW, 2 * HIDDEN, lanes), np.float32)
+        self.before, self.after, self.fresh = (np.zeros((WINDOW, HIDDEN, lanes), np.float32) for _ in range(3))
+
+    def forward(self, read: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The states after each token, step by step, from what the network reads."""
+        steps, hidden, weights = len(read), self.hidden, np.ascontiguousarray(self.network.state.T)
+        starts = begins.any(axis=1).tolist()
+        self.read[:steps] = read.transpose(0, 2, 1)
+        for t in range(steps):
+            x, u, gates, fresh, before, after = self.read[t], self.carried[t], self.gates[t], self.fresh[t], self.before[t], self.after[t]
+            before[:] = hidden
+            if starts[t]:
+                before[:, begins[t]] = 0
+            np.matmul(weights, before, out=u)
+            np.add(x[:2 * HIDDEN], u[:2 * HIDDEN], out=gates)
+            np.negative(gates, out=gates)
+            np.exp(gates, out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
+            np.multiply(gates[HIDDEN:], u[2 * HIDDEN:], out=fresh)
+            fresh += x[2 * HIDDEN:]
+            np.tanh(fresh, out=fresh)
+            np.subtract(before, fresh, out=after)
+            after *= gates[:HIDDEN]
+            after += fresh
+            hidden = after
+        self.hidden = hidden.copy()
+        return self.after[:steps].transpose(0, 2, 1).reshape(-1, HIDDEN)
+
+    def backward(self, into: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slopes of the state's weights and of what was read, from those of the states."""
+        steps, starts, weights = len(begins), begins.any(axis=1).tolist(), self.network.state
+        before, fresh, through = self.before[:steps], self.fresh[:steps], self.through[:steps]
+        update, reset = self.gates[:steps, :HIDDEN], self.gates[:steps, HIDDEN:]
+        into = np.ascontiguousarray(into.reshape(steps, -1, HIDDEN).transpose(0, 2, 1))
+        rest = 1 - update
+        to_update, to_fresh = (before - fresh) * update * rest, rest * (1 - fresh * fresh)
+        to_reset = self.carried[:steps, 2 * HIDDEN:] * reset * (1 - reset)
+        back, more = np.zeros_like(self.hidden), np.zeros_like(self.hidden)
+        for t in range(steps - 1, -1, -1):
+            back += into[t]
+            slopes, own = through[t], into[t]  # the slope of the fresh state takes the place of the one it comes from
+            np.multiply(back, to_update[t], out=slopes[:HIDDEN])
+            np.multiply(back, to_fresh[t], out=own)
+            np.multiply(own, to_reset[t], out=slopes[HIDDEN:2 * HIDDEN])
+            np.multiply(own, reset[t], out=slopes[2 * HIDDEN:])
+            np.matmul(weights, slopes, out=more)
+            back *= update[t]
+            back += more
+            if starts[t]:
+                back[:, begins[t]] = 0
+        state = np.matmul(before, through.transpose(0, 2, 1)).sum(axis=0)
+        through[:, 2 * HIDDEN:] = into
+        return state, through.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)
 
 
 def in_lanes(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -250,84 +328,76 @@ def _previous(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.where(begins, CLASSES, np.concatenate([np.full((1, tokens.shape[1]), CLASSES), tokens[:-1]]))
 
 
+def _word_slopes(network: Network, slopes: Network, states: np.ndarray, tokens: np.ndarray, scale: np.float32) -> np.ndarray:
+    """Slopes of the states by which tokens are predicted; those of the weights are added to ``slopes``."""
+    target = tokens % PLACE
+    real = np.flatnonzero(target < CLASSES)
+    error = network.class_logits(states)
+    np.exp(error, out=error)
+    error *= scale / error.sum(axis=0)
+    error[target[real], real] -= scale
+    if len(real) < len(target):
+        error[:, target == CLASSES] = 0
+    slopes.output[:] += (error @ states).T
+    slopes.bias[:] += error.sum(axis=1)
+    into = error.T @ network.output.T
+    for at, node, child, mixed, share in network.choices(states, tokens):
+        share[np.arange(len(at)), child] -= 1
+        share *= scale
+        slopes.children[:] += share.T @ mixed
+        d_mixed = share @ network.children
+        into[at] += d_mixed * network.nodes.take(node, axis=0)[:, :HIDDEN]
+        _add_rows(slopes.nodes, node, np.concatenate([d_mixed * states.take(at, axis=0), d_mixed], axis=1))
+    return into
+
+
 def train(network: Network, sequences: list[np.ndarray], pace: float = 0.004) -> None:
     """One pass over the sequences by truncated backpropagation, with Adam's step sizes."""
     tokens, begins, _ = in_lanes(sequences)
-    hidden, previous = np.zeros((tokens.shape[1], HIDDEN), np.float32), _previous(tokens, begins)
-    mean, spread, round_ = np.zeros_like(network.flat), np.zeros_like(network.flat), 0
-    for start in range(0, len(tokens), WINDOW):
-        slopes = Network(np.zeros_like(network.flat))
-        kept = []
-        stop = min(start + WINDOW, len(tokens))
-        read = network.read(previous[start:stop])
-        for t in range(start, stop):
-            hidden = np.where(begins[t][:, None], np.float32(0), hidden)
-            after, *parts = network.move(hidden, read[t - start])
-            kept.append((hidden, after, parts))
-            hidden = after
-        states = np.stack([k[1] for k in kept])
-        target = tokens[start:stop] % PLACE
-        real = target < CLASSES
-        error = np.exp(network.log_shares(states)) * real[..., None]
-        np.subtract.at(error, (*np.nonzero(real), target[real]), 1)
-        error /= max(1, int(real.sum()))
-        slopes.output[:] = np.tensordot(states, error, ([0, 1], [0, 1]))
-        slopes.bias[:] = error.sum((0, 1))
-        into = error @ network.output.T
-        flat_states, flat_into = states.reshape(-1, HIDDEN), into.reshape(-1, HIDDEN)
-        for at, node, child, mixed, share in network.choices(flat_states, tokens[start:stop].ravel()):
-            share[np.arange(len(at)), child] -= 1
-            share /= max(1, int(real.sum()))
-            slopes.children[:] += share.T @ mixed
-            d_mixed = share @ network.children
-            flat_into[at] += d_mixed * network.nodes[node, :HIDDEN]
-            _add_rows(slopes.nodes, node, np.concatenate([d_mixed * flat_states[at], d_mixed], axis=1))
-        old, (update, reset, fresh, u) = np.stack([k[0] for k in kept]), (np.stack(x) for x in zip(*(k[2] for k in kept), strict=True))
-        to_fresh, to_reset = (1 - update) * (1 - fresh * fresh), u * reset * (1 - reset)
-        to_update = (old - fresh) * update * (1 - update)
-        back, through = np.zeros_like(hidden), np.zeros((len(kept), tokens.shape[1], 3 * HIDDEN), np.float32)
-        inputs = np.zeros_like(through)
-        for k in range(len(kept) - 1, -1, -1):
-            back = back + into[k]
-            own, gates = inputs[k], through[k]
-            np.multiply(back, to_update[k], out=own[:, :HIDDEN])
-            np.multiply(back, to_fresh[k], out=own[:, 2 * HIDDEN:])
-            np.multiply(own[:, 2 * HIDDEN:], to_reset[k], out=own[:, HIDDEN:2 * HIDDEN])
-            gates[:, :2 * HIDDEN] = own[:, :2 * HIDDEN]
-            np.multiply(own[:, 2 * HIDDEN:], reset[k], out=gates[:, 2 * HIDDEN:])
-            back = (back * update[k] + gates @ network.state.T) * ~begins[start + k][:, None]
-        slopes.state[:] = old.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
-        # Sums for each distinct token first; few of them go on to the tables.
-        seen = previous[start:stop].ravel()
-        order = np.argsort(seen, kind="stable")
-        seen, firsts = np.unique(seen[order], return_index=True)
-        by_token = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], firsts, axis=0)
-        _add_rows(slopes.inputs, seen % PLACE, by_token)
-        for seed in (1, 2):
-            _add_rows(slopes.words, _buckets(seen, seed), by_token)
-        round_ += 1
-        mean += 0.1 * (slopes.flat - mean)
-        spread += 0.01 * (slopes.flat ** 2 - spread)
-        network.flat -= pace * (mean / (1 - 0.9 ** round_)) / (np.sqrt(spread / (1 - 0.99 ** round_)) + 1e-8)
+    previous, gates = _previous(tokens, begins), Gates(network, tokens.shape[1])
+    slopes = Network(np.zeros_like(network.flat))
+    mean, spread, change = (np.zeros_like(network.flat) for _ in range(3))
+    for round_, start in enumerate(range(0, len(tokens), WINDOW), 1):
+        part, before, begin = (x[start:start + WINDOW] for x in (tokens, previous, begins))
+        part, seen = part.ravel(), before.ravel()
+        slopes.flat[:] = 0
+        states = gates.forward(network.read(before), begin)
+        scale = np.float32(1 / max(1, np.count_nonzero(part % PLACE < CLASSES)))
+        blocks = [slice(at, at + TOKENS) for at in range(0, len(part), TOKENS)]
+        into = np.concatenate([_word_slopes(network, slopes, states[block], part[block], scale) for block in blocks])
+        slopes.state[:], inputs = gates.backward(into, begin)
+        for block in blocks:
+            _add_rows(slopes.inputs, seen[block] % PLACE, inputs[block])
+            for seed in (1, 2):
+                _add_rows(slopes.words, _buckets(seen[block], seed), inputs[block])
+        np.subtract(slopes.flat, mean, out=change)
+        change *= 0.1
+        mean += change
+        np.square(slopes.flat, out=change)
+        change -= spread
+        change *= 0.01
+        spread += change
+        np.sqrt(spread, out=change)
+        change *= 1 / math.sqrt(1 - 0.99 ** round_)
+        change += 1e-8
+        np.divide(mean, change, out=change)
+        change *= pace / (1 - 0.9 ** round_)
+        network.flat -= change
 
 
 def class_scores(network: Network, sequences: list[np.ndarray]) -> np.ndarray:
     """log10-probability of each whole sequence: of its classes, and of the words within them."""
     tokens, begins, starts = in_lanes(sequences)
     steps, lanes = tokens.shape
-    hidden, previous = np.zeros((lanes, HIDDEN), np.float32), _previous(tokens, begins)
-    out = np.zeros((steps, lanes))
-    for start in range(0, steps, WINDOW):
-        part = tokens[start:start + WINDOW]
-        read, states = network.read(previous[start:start + WINDOW]), np.zeros((*part.shape, HIDDEN), np.float32)
-        for t in range(len(part)):
-            hidden = np.where(begins[start + t][:, None], np.float32(0), hidden)
-            hidden = states[t] = network.move(hidden, read[t])[0]
-        states, part = states.reshape(-1, HIDDEN), part.ravel()
+    previous, gates, out = _previous(tokens, begins), Gates(network, lanes), np.zeros((steps, lanes))
+    span = min(WINDOW, -(-TOKENS // lanes))
+    for start in range(0, steps, span):
+        part = tokens[start:start + span].ravel()
+        states = gates.forward(network.read(previous[start:start + span]), begins[start:start + span])
         found = network.log_shares(states)[np.arange(len(part)), np.minimum(part % PLACE, CLASSES - 1)].astype(float)
         for at, _, child, _, share in network.choices(states, part):
             found[at] += np.log(share[np.arange(len(at)), child])
-        out[start:start + WINDOW] = found.reshape(-1, lanes)
+        out[start:start + span] = found.reshape(-1, lanes)
     total = np.concatenate([[0.0], np.cumsum(out.T.ravel())])
     return (total[starts + [len(s) for s in sequences]] - total[starts]) / math.log(10)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -34,6 +35,48 @@ def test_training_learns_an_order_and_scores_are_probabilities():
     assert np.exp(network.log_shares(hidden)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_gates_follow_their_formulas_and_steps_take_no_memory():
+    rng = np.random.default_rng(2)
+    lanes, hidden = 40, lm.HIDDEN
+    network = lm.Network.new(np.ones(lm.CLASSES))
+    read = rng.normal(size=(lm.WINDOW, lanes, 3 * hidden)).astype(np.float32)
+    begins = rng.random((lm.WINDOW, lanes)) < 0.05
+    gates = lm.Gates(network, lanes)
+    gates.forward(read, begins)  # the second window goes on from the first
+    state = gates.hidden.T.astype(float)
+    tracemalloc.start()
+    found = gates.forward(read, begins)
+    taken = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert taken < 2 * found.nbytes
+    for x, begin, after in zip(read, begins, found.reshape(lm.WINDOW, lanes, hidden), strict=True):
+        state[begin] = 0
+        carried = state @ network.state
+        update, reset = (1 / (1 + np.exp(-(x + carried)[:, part])) for part in (slice(hidden), slice(hidden, 2 * hidden)))
+        fresh = np.tanh(x[:, 2 * hidden:] + reset * carried[:, 2 * hidden:])
+        state = update * state + (1 - update) * fresh
+        assert after == pytest.approx(state, abs=1e-5)
+
+
+@pytest.mark.parametrize("lengths", [[1], [1, 1, 1], [lm.WINDOW], [lm.WINDOW + 1] * 3, [lm.WINDOW + 1, 5, 2]])
+def test_windows_may_be_one_step_or_one_lane(lengths):
+    sequences = [np.arange(n) % 5 + 2 for n in lengths]
+    network = lm.Network.new(np.ones(lm.CLASSES))
+    before = lm.class_scores(network, sequences)
+    lm.train(network, sequences)
+    after = lm.class_scores(network, sequences)
+    assert np.isfinite(after).all() and after.sum() > before.sum()
+
+
+def test_values_are_added_to_repeated_rows():
+    rng = np.random.default_rng(5)
+    rows, values = rng.integers(0, 7, 500), rng.normal(size=(500, 6)).astype(np.float32)
+    table = np.ones((9, 6), np.float32)
+    lm._add_rows(table, rows, values)
+    for row in range(9):
+        assert table[row] == pytest.approx(1 + values[rows == row].sum(axis=0), abs=1e-4)
+
+
 def test_words_of_a_class_share_its_probability_by_the_state():
     sizes = np.zeros(lm.CLASSES + 1, np.int64)
     sizes[5] = 2500
